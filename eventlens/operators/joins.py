@@ -1,0 +1,61 @@
+"""Join helpers: size-checked broadcast, null-safe joins, co-grouping, zip.
+
+Broadcasting is decided by a row-count check against an explicit bound, not
+by hope: ``broadcast_if_bounded`` counts at most ``max_rows + 1`` rows of the
+small side (``limit`` stops the scan early) and only then marks it for
+broadcast.  Beyond the bound the join stays a shuffle join, which AQE can
+still turn into a broadcast or split for skew at run time.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    if df.isStreaming:
+        return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join where null keys match each other, as in key-value joins.
+
+    The right side's key columns are dropped; for outer joins the key value is
+    taken from whichever side has it.
+    """
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
+    joined = left.join(r, cond, how)
+    out = [F.coalesce(left[k], r[f"_r_{k}"]).alias(k) if how in ("right", "right_outer", "full", "outer")
+           else left[k] for k in keys]
+    rest = [left[c] for c in left.columns if c not in keys] + [r[c] for c in right.columns if c not in keys]
+    return joined.select(*out, *rest)
+
+
+def cogroup(sides: list[DataFrame], key: str, value: str) -> DataFrame:
+    """For every key on any side, each side's values (empty where absent).
+
+    One tagged union and one shuffle, instead of one shuffle per side.
+    Output: ``key``, ``side_0``, ``side_1``, ... as arrays.
+    """
+    tagged = reduce(lambda a, b: a.unionByName(b), [
+        s.select(F.col(key).alias("_k"), F.lit(i).alias("_side"), F.col(value).alias("_v"))
+        for i, s in enumerate(sides)])
+    aggs = [F.collect_list(F.when(F.col("_side") == i, F.col("_v"))).alias(f"side_{i}")
+            for i in range(len(sides))]
+    return tagged.groupBy(F.col("_k").alias(key)).agg(*aggs)
+
+
+def subtract_keep_duplicates(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left rows whose key is absent on the right; left duplicates are kept."""
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+    return left.join(right.select(*keys).distinct(), cond, "left_anti")
