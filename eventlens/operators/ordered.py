@@ -1,18 +1,22 @@
-"""Operators over rows in a per-group order (sessions, sensors).
+"""Operators over rows in an order, per group or over the whole table.
 
-A plain ``Window.partitionBy(group)`` puts every row of a group into one task;
-with a hot group (a crawler session, a chatty sensor) that task holds a large
-share of the table.  The operators here split hot groups instead:
+A plain ``Window.partitionBy(group)`` puts every row of a group into one task,
+and an unpartitioned window puts the whole table into one task.  With a hot
+group (a crawler session, a chatty sensor) or a large table that task becomes
+the job.  The operators here cut the total order into *slices* instead:
 
-1. ``repartitionByRange`` on (group, order) cuts the total order into
-   contiguous slices of similar size, so a hot group spans several
-   partitions;
-2. the window runs per (slice, group), i.e. on bounded pieces;
-3. the few rows at slice boundaries are stitched with a small side table
-   holding one row per (group, slice).
+1. slice bounds are taken from a small seeded sample of the sort keys
+   (at most ``SAMPLE_PER_SLICE`` rows per slice reach the driver), and
+   ``_slice`` becomes a deterministic column expression (a balanced tree of
+   comparisons against the bounds), so every branch of a plan and every
+   retried task assigns a row to the same slice;
+2. windows run per (slice, group): bounded pieces, spread over all tasks;
+3. the few rows at slice boundaries are stitched with small side tables that
+   hold one row per (group, slice) or per slice.
 
-The side tables have one row per (group, slice) pair, far fewer than the
-input rows, and nothing is collected to the driver.
+Spark's own ``repartitionByRange`` samples with a per-RDD seed, so two
+exchanges over the same data can disagree on bounds; the explicit bounds
+avoid that.
 """
 
 from __future__ import annotations
@@ -23,11 +27,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+SAMPLE_PER_SLICE = 20
+SAMPLE_SEED = 17
+
 
 def _slices(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _key(order: list[str]) -> Column:
+    return F.struct(*[F.col(c) for c in order])
+
+
+def slice_bounds(df: DataFrame, order: list[str], slices: int) -> list[tuple]:
+    """Up to ``slices - 1`` increasing key tuples that cut ``order`` evenly.
+
+    Taken from a seeded sample of about ``SAMPLE_PER_SLICE`` keys per slice, so
+    the rows reaching the driver are bounded by the slice count, not the data.
+    """
+    if slices <= 1:
+        return []
+    total = df.count()
+    if total == 0:
+        return []
+    want = SAMPLE_PER_SLICE * slices
+    fraction = min(1.0, 2.0 * want / total)
+    keys = df.select(*order).sample(False, fraction, SAMPLE_SEED).dropna().collect()
+    keys = sorted(tuple(r) for r in keys)
+    if not keys:
+        return []
+    bounds = []
+    for i in range(1, slices):
+        b = keys[min(len(keys) - 1, (i * len(keys)) // slices)]
+        if not bounds or b > bounds[-1]:
+            bounds.append(b)
+    return bounds
+
+
+def slice_column(df: DataFrame, order: list[str], bounds: list[tuple]) -> Column:
+    """Slice number of each row: how many bounds are <= its key (0-based).
+
+    A balanced comparison tree, so each row costs log2(#bounds) comparisons.
+    Rows with a null key fall into slice 0.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    key = _key(order)
+    lits = [F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order, b)]) for b in bounds]
+
+    def tree(lo: int, hi: int) -> Column:
+        # Rows reaching this node have bounds[lo-1] <= key < bounds[hi].
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key < lits[mid], tree(lo, mid)).otherwise(tree(mid + 1, hi))
+
+    return F.coalesce(tree(0, len(lits)), F.lit(0))
+
+
+def with_slice(df: DataFrame, order: list[str], slices: int | None = None) -> DataFrame:
+    n = slices or _slices(df.sparkSession)
+    return df.withColumn("_slice", slice_column(df, order, slice_bounds(df, order, n)))
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in cols])
 
@@ -40,11 +101,9 @@ def next_in_order(df: DataFrame, group: list[str], order: list[str], value: str,
     ``lead(value).over(Window.partitionBy(group).orderBy(order))`` but safe for
     groups far larger than one task: see the module docstring.
     """
-    n = slices or _slices(df.sparkSession)
-    keys = group + order
-    ranged = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
+    sliced = with_slice(df, group + order, slices)
     w = Window.partitionBy("_slice", *group).orderBy(*order)
-    local = (ranged
+    local = (sliced
              .withColumn(out, F.lead(value).over(w))
              .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
              .withColumn("_is_first", F.row_number().over(w) == 1))
@@ -68,3 +127,44 @@ def next_in_order(df: DataFrame, group: list[str], order: list[str], value: str,
                 .select(*local.columns))
     body = local.where(~F.col("_is_last"))
     return body.unionByName(stitched).drop("_slice", "_is_last", "_is_first")
+
+
+def global_positions(df: DataFrame, order: list[str], out: str = "position",
+                     slices: int | None = None) -> DataFrame:
+    """Adds a 1-based position in the total ``order`` of the whole table.
+
+    An unpartitioned ``row_number()`` would run in a single task.  Here each
+    slice numbers its own rows and adds the row count of all earlier slices,
+    taken from a per-slice count table with one row per slice.  ``order`` must
+    be a total order for positions to be repeatable.
+    """
+    sliced = with_slice(df, order, slices)
+    local = sliced.withColumn("_idx", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
+    counts = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_slice",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_slice")
+            .withColumn(out, F.col("_offset") + F.col("_idx"))
+            .drop("_slice", "_idx", "_offset"))
+
+
+def global_running_max_before(df: DataFrame, order: list[str], value: str, out: str,
+                              slices: int | None = None) -> DataFrame:
+    """Adds ``out``: max of ``value`` over all rows strictly before, in ``order``.
+
+    Null for the first row.  A running value over the whole table, computed
+    per slice plus a carry from the per-slice maxima (one row per slice,
+    broadcast), so no single task sees the whole table.
+    """
+    sliced = with_slice(df, order, slices)
+    w = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_local", F.max(value).over(w))
+    per_slice = sliced.groupBy("_slice").agg(F.max(value).alias("_smax"))
+    carry = per_slice.select(
+        "_slice",
+        F.max("_smax").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    return (local.join(F.broadcast(carry), "_slice", "left")
+            .withColumn(out, F.greatest("_local", "_carry"))
+            .drop("_slice", "_local", "_carry"))

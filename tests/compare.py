@@ -13,11 +13,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, (np.floating,)):
-        return None if np.isnan(v) else round(float(v), 6)
+        return None if np.isnan(v) else float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (np.bool_,)):
@@ -51,7 +49,15 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
 
 
 def _key(r):
-    return tuple((x is None, str(type(x)), str(x)) for x in r)
+    return tuple((x is None, str(type(x)), f"{x:.4f}" if isinstance(x, float) else str(x)) for x in r)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, int):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]):
@@ -59,4 +65,4 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]):
     e = sorted(expected, key=_key)
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}; first actual {a[:3]}, expected {e[:3]}"
     for i, (x, y) in enumerate(zip(a, e)):
-        assert x == y, f"row {i} differs:\n actual   {x}\n expected {y}"
+        assert _close(x, y), f"row {i} differs:\n actual   {x}\n expected {y}"
