@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from eventlens.operators.ingest import sensor_file_readings
 from eventlens.operators.ordered import global_positions, global_running_max_before
+from eventlens.session import ship_package
 from eventlens.sources.tables import read_table
 
 
@@ -114,6 +115,7 @@ def register_mean_aggregate(spark: SparkSession, name: str = MEAN_AGGREGATE_NAME
     in Arrow batches.  Grouping queries that only need a mean should prefer
     the built-in ``avg``, which aggregates partially before the shuffle.
     """
+    ship_package(spark)
     @F.pandas_udf("double")
     def mean_temp(values: pd.Series) -> float:
         values = values.dropna()

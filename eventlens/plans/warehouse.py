@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.aggregates import OTHER_LABEL
 from eventlens.operators.ingest import parse_visit_actions, quarantine_visit_actions, split_valid
 from eventlens.plans.clickstream import _present_list, area_product_clicks, has_click
-from eventlens.session import fresh_dir
+from eventlens.session import fresh_dir, ship_package
 from eventlens.sources.tables import read_table
 
 
@@ -228,6 +228,7 @@ def register_remark_aggregate(spark: SparkSession, name: str = REMARK_AGGREGATE)
     It is meant over rows already counted per (group, city), so each group it
     sees has at most one row per city however many clicks lie behind them.
     """
+    ship_package(spark)
     @F.pandas_udf("string")
     def city_remark(names: pd.Series, clicks: pd.Series) -> str:
         return remark_text(names, clicks)

@@ -63,3 +63,31 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``eventlens`` importable in Python workers (once per session).
+
+    Pandas UDFs, ``mapInPandas`` functions and Python data sources defined in
+    this package are pickled by reference, so workers must import it.  The
+    package is zipped into the work folder and added with ``addPyFile``.
+    """
+    key = spark.sparkContext.applicationId
+    if key in _SHIPPED:
+        return
+    import shutil
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = work_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # addPyFile ships a driver-side file; a shared work folder is not one.
+        target = tempfile.mkdtemp(prefix="eventlens-pyfiles-")
+    else:
+        target = local_path(fresh_dir(spark, "pyfiles"))
+        os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "eventlens"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="eventlens")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
