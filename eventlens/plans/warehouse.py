@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +98,9 @@ def warehouse_load(spark: SparkSession, tables: dict[str, DataFrame], database:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({cols}) USING csv OPTIONS ({opts})")
         df.write.insertInto(f"`{database}`.`{name}`", overwrite=True)
-    listed = [r.tableName for r in spark.sql(f"SHOW TABLES IN `{database}`").collect()]
+    # SHOW TABLES also lists the session's temporary views; keep the database's own.
+    listed = [r.tableName for r in spark.sql(f"SHOW TABLES IN `{database}`").collect()
+              if not r.isTemporary]
     counts = [spark.table(f"`{database}`.`{t}`").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(t).alias("table_name"), "row_count") for t in listed]
     out = counts[0]
@@ -206,18 +208,26 @@ def partition_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 REMARK_AGGREGATE = "city_remark"
 
 
-def remark_text(names: pd.Series, counts: pd.Series, top: int = 2) -> str:
-    """'<city> <n>%' for the top cities, plus '其他 <rest>%' when there are more."""
-    frame = pd.DataFrame({"name": names.values, "n": counts.values})
-    frame = frame.groupby("name", as_index=False)["n"].sum()
-    total = int(frame["n"].sum())
-    frame = frame.sort_values(["n", "name"], ascending=[False, True], kind="mergesort")
+def remark_text(names: list, counts: list, top: int = 2) -> str:
+    """'<city> <n>%' for the top cities, plus '其他 <rest>%' when there are more.
+
+    Runs once per group, so it sums and sorts plain Python values instead of
+    building a frame for each of the (many, small) groups.  Rows with a null
+    city name are left out.
+    """
+    per_city: dict[str, int] = {}
+    for name, n in zip(names, counts):
+        if name is None or n is None:
+            continue
+        per_city[name] = per_city.get(name, 0) + int(n)
+    total = sum(per_city.values())
+    ranked = sorted(per_city.items(), key=lambda kv: (-kv[1], kv[0]))
     parts, used = [], 0
-    for name, n in frame.head(top).itertuples(index=False):
-        pct = (int(n) * 100) // total
+    for name, n in ranked[:top]:
+        pct = (n * 100) // total
         used += pct
         parts.append(f"{name} {pct}%")
-    if len(frame) > top:
+    if len(ranked) > top:
         parts.append(f"{OTHER_LABEL} {100 - used}%")
     return ", ".join(parts)
 
@@ -227,11 +237,14 @@ def register_remark_aggregate(spark: SparkSession, name: str = REMARK_AGGREGATE)
 
     It is meant over rows already counted per (group, city), so each group it
     sees has at most one row per city however many clicks lie behind them.
+    An Arrow aggregate hands each group over as Arrow arrays, with no pandas
+    conversion per group.
     """
     ship_package(spark)
-    @F.pandas_udf("string")
-    def city_remark(names: pd.Series, clicks: pd.Series) -> str:
-        return remark_text(names, clicks)
+
+    @F.arrow_udf("string")
+    def city_remark(names: pa.Array, clicks: pa.Array) -> str:
+        return remark_text(names.to_pylist(), clicks.to_pylist())
 
     spark.udf.register(name, city_remark)
     return name
@@ -241,9 +254,15 @@ def product_city_remark(spark: SparkSession, actions: DataFrame, products: DataF
                         cities: DataFrame) -> DataFrame:
     fn = register_remark_aggregate(spark)
     view = f"area_product_city_{uuid.uuid4().hex[:8]}"
-    area_product_clicks(actions, products, cities, by_city=True).createOrReplaceTempView(view)
-    # A pandas aggregate cannot share a GROUP BY with built-in aggregates, so
-    # the total and the remark are two aggregations over the same small view.
+    # The per-city counts are small, and adaptive execution would merge them
+    # into a single task, leaving one Python worker to run every group.  An
+    # explicit hash partitioning on the group keys keeps the Python aggregate
+    # spread over all cores and already satisfies both GROUP BYs and the join.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (area_product_clicks(actions, products, cities, by_city=True)
+     .repartition(parts, "area", "product_name").createOrReplaceTempView(view))
+    # A Python aggregate cannot share a GROUP BY with built-in aggregates, so
+    # the total and the remark are two aggregations over the same view.
     return spark.sql(f"""
         SELECT t.area, t.product_name, t.click_count, r.city_remark
         FROM (SELECT area, product_name, CAST(sum(click_count) AS BIGINT) AS click_count
