@@ -41,9 +41,15 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet files holding rows of table ``name``, as a stream."""
+                  max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """A folder of Parquet files holding rows of table ``name``, as a stream.
+
+    With ``recursive``, files in sub-folders are read too (each delivery may
+    arrive as its own sub-folder).
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

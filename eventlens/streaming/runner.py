@@ -59,3 +59,35 @@ def read_epochs(spark: SparkSession, root: str, schema) -> DataFrame:
     if "://" not in root and not os.path.isdir(path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(root).drop("epoch")
+
+
+def stop_gracefully(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S,
+                    poll_s: float = 0.2) -> None:
+    """Stop ``query`` between micro-batches, never in the middle of one.
+
+    Waits until the running trigger (if any) has committed, then stops.  A
+    batch that starts in the instant between the check and the stop is
+    interrupted before its commit, so a restart from the checkpoint redoes it
+    in full: no row is lost or written twice either way.
+    """
+    import time
+    deadline = time.monotonic() + timeout_s
+    while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < deadline:
+        time.sleep(poll_s)
+    query.stop()
+
+
+def wait_for_batches(query: StreamingQuery, batches: int, timeout_s: int = DEFAULT_TIMEOUT_S,
+                     poll_s: float = 0.2) -> None:
+    """Block until ``query`` has completed at least ``batches`` micro-batches."""
+    import time
+    deadline = time.monotonic() + timeout_s
+    while time.monotonic() < deadline:
+        error = query.exception()
+        if error is not None:
+            raise RuntimeError(f"streaming query failed: {error}")
+        done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+        if len(done) >= batches or not query.isActive:
+            return
+        time.sleep(poll_s)
+    raise TimeoutError(f"fewer than {batches} micro-batches within {timeout_s} s")
