@@ -132,6 +132,47 @@ TOP_CATEGORIES_INDEPENDENT_SQL = _CATEGORY_ITEMS_SQL.format(**_INDEPENDENT) + _T
 CATEGORY_ACTION_TOTALS_SQL = _CATEGORY_ITEMS_SQL.format(**_INDEPENDENT) + "\nSELECT * FROM totals"
 
 
+
+def top_category_sessions(actions: DataFrame, n_categories: int = 10, n_sessions: int = 10) -> DataFrame:
+    """For each top category, its ``n_sessions`` sessions with the most clicks on it.
+
+    The top categories are at most ``n_categories`` rows, so broadcasting
+    them is bounded by the argument, not by the data.  Clicks are counted per
+    (category, session) with a map-side partial count; the per-category
+    ``row_number() <= n`` lets Spark keep only the first ``n`` sessions of
+    each category in every task before the shuffle (a partial window group
+    limit), so a category with millions of sessions never reaches one task
+    whole.  Ties in clicks go to the smaller session id.
+    """
+    top = top_categories(actions, n_categories).select("category_id")
+    clicks = (actions.where(has_click() & F.col("session_id").isNotNull())
+              .select(F.col("click_category_id").cast("string").alias("category_id"), "session_id")
+              .join(F.broadcast(top), "category_id")
+              .groupBy("category_id", "session_id").agg(F.count(F.lit(1)).alias("clicks")))
+    w = Window.partitionBy("category_id").orderBy(F.col("clicks").desc(), F.col("session_id").asc())
+    return (clicks.withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= n_sessions))
+
+
+def top_category_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 most active sessions of each of the top 10 categories."""
+    return top_category_sessions(read_table(spark, tables_dir, "visit_actions"))
+
+
+TOP_CATEGORY_SESSIONS_SQL = _CATEGORY_ITEMS_SQL.format(**_EXCLUSIVE) + """,
+top AS (
+  SELECT category_id FROM totals ORDER BY clicks DESC, orders DESC, pays DESC, category_id LIMIT 10
+), sc AS (
+  SELECT CAST(v.click_category_id AS VARCHAR) AS category_id, v.session_id, CAST(count(*) AS BIGINT) AS clicks
+  FROM visit_actions v
+  WHERE v.click_category_id IS NOT NULL AND v.click_category_id <> -1 AND v.session_id IS NOT NULL
+  GROUP BY 1, 2
+), ranked AS (
+  SELECT sc.*, CAST(row_number() OVER (PARTITION BY sc.category_id ORDER BY clicks DESC, session_id) AS INTEGER) AS rank
+  FROM sc JOIN top USING (category_id)
+)
+SELECT category_id, session_id, clicks, rank FROM ranked WHERE rank <= 10"""
+
 # --- page conversion ---------------------------------------------------------
 
 DEFAULT_PATH = (1, 2, 3, 4, 5, 6, 7)

@@ -19,6 +19,7 @@ CASES = [
     (cs.category_click_rank_job, cs.CATEGORY_CLICK_RANK_SQL),
     (cs.visit_actions_distinct_job, cs.VISIT_ACTIONS_DISTINCT_SQL),
     (cs.visit_reuse_two_aggs_job, cs.VISIT_REUSE_TWO_AGGS_SQL),
+    (cs.top_category_sessions_job, cs.TOP_CATEGORY_SESSIONS_SQL),
 ]
 
 
@@ -80,3 +81,18 @@ def test_share_remark_examples(spark):
         "g string, city string, n bigint")
     got = {r.g: r.remark for r in share_remark(counts, ["g"], "city", "n").collect()}
     assert got == {"g1": "A 66%, B 33%", "g2": "A 33%, B 33%, 其他 34%"}
+
+
+def test_top_category_sessions_ties_and_hot_session(spark):
+    # Made-up visits: category 5 is hot, one session dominates it, and two
+    # sessions tie on clicks (the smaller session id ranks first).
+    rows = ([dict(session_id="hot", click_category_id=5)] * 50
+            + [dict(session_id=f"s{i:02d}", click_category_id=5) for i in range(15)]
+            + [dict(session_id="b", click_category_id=7)] * 2
+            + [dict(session_id="a", click_category_id=7)] * 2
+            + [dict(session_id=None, click_category_id=7)] * 9)
+    got = cs.top_category_sessions(_actions(spark, rows)).orderBy("category_id", "rank").collect()
+    five = [r for r in got if r.category_id == "5"]
+    assert [(r.session_id, r.clicks) for r in five[:3]] == [("hot", 50), ("s00", 1), ("s01", 1)]
+    assert len(five) == 10
+    assert [(r.session_id, r.clicks, r.rank) for r in got if r.category_id == "7"] == [("a", 2, 1), ("b", 2, 2)]
