@@ -20,8 +20,7 @@ same tables and nothing is counted twice.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +28,7 @@ from pyspark.sql.window import Window
 
 from eventlens.operators.ingest import parse_ad_clicks, split_valid
 from eventlens.plans.ads import BAN_THRESHOLD, with_day_and_batch
-from eventlens.session import fresh_dir, local_path
+from eventlens.session import fresh_dir
 from eventlens.sources.tables import stream_table
 from eventlens.streaming.ingest import dedupe_stream
 from eventlens.streaming.runner import run_available_now
@@ -47,10 +46,16 @@ KEPT = T.StructType([T.StructField("topic_partition", T.IntegerType()), T.Struct
                      T.StructField("click_ts", T.TimestampType()), T.StructField("user_id", T.LongType()),
                      T.StructField("ad_id", T.LongType())])
 KEY = ["day", "user_id", "ad_id"]
+DONE = T.StructType([T.StructField("epoch", T.LongType())])
 
 
 class BlacklistState:
-    """Versioned state tables under one root folder."""
+    """Versioned state tables under one root folder (any Hadoop file system).
+
+    An epoch is complete once its marker under ``done/`` is written, after
+    all its tables; markers are read with Spark, so the root can be shared
+    storage on a cluster.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -59,8 +64,15 @@ class BlacklistState:
     def path(self, epoch: int, table: str) -> str:
         return f"{self.root}/epoch={epoch}/{table}"
 
+    def _done(self) -> list[int]:
+        try:
+            markers = self.spark.read.schema(DONE).parquet(f"{self.root}/done")
+        except AnalysisException:
+            return []
+        return [r.epoch for r in markers.select("epoch").distinct().collect()]
+
     def _exists(self, epoch: int) -> bool:
-        return os.path.exists(os.path.join(local_path(self.path(epoch, "bans")), "_SUCCESS"))
+        return epoch in self._done()
 
     def read(self, epoch: int, table: str, schema: T.StructType) -> DataFrame:
         if epoch < 0 or not self._exists(epoch):
@@ -68,18 +80,14 @@ class BlacklistState:
         return self.spark.read.schema(schema).parquet(self.path(epoch, table))
 
     def write(self, epoch: int, bans: DataFrame, counters: DataFrame, pending: DataFrame, kept: DataFrame) -> None:
-        # The bans table is written last: its _SUCCESS marks the epoch complete.
-        for name, df in (("counters", counters), ("pending", pending), ("kept", kept)):
+        for name, df in (("counters", counters), ("pending", pending), ("kept", kept), ("bans", bans)):
             df.write.mode("overwrite").parquet(self.path(epoch, name))
-        bans.write.mode("overwrite").parquet(self.path(epoch, "bans"))
+        # The marker is written last: it makes the epoch visible to readers.
+        (self.spark.createDataFrame([(epoch,)], DONE)
+         .write.mode("overwrite").parquet(f"{self.root}/done/part={epoch}"))
 
     def latest_epoch(self) -> int:
-        folder = local_path(self.root)
-        if not os.path.isdir(folder):
-            return -1
-        done = [int(d.split("=", 1)[1]) for d in os.listdir(folder)
-                if d.startswith("epoch=") and self._exists(int(d.split("=", 1)[1]))]
-        return max(done, default=-1)
+        return max(self._done(), default=-1)
 
 
 def apply_batches(rows: DataFrame, bans: DataFrame, counters: DataFrame, threshold: int):
@@ -112,9 +120,14 @@ def apply_batches(rows: DataFrame, bans: DataFrame, counters: DataFrame, thresho
 
 def _handler(state: BlacklistState, threshold: int, seconds: int):
     def handle(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
         parsed, _ = split_valid(parse_ad_clicks(batch))
-        rows = with_day_and_batch(parsed, seconds).select(*CLICK_ROWS.fieldNames())
-        rows = rows.unionByName(state.read(epoch - 1, "pending", CLICK_ROWS))
+        fresh = with_day_and_batch(parsed, seconds).select(*CLICK_ROWS.fieldNames())
+        # The micro-batch (parse, de-duplication) is evaluated once: its rows and
+        # the held-back rows go to this epoch's own table, read by every step after.
+        rows_path = state.path(epoch, "rows")
+        fresh.unionByName(state.read(epoch - 1, "pending", CLICK_ROWS)).write.mode("overwrite").parquet(rows_path)
+        rows = spark.read.schema(CLICK_ROWS).parquet(rows_path)
         newest = rows.agg(F.max("batch")).collect()[0][0]
         bans = state.read(epoch - 1, "bans", BANS)
         counters = state.read(epoch - 1, "counters", COUNTERS)
@@ -123,9 +136,10 @@ def _handler(state: BlacklistState, threshold: int, seconds: int):
             return
         complete = rows.where(F.col("batch") < newest)
         pending = rows.where(F.col("batch") == newest)
+        # Epoch e writes its own folders and reads only epoch e - 1's, so the
+        # new tables can be written straight from the old ones.
         bans2, counters2, kept = apply_batches(complete, bans, counters, threshold)
-        # Materialize before writing: the new tables are computed from the old ones.
-        state.write(epoch, bans2.checkpoint(), counters2.checkpoint(), pending, kept)
+        state.write(epoch, bans2, counters2, pending, kept)
     return handle
 
 
@@ -136,7 +150,7 @@ def flush(spark: SparkSession, state: BlacklistState, threshold: int) -> int:
     bans, counters, kept = apply_batches(pending, state.read(last, "bans", BANS),
                                          state.read(last, "counters", COUNTERS), threshold)
     final = last + 1
-    state.write(final, bans.checkpoint(), counters.checkpoint(), pending.limit(0), kept)
+    state.write(final, bans, counters, pending.limit(0), kept)
     return final
 
 
@@ -152,8 +166,8 @@ def run_blacklist(spark: SparkSession, log: DataFrame, root: str, checkpoint: st
 
 def kept_clicks(state: BlacklistState) -> DataFrame:
     """Clicks that passed the ban filter, over all epochs."""
-    epochs = [e for e in range(state.latest_epoch() + 1) if state._exists(e)]
-    parts = [state.read(e, "kept", KEPT) for e in epochs]
+    epochs = sorted(state._done())
+    parts = [state.spark.read.schema(KEPT).parquet(state.path(e, "kept")) for e in epochs]
     out = state.spark.createDataFrame([], KEPT)
     for p in parts:
         out = out.unionByName(p)

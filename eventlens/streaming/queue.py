@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from eventlens.plans.text import tokens
 from eventlens.session import local_path
 from eventlens.sources.tables import stream_folder
-from eventlens.streaming.runner import epoch_sink, run_available_now
+from eventlens.streaming.runner import epoch_sink, read_written, run_available_now
 
 BATCH_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
                              T.StructField("epoch", T.LongType())])
@@ -55,7 +55,7 @@ def count_queued_batches(spark: SparkSession, queue: str, counts_root: str, chec
 
 def read_batch_counts(spark: SparkSession, counts_root: str) -> DataFrame:
     """``(batch_id, word, count)`` for every micro-batch written so far."""
-    if "://" not in counts_root and not os.path.isdir(local_path(counts_root)):
+    written = read_written(spark, counts_root, BATCH_COUNTS)
+    if written is None:
         return spark.createDataFrame([], "batch_id bigint, word string, count bigint")
-    written = spark.read.schema(BATCH_COUNTS).parquet(counts_root)
     return written.select(F.col("epoch").alias("batch_id"), "word", "count")

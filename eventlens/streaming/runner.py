@@ -51,14 +51,24 @@ def epoch_sink(outputs: Callable[[DataFrame], dict[str, DataFrame]], roots: dict
     return handle
 
 
+def read_written(spark: SparkSession, root: str, schema) -> DataFrame | None:
+    """Parquet under ``root`` read with ``schema``, or None if nothing was written there.
+
+    Works for any Hadoop file system: a missing folder is an analysis error.
+    """
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema(schema).parquet(root)
+    except AnalysisException:
+        return None
+
+
 def read_epochs(spark: SparkSession, root: str, schema) -> DataFrame:
     """All epochs written under ``root`` (empty with ``schema`` if none yet)."""
-    import os
-    from eventlens.session import local_path
-    path = local_path(root)
-    if "://" not in root and not os.path.isdir(path):
+    written = read_written(spark, root, schema)
+    if written is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).drop("epoch")
+    return written.drop("epoch")
 
 
 def stop_gracefully(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S,
