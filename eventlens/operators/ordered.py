@@ -89,10 +89,6 @@ def with_slice(df: DataFrame, order: list[str], slices: int | None = None) -> Da
     return df.withColumn("_slice", slice_column(df, order, slice_bounds(df, order, n)))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in cols])
-
-
 def next_in_order(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
                   slices: int | None = None) -> DataFrame:
     """Adds ``out``: ``value`` of the next row of the same group in ``order``.
@@ -100,33 +96,32 @@ def next_in_order(df: DataFrame, group: list[str], order: list[str], value: str,
     Null for a group's last row.  Equivalent to
     ``lead(value).over(Window.partitionBy(group).orderBy(order))`` but safe for
     groups far larger than one task: see the module docstring.
+
+    Slices are contiguous ranges of the whole ``group + order`` key, so a
+    group's rows are contiguous across slices, and the row after a slice's
+    last row of a group is the first row of the next non-empty slice, when
+    that row belongs to the same group.  The stitch therefore needs one row
+    per slice (its first row), found by a map-side combined ``min_by`` and
+    broadcast: its size is bounded by the slice count, not by the data.
     """
-    sliced = with_slice(df, group + order, slices)
+    key = group + order
+    sliced = with_slice(df, key, slices)
     w = Window.partitionBy("_slice", *group).orderBy(*order)
     local = (sliced
              .withColumn(out, F.lead(value).over(w))
-             .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
-             .withColumn("_is_first", F.row_number().over(w) == 1))
-    heads = local.where("_is_first").select(
-        *[F.col(c).alias(f"_h_{c}") for c in group],
-        F.col("_slice").alias("_h_slice"), F.col(value).alias("_h_value"))
-    tails = local.where("_is_last")
-    # The row after a slice's last row of a group is the head of the same
-    # group in the smallest later slice that holds it.
-    tail_keys = tails.select(*group, "_slice")
-    link = (tail_keys
-            .join(heads, _null_safe_on(tail_keys, heads, group, "_h_")
-                  & (heads["_h_slice"] > tail_keys["_slice"]))
-            .groupBy(*[tail_keys[c] for c in group], tail_keys["_slice"])
-            .agg(F.min_by("_h_value", "_h_slice").alias("_next_value")))
-    link = link.select(*[F.col(c).alias(f"_l_{c}") for c in group],
-                       F.col("_slice").alias("_l_slice"), "_next_value")
-    on = _null_safe_on(tails, link, group, "_l_") & (tails["_slice"] == link["_l_slice"])
-    stitched = (tails.join(link, on, "left")
-                .withColumn(out, F.col("_next_value"))
-                .select(*local.columns))
-    body = local.where(~F.col("_is_last"))
-    return body.unionByName(stitched).drop("_slice", "_is_last", "_is_first")
+             .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
+    head = F.struct(*[F.col(c).alias(f"g{i}") for i, c in enumerate(group)], F.col(value).alias("v"))
+    firsts = sliced.groupBy("_slice").agg(F.min_by(head, _key(key)).alias("_first"))
+    following = firsts.select(
+        F.col("_slice").alias("_from"),
+        F.lead("_first").over(Window.orderBy("_slice")).alias("_next"))
+    same_group = reduce(lambda a, b: a & b,
+                        [F.col(c).eqNullSafe(F.col("_next")[f"g{i}"]) for i, c in enumerate(group)],
+                        F.col("_next").isNotNull())
+    stitched = (local.join(F.broadcast(following), local["_slice"] == following["_from"], "left")
+                .withColumn(out, F.when(~F.col("_is_last"), F.col(out))
+                            .when(same_group, F.col("_next")["v"])))
+    return stitched.drop("_slice", "_is_last", "_from", "_next")
 
 
 def global_positions(df: DataFrame, order: list[str], out: str = "position",

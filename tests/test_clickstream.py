@@ -74,6 +74,23 @@ def test_next_in_order_spans_slices(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+@pytest.mark.parametrize("slices", [1, 5, 64])
+def test_next_in_order_nulls_and_empty_slices(spark, slices):
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+    from eventlens.operators.ordered import next_in_order
+    # Null group keys (sorted first and last among slices), null values, and
+    # more slices than distinct keys, so some slices are empty.
+    df = spark.range(0, 300).select(
+        F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise((F.col("id") % 4).cast("string")).alias("g"),
+        (F.col("id") % 37).alias("t"), F.col("id").alias("u"),
+        F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise(F.col("id") * 10).alias("v"))
+    got = next_in_order(df, ["g"], ["t", "u"], "v", "nxt", slices=slices)
+    want = df.withColumn("nxt", F.lead("v").over(Window.partitionBy("g").orderBy("t", "u")))
+    key = lambda r: tuple((x is None, x) for x in r)
+    assert sorted(got.select(*want.columns).collect(), key=key) == sorted(want.collect(), key=key)
+
+
 def test_share_remark_examples(spark):
     from eventlens.operators.aggregates import share_remark
     counts = spark.createDataFrame(
