@@ -14,8 +14,9 @@ later epoch brings a newer batch, or the stream ends (``flush``).  Arrival
 order is assumed, as for a topic read in order.
 
 State lives in Parquet tables versioned by epoch: epoch ``e`` reads the
-tables of epoch ``e - 1`` and writes its own, so a retried epoch rewrites the
-same tables and nothing is counted twice.
+tables of the newest complete epoch before it and writes its own, so a
+retried epoch rewrites the same tables and nothing is counted twice.  An
+epoch without new rows writes nothing.
 """
 
 from __future__ import annotations
@@ -74,8 +75,13 @@ class BlacklistState:
     def _exists(self, epoch: int) -> bool:
         return epoch in self._done()
 
-    def read(self, epoch: int, table: str, schema: T.StructType) -> DataFrame:
-        if epoch < 0 or not self._exists(epoch):
+    def latest_before(self, epoch: int) -> int:
+        """The newest complete epoch older than ``epoch`` (-1 if none)."""
+        return max((e for e in self._done() if e < epoch), default=-1)
+
+    def read(self, epoch: int, table: str, schema: T.StructType, complete: bool = False) -> DataFrame:
+        """Table ``table`` of ``epoch``; ``complete`` skips the marker check for a known-done epoch."""
+        if epoch < 0 or not (complete or self._exists(epoch)):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(epoch, table))
 
@@ -93,16 +99,19 @@ class BlacklistState:
 def apply_batches(rows: DataFrame, bans: DataFrame, counters: DataFrame, threshold: int):
     """Apply complete logical batches to the stored bans and counters.
 
-    Returns (bans, counters, kept clicks).  Inside the call the same rule as
-    the batch form holds: the first trigger per user, counted from the stored
-    counter, is that user's ban batch; later batches of the user are dropped.
+    Returns (bans, counters, kept clicks, shared).  Inside the call the same
+    rule as the batch form holds: the first trigger per user, counted from the
+    stored counter, is that user's ban batch; later batches of the user are
+    dropped.  ``shared`` is the persisted per-(key, batch) table all three
+    outputs read; the caller unpersists it once they are written.
     """
     live = rows.join(bans.select("user_id"), "user_id", "left_anti")
     per = live.groupBy(*KEY, "batch").agg(F.count(F.lit(1)).alias("cnt"))
     per = per.join(counters.withColumnRenamed("clicks", "base"), KEY, "left")
     w = Window.partitionBy(*KEY).orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per = (per.withColumn("added", F.when(F.col("cnt") < threshold, F.col("cnt")).otherwise(F.lit(0)))
-           .withColumn("running", F.coalesce("base", F.lit(0)) + F.sum("added").over(w)))
+           .withColumn("running", F.coalesce("base", F.lit(0)) + F.sum("added").over(w))
+           .persist())
     new_bans = (per.where((F.col("cnt") >= threshold) | (F.col("running") >= threshold))
                 .groupBy("user_id").agg(F.min("batch").alias("ban_batch")))
     counted = (per.join(new_bans, "user_id", "left")
@@ -115,7 +124,7 @@ def apply_batches(rows: DataFrame, bans: DataFrame, counters: DataFrame, thresho
     kept = (live.join(new_bans, "user_id", "left")
             .where(F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch")))
             .select(*KEPT.fieldNames()))
-    return all_bans, merged, kept
+    return all_bans, merged, kept, per
 
 
 def _handler(state: BlacklistState, threshold: int, seconds: int):
@@ -123,34 +132,43 @@ def _handler(state: BlacklistState, threshold: int, seconds: int):
         spark = batch.sparkSession
         parsed, _ = split_valid(parse_ad_clicks(batch))
         fresh = with_day_and_batch(parsed, seconds).select(*CLICK_ROWS.fieldNames())
-        # The micro-batch (parse, de-duplication) is evaluated once: its rows and
-        # the held-back rows go to this epoch's own table, read by every step after.
-        rows_path = state.path(epoch, "rows")
-        fresh.unionByName(state.read(epoch - 1, "pending", CLICK_ROWS)).write.mode("overwrite").parquet(rows_path)
-        rows = spark.read.schema(CLICK_ROWS).parquet(rows_path)
+        # The micro-batch (parse, de-duplication) is evaluated once, into this
+        # epoch's own table; every later step reads that table.
+        fresh_path = state.path(epoch, "fresh")
+        fresh.write.mode("overwrite").parquet(fresh_path)
+        fresh = spark.read.schema(CLICK_ROWS).parquet(fresh_path)
+        if fresh.isEmpty():
+            # Nothing new (e.g. a batch that only advances the watermark): the
+            # newest complete epoch stays the state, and the next epoch reads it.
+            return
+        prev = state.latest_before(epoch)
+        rows = fresh.unionByName(state.read(prev, "pending", CLICK_ROWS, complete=True))
         newest = rows.agg(F.max("batch")).collect()[0][0]
-        bans = state.read(epoch - 1, "bans", BANS)
-        counters = state.read(epoch - 1, "counters", COUNTERS)
+        bans = state.read(prev, "bans", BANS, complete=True)
+        counters = state.read(prev, "counters", COUNTERS, complete=True)
         if newest is None:
             state.write(epoch, bans, counters, rows, rows.select(*KEPT.fieldNames()).limit(0))
             return
         complete = rows.where(F.col("batch") < newest)
         pending = rows.where(F.col("batch") == newest)
-        # Epoch e writes its own folders and reads only epoch e - 1's, so the
-        # new tables can be written straight from the old ones.
-        bans2, counters2, kept = apply_batches(complete, bans, counters, threshold)
+        # Epoch e writes its own folders and reads only an older epoch's, so
+        # the new tables can be written straight from the old ones.
+        bans2, counters2, kept, shared = apply_batches(complete, bans, counters, threshold)
         state.write(epoch, bans2, counters2, pending, kept)
+        shared.unpersist()
     return handle
 
 
 def flush(spark: SparkSession, state: BlacklistState, threshold: int) -> int:
     """Apply the held-back newest batch once the stream has ended; returns the final epoch."""
     last = state.latest_epoch()
-    pending = state.read(last, "pending", CLICK_ROWS)
-    bans, counters, kept = apply_batches(pending, state.read(last, "bans", BANS),
-                                         state.read(last, "counters", COUNTERS), threshold)
+    pending = state.read(last, "pending", CLICK_ROWS, complete=True)
+    bans, counters, kept, shared = apply_batches(pending, state.read(last, "bans", BANS, complete=True),
+                                                 state.read(last, "counters", COUNTERS, complete=True),
+                                                 threshold)
     final = last + 1
     state.write(final, bans, counters, pending.limit(0), kept)
+    shared.unpersist()
     return final
 
 
