@@ -336,12 +336,26 @@ PAGE_VISIT_COUNTS_SQL = """
 SELECT page_id, CAST(count(*) AS BIGINT) AS visits FROM visit_actions GROUP BY page_id"""
 
 
+def session_page_lists(actions: DataFrame) -> DataFrame:
+    """Each session's sorted page list (repeats kept) and its action count.
+
+    Rows are first counted per (session, page) with a map-side partial
+    count, so what reaches a session's task is one (page, repeats) pair per
+    distinct page, not one row per visit; the sorted list is then expanded
+    from the pairs.  A session with millions of visits over a few pages
+    costs its task a few pairs.
+    """
+    per_page = actions.groupBy("session_id", "page_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = F.sort_array(F.collect_list(
+        F.when(F.col("page_id").isNotNull(), F.struct("page_id", "n"))))
+    per_session = per_page.groupBy("session_id").agg(pairs.alias("_pairs"), F.sum("n").alias("actions"))
+    pages = F.flatten(F.transform("_pairs", lambda p: F.array_repeat(p["page_id"], p["n"].cast("int"))))
+    return per_session.select("session_id", pages.alias("pages"), "actions")
+
+
 def session_page_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each session's sorted page list (repeats kept) and its action count."""
-    actions = read_table(spark, tables_dir, "visit_actions")
-    return (actions.groupBy("session_id")
-            .agg(F.sort_array(F.collect_list("page_id")).alias("pages"),
-                 F.count(F.lit(1)).alias("actions")))
+    return session_page_lists(read_table(spark, tables_dir, "visit_actions"))
 
 
 SESSION_PAGE_LISTS_SQL = """
