@@ -163,3 +163,89 @@ def global_running_max_before(df: DataFrame, order: list[str], value: str, out:
     return (local.join(F.broadcast(carry), "_slice", "left")
             .withColumn(out, F.greatest("_local", "_carry"))
             .drop("_slice", "_local", "_carry"))
+
+
+def previous_in_order(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
+                      slices: int | None = None) -> DataFrame:
+    """Adds ``out``: ``value`` of the previous row of the same group in ``order``.
+
+    ``lag(value).over(Window.partitionBy(group).orderBy(order))`` without a
+    whole group in one task: the mirror of ``next_in_order``.  The row before
+    a slice's first row of a group is the last row of the previous non-empty
+    slice, when that row belongs to the same group.
+    """
+    key = group + order
+    sliced = with_slice(df, key, slices)
+    w = Window.partitionBy("_slice", *group).orderBy(*order)
+    local = (sliced
+             .withColumn(out, F.lag(value).over(w))
+             .withColumn("_is_first", F.lag(F.lit(1)).over(w).isNull()))
+    tail = F.struct(*[F.col(c).alias(f"g{i}") for i, c in enumerate(group)], F.col(value).alias("v"))
+    lasts = sliced.groupBy("_slice").agg(F.max_by(tail, _key(key)).alias("_last"))
+    preceding = lasts.select(
+        F.col("_slice").alias("_from"),
+        F.lag("_last").over(Window.orderBy("_slice")).alias("_prev"))
+    same_group = reduce(lambda a, b: a & b,
+                        [F.col(c).eqNullSafe(F.col("_prev")[f"g{i}"]) for i, c in enumerate(group)],
+                        F.col("_prev").isNotNull())
+    stitched = (local.join(F.broadcast(preceding), local["_slice"] == preceding["_from"], "left")
+                .withColumn(out, F.when(~F.col("_is_first"), F.col(out))
+                            .when(same_group, F.col("_prev")["v"])))
+    return stitched.drop("_slice", "_is_first", "_from", "_prev")
+
+
+_COMBINE = {"max", "sum", "count"}
+
+
+def running_in_order(df: DataFrame, group: list[str], order: list[str],
+                     specs: list[tuple[str, str, Column]], inclusive: bool = True,
+                     slices: int | None = None) -> DataFrame:
+    """Adds running aggregates per group in ``order``, without a group in one task.
+
+    ``specs`` holds ``(out, kind, column)`` with ``kind`` one of ``max``,
+    ``sum``, ``count`` (``count`` counts non-null values of ``column``).  Each
+    ``out`` covers the group's rows up to the current one (``inclusive``) or
+    strictly before it.
+
+    Every (slice, group) aggregates locally; a group's rows in earlier slices
+    contribute a *carry*.  Groups are contiguous in the slice order, so only
+    the first group of each slice can continue from earlier slices: the carry
+    table has at most one row per slice and is broadcast.
+    """
+    for _, kind, _ in specs:
+        if kind not in _COMBINE:
+            raise ValueError(f"unsupported running aggregate {kind!r}")
+    key = group + order
+    sliced = with_slice(df, key, slices)
+    frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    w = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(*frame)
+    agg = {"max": F.max, "sum": F.sum, "count": F.count}
+    local = sliced
+    for out, kind, col in specs:
+        local = local.withColumn(f"_l_{out}", agg[kind](col).over(w))
+    totals = sliced.groupBy("_slice", *group).agg(
+        F.count(F.lit(1)).alias("_n"), *[agg[kind](col).alias(f"_t_{out}") for out, kind, col in specs])
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry_of = {"max": F.max, "sum": F.sum, "count": F.sum}
+    carry = (totals
+             .select("_slice", *[F.col(c).alias(f"_k_{c}") for c in group],
+                     F.sum("_n").over(earlier).alias("_before"),
+                     *[carry_of[kind](f"_t_{out}").over(earlier).alias(f"_c_{out}") for out, kind, _ in specs])
+             .where(F.col("_before") > 0)
+             .drop("_before")
+             .withColumnRenamed("_slice", "_k_slice"))
+    on = reduce(lambda a, b: a & b, [local[c].eqNullSafe(carry[f"_k_{c}"]) for c in group],
+                local["_slice"] == carry["_k_slice"])
+    joined = local.join(F.broadcast(carry), on, "left")
+    for out, kind, _ in specs:
+        lv, cv = F.col(f"_l_{out}"), F.col(f"_c_{out}")
+        if kind == "max":
+            value = F.greatest(lv, cv)
+        elif kind == "count":
+            value = lv + F.coalesce(cv, F.lit(0))
+        else:
+            value = F.when(lv.isNull() & cv.isNull(), F.lit(None)).otherwise(
+                F.coalesce(lv, F.lit(0)) + F.coalesce(cv, F.lit(0)))
+        joined = joined.withColumn(out, value)
+    helpers = [c for c in joined.columns if c.startswith(("_l_", "_c_", "_k_"))] + ["_slice"]
+    return joined.drop(*helpers)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventlens.operators.ingest import sensor_file_readings
-from eventlens.operators.ordered import global_positions, global_running_max_before
+from eventlens.operators.ordered import (global_positions, global_running_max_before, previous_in_order,
+                                        running_in_order)
 from eventlens.session import ship_package
 from eventlens.sources.tables import read_table
 
@@ -184,8 +185,12 @@ RUNNING = (Window.unboundedPreceding, Window.currentRow)
 
 
 def jump_alerts(df: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Readings whose temperature differs from the sensor's previous one by >= threshold."""
-    prev = with_temperature(df).withColumn("previous_temp", F.lag("temperature").over(_by_seq()))
+    """Readings whose temperature differs from the sensor's previous one by >= threshold.
+
+    The previous reading comes from the sliced ``previous_in_order``, so a
+    sensor with a large share of all readings is spread over many tasks.
+    """
+    prev = previous_in_order(with_temperature(df), ["id"], ["seq"], "temperature", "previous_temp")
     return (prev.where(F.abs(F.col("temperature") - F.col("previous_temp")) >= threshold)
             .select("seq", "id", "previous_temp", F.col("temperature").alias("current_temp")))
 
@@ -203,9 +208,8 @@ WHERE abs(temperature - previous_temp) >= 10"""
 
 def running_max_row(df: DataFrame) -> DataFrame:
     """Per reading, the sensor's hottest reading so far (earliest on ties)."""
-    best = F.max(F.struct(F.col("temperature"), (-F.col("seq")).alias("neg_seq"),
-                          F.col("seq"), F.col("ts"))).over(_by_seq(RUNNING))
-    return (with_temperature(df).withColumn("_best", best)
+    best = F.struct(F.col("temperature"), (-F.col("seq")).alias("neg_seq"), F.col("seq"), F.col("ts"))
+    return (running_in_order(with_temperature(df), ["id"], ["seq"], [("_best", "max", best)])
             .select("seq", "id", F.col("_best.seq").alias("max_seq"), F.col("_best.ts").alias("max_ts"),
                     F.col("_best.temperature").alias("max_temp")))
 
@@ -224,8 +228,9 @@ SELECT seq, id, best.s AS max_seq, best.ts AS max_ts, best.t AS max_temp FROM b"
 
 def running_reduce(df: DataFrame) -> DataFrame:
     """Per reading: its own ts with the sensor's highest temperature so far."""
-    return with_temperature(df).select(
-        "seq", "id", "ts", F.max("temperature").over(_by_seq(RUNNING)).alias("max_temp"))
+    running = running_in_order(with_temperature(df), ["id"], ["seq"],
+                               [("max_temp", "max", F.col("temperature"))])
+    return running.select("seq", "id", "ts", "max_temp")
 
 
 def sensor_running_reduce_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,12 +284,16 @@ FROM sensor_readings WHERE temperature IS NOT NULL"""
 
 def changelog(df: DataFrame) -> DataFrame:
     """Per reading, (retract old, add new) changes of the sensor's count and mean."""
-    before = _by_seq((Window.unboundedPreceding, -1))
-    upto = _by_seq(RUNNING)
-    stats = with_temperature(df).select(
+    # Running count and sum up to each reading (sliced, so no sensor sits in
+    # one task); the state before the reading is the same minus the reading.
+    running = running_in_order(with_temperature(df), ["id"], ["seq"],
+                               [("_cnt", "count", F.lit(1)), ("_sum", "sum", F.col("temperature"))])
+    old_cnt = F.col("_cnt") - 1
+    stats = running.select(
         "seq", "id",
-        F.count(F.lit(1)).over(upto).alias("new_cnt"), F.avg("temperature").over(upto).alias("new_avg"),
-        F.count(F.lit(1)).over(before).alias("old_cnt"), F.avg("temperature").over(before).alias("old_avg"))
+        F.col("_cnt").alias("new_cnt"), (F.col("_sum") / F.col("_cnt")).alias("new_avg"),
+        old_cnt.alias("old_cnt"),
+        F.when(old_cnt > 0, (F.col("_sum") - F.col("temperature")) / old_cnt).alias("old_avg"))
     changes = F.array(
         F.struct(F.lit(0).alias("change_no"), F.lit(False).alias("is_add"),
                  F.col("old_cnt").alias("cnt"), F.col("old_avg").alias("avg_temp")),
@@ -315,7 +324,9 @@ SELECT seq, 1, true, id, CAST(new_cnt AS BIGINT), new_avg FROM s"""
 
 
 def keyed_ordinal(df: DataFrame) -> DataFrame:
-    return df.select("seq", "id", F.row_number().over(_by_seq()).cast("bigint").alias("ordinal"))
+    """Each reading's 1-based position among its sensor's readings in seq order."""
+    ordinal = running_in_order(df.select("seq", "id"), ["id"], ["seq"], [("ordinal", "count", F.lit(1))])
+    return ordinal.select("seq", "id", F.col("ordinal").cast("bigint"))
 
 
 def sensor_keyed_ordinal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
