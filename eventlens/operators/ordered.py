@@ -249,3 +249,37 @@ def running_in_order(df: DataFrame, group: list[str], order: list[str],
         joined = joined.withColumn(out, value)
     helpers = [c for c in joined.columns if c.startswith(("_l_", "_c_", "_k_"))] + ["_slice"]
     return joined.drop(*helpers)
+
+
+TRAILING_BLOCK_ROWS = 4096
+
+_FRAME_AGGS = {"avg": F.avg, "sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
+
+
+def trailing_rows(df: DataFrame, group: list[str], order: list[str], size: int,
+                  specs: list[tuple[str, str, Column]], ordinal: str = "_ord",
+                  block: int = TRAILING_BLOCK_ROWS, slices: int | None = None) -> DataFrame:
+    """Aggregates over each row and up to ``size - 1`` rows before it in its group.
+
+    The same as ``agg(column).over(Window.partitionBy(group).orderBy(order)
+    .rowsBetween(-(size - 1), 0))`` for each ``(out, kind, column)`` in
+    ``specs`` (``kind``: avg, sum, count, max, min), without a group in one
+    task: rows are numbered per group (``ordinal``, 1-based, from
+    ``running_in_order``), cut into blocks of ``block`` consecutive rows, and
+    each block also receives a copy of the previous block's last
+    ``size - 1`` rows, so every frame lies inside one block.  The copies add
+    ``(size - 1) / block`` of the rows.
+    """
+    if size < 1:
+        raise ValueError("size must be at least 1")
+    rows = max(block, size)
+    numbered = running_in_order(df, group, order, [(ordinal, "count", F.lit(1))], slices=slices)
+    pos = F.col(ordinal) - 1
+    numbered = numbered.withColumn("_blk", F.floor(pos / rows)).withColumn("_copy", F.lit(False))
+    copies = (numbered.where(pos % rows >= rows - (size - 1))
+              .withColumn("_blk", F.col("_blk") + 1).withColumn("_copy", F.lit(True)))
+    both = numbered.unionByName(copies)
+    w = Window.partitionBy(*group, "_blk").orderBy(ordinal).rowsBetween(-(size - 1), Window.currentRow)
+    for out, kind, col in specs:
+        both = both.withColumn(out, _FRAME_AGGS[kind](col).over(w))
+    return both.where(~F.col("_copy")).drop("_blk", "_copy")

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from eventlens.operators.ingest import sensor_file_readings
 from eventlens.operators.ordered import (global_positions, global_running_max_before, previous_in_order,
-                                        running_in_order)
+                                        running_in_order, trailing_rows)
 from eventlens.session import ship_package
 from eventlens.sources.tables import read_table
 
@@ -245,12 +245,10 @@ FROM sensor_readings WHERE temperature IS NOT NULL"""
 
 def count_window_avg(df: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
     """On every ``slide``-th reading of a sensor, the mean of its last ``size`` readings."""
-    w = _by_seq((-(size - 1), Window.currentRow))
-    return (with_temperature(df)
-            .withColumn("row_no", F.row_number().over(_by_seq()).cast("bigint"))
-            .withColumn("avg_temp", F.avg("temperature").over(w))
-            .where(F.col("row_no") % slide == 0)
-            .select("id", "row_no", "avg_temp"))
+    framed = trailing_rows(with_temperature(df), ["id"], ["seq"], size,
+                           [("avg_temp", "avg", F.col("temperature"))], ordinal="row_no")
+    return (framed.where(F.col("row_no") % slide == 0)
+            .select("id", F.col("row_no").cast("bigint"), "avg_temp"))
 
 
 def sensor_count_window_avg_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,9 +264,9 @@ SELECT id, row_no, avg_temp FROM (
 
 def moving_avg(df: DataFrame, previous: int = 2) -> DataFrame:
     """Count and mean of each reading and up to ``previous`` earlier ones, by (ts, seq)."""
-    w = Window.partitionBy("id").orderBy("ts", "seq").rowsBetween(-previous, Window.currentRow)
-    return with_temperature(df).select(
-        "seq", "id", "ts", F.count(F.lit(1)).over(w).alias("cnt"), F.avg("temperature").over(w).alias("avg_temp"))
+    framed = trailing_rows(with_temperature(df), ["id"], ["ts", "seq"], previous + 1,
+                           [("cnt", "count", F.lit(1)), ("avg_temp", "avg", F.col("temperature"))])
+    return framed.select("seq", "id", "ts", "cnt", "avg_temp")
 
 
 def sensor_moving_avg_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventlens.operators.ordered import previous_in_order, running_in_order
+from eventlens.operators.ordered import previous_in_order, running_in_order, trailing_rows
 
 
 def _input(spark):
@@ -46,3 +46,22 @@ def test_running_in_order(spark, slices, inclusive):
 def test_running_rejects_unknown_kind(spark):
     with pytest.raises(ValueError):
         running_in_order(_input(spark), ["g"], ["t"], [("x", "avg", F.col("v"))])
+
+
+@pytest.mark.parametrize("size,block", [(1, 4), (3, 4), (10, 7), (10, 4096)])
+def test_trailing_rows(spark, size, block):
+    df = _input(spark)
+    specs = [("a", "avg", F.col("v")), ("c", "count", F.lit(1)), ("s", "sum", F.col("v")),
+             ("mx", "max", F.col("v")), ("mn", "min", F.col("v"))]
+    got = trailing_rows(df, ["g"], ["t", "u"], size, specs, ordinal="n", block=block, slices=6)
+    base = Window.partitionBy("g").orderBy("t", "u")
+    w = base.rowsBetween(-(size - 1), Window.currentRow)
+    want = df.select("*", F.row_number().over(base).cast("bigint").alias("n"),
+                     F.avg("v").over(w).alias("a"), F.count(F.lit(1)).over(w).alias("c"),
+                     F.sum("v").over(w).alias("s"), F.max("v").over(w).alias("mx"), F.min("v").over(w).alias("mn"))
+    got_rows = got.select(*want.columns).collect()
+    assert len(got_rows) == len(want.collect())
+    for x, y in zip(_sorted(got_rows), _sorted(want.collect())):
+        assert x[:-5] == y[:-5] and x.c == y.c and x.mx == y.mx and x.mn == y.mn
+        assert (x.a is None and y.a is None) or abs(x.a - y.a) < 1e-9
+        assert (x.s is None and y.s is None) or abs(x.s - y.s) < 1e-9
