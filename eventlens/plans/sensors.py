@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventlens.operators.ingest import sensor_file_readings
-from eventlens.operators.ordered import (global_positions, global_running_max_before, previous_in_order,
-                                        running_in_order, trailing_rows)
+from eventlens.operators.ordered import (global_positions, global_running_max_before, next_in_order,
+                                        previous_in_order, running_in_order, trailing_rows)
 from eventlens.session import ship_package
 from eventlens.sources.tables import read_table
 
@@ -176,14 +176,6 @@ FROM sensor_readings WHERE temperature IS NOT NULL"""
 
 # --- ordered per-sensor operators ---------------------------------------------
 
-def _by_seq(frame=None):
-    w = Window.partitionBy("id").orderBy("seq")
-    return w if frame is None else w.rowsBetween(*frame)
-
-
-RUNNING = (Window.unboundedPreceding, Window.currentRow)
-
-
 def jump_alerts(df: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Readings whose temperature differs from the sensor's previous one by >= threshold.
 
@@ -355,15 +347,18 @@ def rising_alerts(df: DataFrame, interval: int = 10) -> DataFrame:
     deadline, or at the end of input.
     """
     r = with_temperature(df).select("id", "seq", "ts", "temperature")
-    prev = F.lag("temperature").over(_by_seq())
-    last = F.coalesce(prev, F.lit(SMALLEST_POSITIVE_DOUBLE))
+    # The previous reading, the run number (falls so far) and the next run's
+    # first ts come from sliced operators, so no sensor sits in one task; a
+    # run (from one fall to the next) is folded in one piece.
+    r = previous_in_order(r, ["id"], ["seq"], "temperature", "_before")
+    last = F.coalesce(F.col("_before"), F.lit(SMALLEST_POSITIVE_DOUBLE))
     r = (r.withColumn("_rise", F.col("temperature") > last)
-         .withColumn("_fall", F.col("temperature") < last))
-    r = r.withColumn("_run", F.sum(F.col("_fall").cast("int")).over(_by_seq(RUNNING)))
+         .withColumn("_fall", (F.col("temperature") < last).cast("int")))
+    r = running_in_order(r, ["id"], ["seq"], [("_run", "sum", F.col("_fall"))])
     runs = r.groupBy("id", "_run").agg(
         F.array_sort(F.collect_list(F.struct("seq", "ts", "_rise"))).alias("_rows"))
-    runs = runs.withColumn("_next_ts", F.lead(F.col("_rows")[0]["ts"]).over(
-        Window.partitionBy("id").orderBy("_run")))
+    runs = next_in_order(runs.withColumn("_first_ts", F.col("_rows")[0]["ts"]),
+                         ["id"], ["_run"], "_first_ts", "_next_ts")
 
     def step(state, row):
         fire = state["pending"].isNotNull() & (state["pending"] <= row["ts"])
