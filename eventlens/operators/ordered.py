@@ -5,8 +5,8 @@ and an unpartitioned window puts the whole table into one task.  With a hot
 group (a crawler session, a chatty sensor) or a large table that task becomes
 the job.  The operators here cut the total order into *slices* instead:
 
-1. slice bounds are taken from a small seeded sample of the sort keys
-   (at most ``SAMPLE_PER_SLICE`` rows per slice reach the driver), and
+1. slice bounds are taken from a small seeded sample of the sort keys, in
+   one pass (at most ``SAMPLE_PER_SLICE`` rows per slice reach the driver), and
    ``_slice`` becomes a deterministic column expression (a balanced tree of
    comparisons against the bounds), so every branch of a plan and every
    retried task assigns a row to the same slice;
@@ -42,17 +42,19 @@ def _key(order: list[str]) -> Column:
 def slice_bounds(df: DataFrame, order: list[str], slices: int) -> list[tuple]:
     """Up to ``slices - 1`` increasing key tuples that cut ``order`` evenly.
 
-    Taken from a seeded sample of about ``SAMPLE_PER_SLICE`` keys per slice, so
-    the rows reaching the driver are bounded by the slice count, not the data.
+    Taken from a uniform sample of ``SAMPLE_PER_SLICE`` keys per slice: the
+    keys with the smallest seeded random tags, a distributed top-k (each task
+    keeps that many), so one pass suffices and the rows reaching the driver
+    are bounded by the slice count, not the data.  Rows with a null key are
+    left out of the sample (they sort first, into slice 0).
     """
     if slices <= 1:
         return []
-    total = df.count()
-    if total == 0:
-        return []
     want = SAMPLE_PER_SLICE * slices
-    fraction = min(1.0, 2.0 * want / total)
-    keys = df.select(*order).sample(False, fraction, SAMPLE_SEED).dropna().collect()
+    keys = (df.select(*order).dropna()
+            .withColumn("_tag", F.rand(SAMPLE_SEED))
+            .orderBy("_tag").limit(want)
+            .drop("_tag").collect())
     keys = sorted(tuple(r) for r in keys)
     if not keys:
         return []
