@@ -64,3 +64,67 @@ def test_blacklist_epoch_retry_and_empty_epoch(spark, odd_dir):
         assert_same_rows(rows_of_spark(state.read(0, t, s)), first[t])
     handle(log.limit(0), 1)
     assert state.latest_epoch() == 0
+
+
+def test_daily_clicks_stream_equals_sql(spark, odd_dir):
+    from eventlens.streaming import totals
+    got = totals.ad_daily_clicks_job(spark, odd_dir)
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck(odd_dir), ads.AD_DAILY_CLICKS_SQL))
+
+
+def test_daily_clicks_over_many_batches(spark, odd_dir):
+    import uuid
+    from eventlens.schemas import AD_CLICK_LOG
+    from eventlens.session import fresh_dir
+    from eventlens.sources import jdbc
+    from eventlens.sources.tables import read_table
+    from eventlens.streaming import totals
+    from staging import spool_parts
+    folder = fresh_dir(spark, "t-daily-spool")
+    spool_parts(read_table(spark, odd_dir, "ad_click_log"), "arrival_ts", 4, folder)
+    log = (spark.readStream.schema(AD_CLICK_LOG).option("recursiveFileLookup", "true")
+           .option("maxFilesPerTrigger", 1).parquet(folder))
+    sink = totals.run_daily_clicks(log, jdbc.derby_memory_url(f"t_{uuid.uuid4().hex[:10]}"),
+                                   fresh_dir(spark, "t-daily-ck"))
+    assert_same_rows(rows_of_spark(totals.read_daily_clicks(spark, sink)),
+                     rows_of_duck(duck(odd_dir), ads.AD_DAILY_CLICKS_SQL))
+
+
+def test_increment_retry_adds_once(spark):
+    import datetime as dt
+    import uuid
+    from eventlens.sources import jdbc
+    from eventlens.streaming import totals
+    sink = totals.daily_clicks_sink(jdbc.derby_memory_url(f"t_{uuid.uuid4().hex[:10]}"))
+    day = dt.date(2024, 3, 4)
+    counts = spark.createDataFrame([(day, "north", "a", 1, 2), (day, "north", "b", 1, 3)],
+                                   "day date, area string, city string, ad_id bigint, clicks bigint")
+    sink(counts, 0)
+    sink(counts, 0)
+    sink(counts.limit(1), 1)
+    got = sorted((r.city, r.clicks) for r in totals.read_daily_clicks(spark, sink).collect())
+    assert got == [("a", 4), ("b", 3)]
+
+
+def test_running_word_count_across_restart(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from eventlens.plans import text
+    from eventlens.schemas import TABLE_SCHEMAS
+    from eventlens.session import fresh_dir
+    from eventlens.sources.tables import read_table
+    from eventlens.streaming import totals
+    from staging import spool_parts
+    lines = read_table(spark, odd_dir, "word_lines")
+    cut = lines.select(F.percentile_approx(F.unix_micros("arrival_ts"), 0.5)).collect()[0][0]
+    us = F.unix_micros("arrival_ts")
+    folder, root, ck = fresh_dir(spark, "t-rw"), fresh_dir(spark, "t-rw-out"), fresh_dir(spark, "t-rw-ck")
+
+    def stream():
+        return (spark.readStream.schema(TABLE_SCHEMAS["word_lines"]).option("recursiveFileLookup", "true")
+                .option("maxFilesPerTrigger", 1).parquet(folder))
+    spool_parts(lines.where(us < cut), "arrival_ts", 2, f"{folder}/a")
+    totals.run_running_word_count(stream(), root, ck)
+    spool_parts(lines.where((us >= cut) | us.isNull()), "arrival_ts", 2, f"{folder}/b")
+    totals.run_running_word_count(stream(), root, ck)
+    assert_same_rows(rows_of_spark(totals.read_latest_totals(spark, root)),
+                     rows_of_duck(duck(odd_dir), text.STREAM_RUNNING_WORD_COUNT_SQL))
