@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.formatting import decimal_text, sensor_record_text
@@ -119,3 +119,43 @@ def bulk_index_sender(index: str) -> Callable[[object, list], None]:
             ops.append(json.loads(r["doc"]))
         client.bulk(operations=ops)
     return send
+
+
+def csv_relay(messages: DataFrame, schema: str, condition: Column | None = None,
+              columns: list[str] | None = None, options: dict | None = None) -> DataFrame:
+    """Decode CSV ``value`` messages, filter and project them, encode the result as CSV.
+
+    ``schema`` is the DDL of the incoming fields; ``condition`` filters the
+    decoded rows (messages that do not decode leave null fields, which a
+    condition on those fields drops); ``columns`` picks and orders the
+    outgoing fields.  Works on a batch or a streaming DataFrame, so it sits
+    between ``read_topic`` and ``publish_to_topic``.
+    """
+    opts = options or {}
+    decoded = messages.select(F.from_csv(F.col("value"), schema, opts).alias("_m")).select("_m.*")
+    if condition is not None:
+        decoded = decoded.where(condition)
+    picked = decoded.select(*(columns or decoded.columns))
+    return picked.select(F.to_csv(F.struct(*picked.columns), opts).alias("value"))
+
+
+def to_console(df: DataFrame, label: str, rows: int = 20):
+    """Print ``df`` under ``label``: each micro-batch of a stream, or a batch once.
+
+    For a stream the running query is returned; stop it when done.
+    """
+    if df.isStreaming:
+        return (df.writeStream.format("console").queryName(label)
+                .option("numRows", rows).option("truncate", False).start())
+    print(f"{label}>")
+    df.show(rows, truncate=False)
+    return None
+
+
+def iterate_rows(df: DataFrame):
+    """Rows of ``df`` on the driver, fetched one partition at a time.
+
+    Driver memory holds one partition, not the result; for results meant to
+    stay distributed use a sink instead.
+    """
+    return df.toLocalIterator(prefetchPartitions=False)

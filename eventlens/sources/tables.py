@@ -53,3 +53,14 @@ def stream_folder(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Text lines from a TCP socket as a stream with one ``value`` column.
+
+    The same shape as a text-file stream, so every line-based job runs on it
+    unchanged.  Spark's socket source keeps no replayable log: use it for
+    trying jobs out, and a file folder or a topic where a restart must not
+    lose lines.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", int(port)).load()
