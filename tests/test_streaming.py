@@ -128,3 +128,28 @@ def test_running_word_count_across_restart(spark, odd_dir):
     totals.run_running_word_count(stream(), root, ck)
     assert_same_rows(rows_of_spark(totals.read_latest_totals(spark, root)),
                      rows_of_duck(duck(odd_dir), text.STREAM_RUNNING_WORD_COUNT_SQL))
+
+
+def test_keyed_ordinal_state_across_batches_and_restart(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from eventlens.plans import sensors
+    from eventlens.schemas import TABLE_SCHEMAS
+    from eventlens.session import fresh_dir
+    from eventlens.sources.tables import read_table
+    from eventlens.streaming import keyed
+    readings = read_table(spark, odd_dir, "sensor_readings")
+    cut = readings.approxQuantile("seq", [0.5], 0.0)[0]
+    folder, out, ck = fresh_dir(spark, "t-ko"), fresh_dir(spark, "t-ko-out"), fresh_dir(spark, "t-ko-ck")
+
+    def stream():
+        return (spark.readStream.schema(TABLE_SCHEMAS["sensor_readings"]).option("recursiveFileLookup", "true")
+                .option("maxFilesPerTrigger", 1).parquet(folder))
+    first, second = readings.where(F.col("seq") < cut), readings.where(F.col("seq") >= cut)
+    cut2 = first.approxQuantile("seq", [0.5], 0.0)[0]
+    first.where(F.col("seq") < cut2).coalesce(1).write.parquet(f"{folder}/a")
+    first.where(F.col("seq") >= cut2).coalesce(1).write.parquet(f"{folder}/b")
+    keyed.run_keyed_ordinal(spark, stream(), out, ck)
+    second.coalesce(1).write.parquet(f"{folder}/c")
+    keyed.run_keyed_ordinal(spark, stream(), out, ck)
+    assert_same_rows(rows_of_spark(keyed.read_ordinals(spark, out)),
+                     rows_of_duck(duck(odd_dir), sensors.SENSOR_KEYED_ORDINAL_SQL))
