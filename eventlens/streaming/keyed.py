@@ -1,4 +1,4 @@
-"""Per-key state in a stream: each reading's ordinal within its sensor.
+"""Per-key state in streams: ordinals and temperature jumps per sensor.
 
 ``applyInPandasWithState`` keeps one number per sensor, the readings counted
 so far, in the checkpointed state store.  Each micro-batch hands a sensor's
@@ -58,3 +58,46 @@ def sensor_keyed_ordinal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_keyed_ordinal(spark, stream_table(spark, tables_dir, "sensor_readings"), out,
                       fresh_dir(spark, "keyed-ordinal-checkpoint"))
     return read_ordinals(spark, out)
+
+
+JUMPS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+                      T.StructField("previous_temp", T.DoubleType()), T.StructField("current_temp", T.DoubleType())])
+LAST_STATE = T.StructType([T.StructField("temperature", T.DoubleType())])
+
+
+def jump_finder(threshold: float):
+    """State function: a sensor's readings compared with the one before, across batches."""
+    def find(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(frames), ignore_index=True)
+        batch = batch[batch["temperature"].notna()].sort_values("seq", kind="mergesort")
+        if batch.empty:
+            return
+        before = state.get[0] if state.exists else None
+        previous = batch["temperature"].shift(1)
+        previous.iloc[0] = before if before is not None else float("nan")
+        jumps = batch.assign(previous_temp=previous)
+        jumps = jumps[(jumps["temperature"] - jumps["previous_temp"]).abs() >= threshold]
+        state.update((float(batch["temperature"].iloc[-1]),))
+        yield jumps.rename(columns={"temperature": "current_temp"})[JUMPS.fieldNames()]
+    return find
+
+
+def jump_alerts_writer(readings: DataFrame, out_root: str, checkpoint: str, threshold: float = 10.0):
+    alerts = readings.select("seq", "id", "temperature").groupBy("id").applyInPandasWithState(
+        jump_finder(threshold), JUMPS, LAST_STATE, "append", GroupStateTimeout.NoTimeout)
+    return (alerts.writeStream.format("parquet").outputMode("append")
+            .option("path", out_root).option("checkpointLocation", checkpoint))
+
+
+def run_jump_alerts(spark: SparkSession, readings: DataFrame, out_root: str, checkpoint: str,
+                    threshold: float = 10.0) -> None:
+    ship_package(spark)
+    run_available_now(jump_alerts_writer(readings, out_root, checkpoint, threshold), checkpoint)
+
+
+def sensor_jump_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jumps of 10 degrees or more between a sensor's consecutive readings, from the stream."""
+    out = fresh_dir(spark, "jump-alerts")
+    run_jump_alerts(spark, stream_table(spark, tables_dir, "sensor_readings"), out,
+                    fresh_dir(spark, "jump-alerts-checkpoint"))
+    return spark.read.schema(JUMPS).parquet(out)

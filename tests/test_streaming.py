@@ -153,3 +153,43 @@ def test_keyed_ordinal_state_across_batches_and_restart(spark, odd_dir):
     keyed.run_keyed_ordinal(spark, stream(), out, ck)
     assert_same_rows(rows_of_spark(keyed.read_ordinals(spark, out)),
                      rows_of_duck(duck(odd_dir), sensors.SENSOR_KEYED_ORDINAL_SQL))
+
+
+def test_jump_alerts_state_across_batches_and_restart(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from eventlens.plans import sensors
+    from eventlens.schemas import TABLE_SCHEMAS
+    from eventlens.session import fresh_dir
+    from eventlens.sources.tables import read_table
+    from eventlens.streaming import keyed
+    readings = read_table(spark, odd_dir, "sensor_readings")
+    cuts = readings.approxQuantile("seq", [0.3, 0.6], 0.0)
+    folder, out, ck = fresh_dir(spark, "t-j"), fresh_dir(spark, "t-j-out"), fresh_dir(spark, "t-j-ck")
+
+    def stream():
+        return (spark.readStream.schema(TABLE_SCHEMAS["sensor_readings"]).option("recursiveFileLookup", "true")
+                .option("maxFilesPerTrigger", 1).parquet(folder))
+    readings.where(F.col("seq") < cuts[0]).coalesce(1).write.parquet(f"{folder}/a")
+    readings.where((F.col("seq") >= cuts[0]) & (F.col("seq") < cuts[1])).coalesce(1).write.parquet(f"{folder}/b")
+    keyed.run_jump_alerts(spark, stream(), out, ck)
+    readings.where(F.col("seq") >= cuts[1]).coalesce(1).write.parquet(f"{folder}/c")
+    keyed.run_jump_alerts(spark, stream(), out, ck)
+    assert_same_rows(rows_of_spark(spark.read.schema(keyed.JUMPS).parquet(out)),
+                     rows_of_duck(duck(odd_dir), sensors.SENSOR_JUMP_ALERTS_SQL))
+
+
+def test_batch_word_count_over_many_micro_batches(spark, odd_dir):
+    from eventlens.plans import text
+    from eventlens.schemas import TABLE_SCHEMAS
+    from eventlens.session import fresh_dir
+    from eventlens.sources.tables import read_table
+    from eventlens.streaming import totals
+    from staging import spool_parts
+    folder, root = fresh_dir(spark, "t-bw"), fresh_dir(spark, "t-bw-out")
+    # Cut points fall inside logical batches, so some are split over micro-batches.
+    spool_parts(read_table(spark, odd_dir, "word_lines"), "arrival_ts", 5, folder)
+    lines = (spark.readStream.schema(TABLE_SCHEMAS["word_lines"]).option("recursiveFileLookup", "true")
+             .option("maxFilesPerTrigger", 1).parquet(folder))
+    totals.run_batch_word_count(lines, root, fresh_dir(spark, "t-bw-ck"))
+    assert_same_rows(rows_of_spark(totals.read_batch_word_counts(spark, root)),
+                     rows_of_duck(duck(odd_dir), text.STREAM_BATCH_WORD_COUNT_SQL))
