@@ -193,3 +193,22 @@ def test_batch_word_count_over_many_micro_batches(spark, odd_dir):
     totals.run_batch_word_count(lines, root, fresh_dir(spark, "t-bw-ck"))
     assert_same_rows(rows_of_spark(totals.read_batch_word_counts(spark, root)),
                      rows_of_duck(duck(odd_dir), text.STREAM_BATCH_WORD_COUNT_SQL))
+
+
+def test_click_trend_stream_and_snapshot(spark, small_dir):
+    import glob
+    import json
+    from eventlens.session import fresh_dir, local_path
+    from eventlens.sources.tables import stream_table
+    from eventlens.streaming import totals
+    buckets, snap = fresh_dir(spark, "t-tr-b"), fresh_dir(spark, "t-tr-s")
+    totals.run_click_trend(stream_table(spark, small_dir, "ad_click_log"), buckets, snap,
+                           fresh_dir(spark, "t-tr-ck"))
+    expected = rows_of_duck(duck(small_dir), ads.AD_CLICK_TREND_SQL)
+    assert_same_rows(rows_of_spark(totals.read_trend(spark, buckets)), expected)
+    newest = max(r[0] for r in expected)
+    want = [{"xtime": r[2], "yval": r[3]} for r in sorted((r for r in expected if r[0] == newest),
+                                                          key=lambda r: r[1])]
+    files = glob.glob(f"{local_path(snap)}/part-*")
+    assert len(files) == 1
+    assert json.loads(open(files[0]).read()) == want
