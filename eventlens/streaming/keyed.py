@@ -1,4 +1,4 @@
-"""Per-key state in streams: ordinals and temperature jumps per sensor.
+"""Per-key state in streams: ordinals, temperature jumps and rise timers per sensor.
 
 ``applyInPandasWithState`` keeps one number per sensor, the readings counted
 so far, in the checkpointed state store.  Each micro-batch hands a sensor's
@@ -101,3 +101,76 @@ def sensor_jump_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_jump_alerts(spark, stream_table(spark, tables_dir, "sensor_readings"), out,
                     fresh_dir(spark, "jump-alerts-checkpoint"))
     return spark.read.schema(JUMPS).parquet(out)
+
+
+TIMER_ROWS = T.StructType([T.StructField("id", T.StringType()), T.StructField("armed_at", T.LongType()),
+                           T.StructField("fired_at", T.LongType()), T.StructField("kind", T.StringType()),
+                           T.StructField("as_of", T.LongType())])
+TIMER_STATE = T.StructType([T.StructField("last", T.DoubleType()), T.StructField("armed_at", T.LongType()),
+                            T.StructField("deadline", T.LongType())])
+SMALLEST_POSITIVE_DOUBLE = 4.9e-324  # initial "last" value: a first reading above 0 is a rise
+
+
+def rising_timers(interval: int):
+    """State function: rise-armed, fall-cancelled timers of one sensor.
+
+    Emits each timer that fires inside the batch (``kind`` 'fired') and one
+    row with the sensor's pending timer after the batch (``kind`` 'pending',
+    null times when none), tagged with the last ``seq`` applied, so the
+    timers still pending when the input ends can be fired from the output.
+    """
+    def step(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(frames), ignore_index=True)
+        batch = batch[batch["temperature"].notna()].sort_values("seq", kind="mergesort")
+        if batch.empty:
+            return
+        last, armed, deadline = state.get if state.exists else (SMALLEST_POSITIVE_DOUBLE, None, None)
+        sid = key[0]
+        fired = []
+        for ts, temp in zip(batch["ts"].tolist(), batch["temperature"].tolist()):
+            if deadline is not None and deadline <= ts:
+                fired.append((sid, armed, deadline, "fired", None))
+                armed = deadline = None
+            if temp > last and deadline is None:
+                armed, deadline = ts, ts + interval
+            elif temp < last:
+                armed = deadline = None
+            last = temp
+        state.update((last, armed, deadline))
+        rows = fired + [(sid, armed, deadline, "pending", int(batch["seq"].iloc[-1]))]
+        out = pd.DataFrame(rows, columns=TIMER_ROWS.fieldNames())
+        yield out.astype({"armed_at": "Int64", "fired_at": "Int64", "as_of": "Int64"})
+    return step
+
+
+def rising_alerts_writer(readings: DataFrame, out_root: str, checkpoint: str, interval: int = 10):
+    rows = readings.select("seq", "id", "ts", "temperature").groupBy("id").applyInPandasWithState(
+        rising_timers(interval), TIMER_ROWS, TIMER_STATE, "append", GroupStateTimeout.NoTimeout)
+    return (rows.writeStream.format("parquet").outputMode("append")
+            .option("path", out_root).option("checkpointLocation", checkpoint))
+
+
+def run_rising_alerts(spark: SparkSession, readings: DataFrame, out_root: str, checkpoint: str,
+                      interval: int = 10) -> None:
+    ship_package(spark)
+    run_available_now(rising_alerts_writer(readings, out_root, checkpoint, interval), checkpoint)
+
+
+def fired_timers(spark: SparkSession, out_root: str) -> DataFrame:
+    """Timers fired during the stream, plus each sensor's last pending timer (fired at the end)."""
+    from pyspark.sql import functions as F
+    rows = spark.read.schema(TIMER_ROWS).parquet(out_root)
+    fired = rows.where(F.col("kind") == "fired").select("id", "armed_at", "fired_at")
+    final = (rows.where(F.col("kind") == "pending")
+             .groupBy("id").agg(F.max_by(F.struct("armed_at", "fired_at"), "as_of").alias("_p"))
+             .where(F.col("_p.fired_at").isNotNull())
+             .select("id", F.col("_p.armed_at").alias("armed_at"), F.col("_p.fired_at").alias("fired_at")))
+    return fired.unionByName(final)
+
+
+def sensor_rising_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rising-temperature timers run on the readings stream with per-sensor state."""
+    out = fresh_dir(spark, "rising-alerts")
+    run_rising_alerts(spark, stream_table(spark, tables_dir, "sensor_readings"), out,
+                      fresh_dir(spark, "rising-alerts-checkpoint"))
+    return fired_timers(spark, out)

@@ -212,3 +212,26 @@ def test_click_trend_stream_and_snapshot(spark, small_dir):
     files = glob.glob(f"{local_path(snap)}/part-*")
     assert len(files) == 1
     assert json.loads(open(files[0]).read()) == want
+
+
+def test_rising_alerts_stream_across_batches_and_restart(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from eventlens.plans import sensors
+    from eventlens.schemas import TABLE_SCHEMAS
+    from eventlens.session import fresh_dir
+    from eventlens.sources.tables import read_table
+    from eventlens.streaming import keyed
+    readings = read_table(spark, odd_dir, "sensor_readings")
+    cuts = readings.approxQuantile("seq", [0.3, 0.6], 0.0)
+    folder, out, ck = fresh_dir(spark, "t-ra"), fresh_dir(spark, "t-ra-out"), fresh_dir(spark, "t-ra-ck")
+
+    def stream():
+        return (spark.readStream.schema(TABLE_SCHEMAS["sensor_readings"]).option("recursiveFileLookup", "true")
+                .option("maxFilesPerTrigger", 1).parquet(folder))
+    readings.where(F.col("seq") < cuts[0]).coalesce(1).write.parquet(f"{folder}/a")
+    readings.where((F.col("seq") >= cuts[0]) & (F.col("seq") < cuts[1])).coalesce(1).write.parquet(f"{folder}/b")
+    keyed.run_rising_alerts(spark, stream(), out, ck)
+    readings.where(F.col("seq") >= cuts[1]).coalesce(1).write.parquet(f"{folder}/c")
+    keyed.run_rising_alerts(spark, stream(), out, ck)
+    assert_same_rows(rows_of_spark(keyed.fired_timers(spark, out)),
+                     rows_of_spark(sensors.rising_alerts(readings)))
