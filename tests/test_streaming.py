@@ -235,3 +235,29 @@ def test_rising_alerts_stream_across_batches_and_restart(spark, odd_dir):
     keyed.run_rising_alerts(spark, stream(), out, ck)
     assert_same_rows(rows_of_spark(keyed.fired_timers(spark, out)),
                      rows_of_spark(sensors.rising_alerts(readings)))
+
+
+def test_topic_relay_exactly_once_across_restart(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from eventlens.session import fresh_dir
+    from eventlens.sources.tables import read_table
+    from eventlens.streaming import topics
+    lines = read_table(spark, odd_dir, "sensor_file_lines").select(F.col("line_no").alias("key"), "value")
+    cut = lines.approxQuantile("key", [0.5], 0.0)[0]
+    in_topic, out_topic = fresh_dir(spark, "t-in"), fresh_dir(spark, "t-out")
+    relay_ck = fresh_dir(spark, "t-relay-ck")
+    lines.where(F.col("key") < cut).write.mode("append").parquet(in_topic)
+    topics.relay_sensor_csv(topics.consume(spark, in_topic), out_topic, relay_ck)
+    first = topics.read_topic_folder(spark, out_topic).count()
+    lines.where(F.col("key") >= cut).write.mode("append").parquet(in_topic)
+    topics.relay_sensor_csv(topics.consume(spark, in_topic), out_topic, relay_ck)
+    got = topics.read_topic_folder(spark, out_topic).select(F.col("key").alias("line_no"), "value")
+    expected = rows_of_spark(exports.sensor_csv_relay_job(spark, odd_dir))
+    assert 0 < first < len(expected)
+    assert_same_rows(rows_of_spark(got), expected)
+
+
+def test_record_publish_equals_sql(spark, odd_dir):
+    from eventlens.streaming import topics
+    got = topics.sensor_record_publish_job(spark, odd_dir)
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck(odd_dir), exports.SENSOR_RECORD_PUBLISH_SQL))
