@@ -86,9 +86,15 @@ def slice_column(df: DataFrame, order: list[str], bounds: list[tuple]) -> Column
     return F.coalesce(tree(0, len(lits)), F.lit(0))
 
 
-def with_slice(df: DataFrame, order: list[str], slices: int | None = None) -> DataFrame:
-    n = slices or _slices(df.sparkSession)
-    return df.withColumn("_slice", slice_column(df, order, slice_bounds(df, order, n)))
+def with_slice(df: DataFrame, order: list[str], slices: int | None = None,
+               bounds: list[tuple] | None = None) -> DataFrame:
+    """Adds ``_slice``; ``bounds`` (from ``slice_bounds`` on the same key) skips sampling.
+
+    Operators chained on the same key can share one set of bounds.
+    """
+    if bounds is None:
+        bounds = slice_bounds(df, order, slices or _slices(df.sparkSession))
+    return df.withColumn("_slice", slice_column(df, order, bounds))
 
 
 def next_in_order(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
@@ -168,7 +174,7 @@ def global_running_max_before(df: DataFrame, order: list[str], value: str, out:
 
 
 def previous_in_order(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
-                      slices: int | None = None) -> DataFrame:
+                      slices: int | None = None, bounds: list[tuple] | None = None) -> DataFrame:
     """Adds ``out``: ``value`` of the previous row of the same group in ``order``.
 
     ``lag(value).over(Window.partitionBy(group).orderBy(order))`` without a
@@ -177,7 +183,7 @@ def previous_in_order(df: DataFrame, group: list[str], order: list[str], value:
     slice, when that row belongs to the same group.
     """
     key = group + order
-    sliced = with_slice(df, key, slices)
+    sliced = with_slice(df, key, slices, bounds)
     w = Window.partitionBy("_slice", *group).orderBy(*order)
     local = (sliced
              .withColumn(out, F.lag(value).over(w))
@@ -201,7 +207,7 @@ _COMBINE = {"max", "sum", "count"}
 
 def running_in_order(df: DataFrame, group: list[str], order: list[str],
                      specs: list[tuple[str, str, Column]], inclusive: bool = True,
-                     slices: int | None = None) -> DataFrame:
+                     slices: int | None = None, bounds: list[tuple] | None = None) -> DataFrame:
     """Adds running aggregates per group in ``order``, without a group in one task.
 
     ``specs`` holds ``(out, kind, column)`` with ``kind`` one of ``max``,
@@ -218,7 +224,7 @@ def running_in_order(df: DataFrame, group: list[str], order: list[str],
         if kind not in _COMBINE:
             raise ValueError(f"unsupported running aggregate {kind!r}")
     key = group + order
-    sliced = with_slice(df, key, slices)
+    sliced = with_slice(df, key, slices, bounds)
     frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     w = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(*frame)
     agg = {"max": F.max, "sum": F.sum, "count": F.count}

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from eventlens.operators.ingest import sensor_file_readings
 from eventlens.operators.ordered import (global_positions, global_running_max_before, next_in_order,
-                                        previous_in_order, running_in_order, trailing_rows)
+                                        previous_in_order, running_in_order, slice_bounds, trailing_rows)
 from eventlens.session import ship_package
 from eventlens.sources.tables import read_table
 
@@ -350,11 +350,12 @@ def rising_alerts(df: DataFrame, interval: int = 10) -> DataFrame:
     # The previous reading, the run number (falls so far) and the next run's
     # first ts come from sliced operators, so no sensor sits in one task; a
     # run (from one fall to the next) is folded in one piece.
-    r = previous_in_order(r, ["id"], ["seq"], "temperature", "_before")
+    bounds = slice_bounds(r, ["id", "seq"], int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    r = previous_in_order(r, ["id"], ["seq"], "temperature", "_before", bounds=bounds)
     last = F.coalesce(F.col("_before"), F.lit(SMALLEST_POSITIVE_DOUBLE))
     r = (r.withColumn("_rise", F.col("temperature") > last)
          .withColumn("_fall", (F.col("temperature") < last).cast("int")))
-    r = running_in_order(r, ["id"], ["seq"], [("_run", "sum", F.col("_fall"))])
+    r = running_in_order(r, ["id"], ["seq"], [("_run", "sum", F.col("_fall"))], bounds=bounds)
     runs = r.groupBy("id", "_run").agg(
         F.array_sort(F.collect_list(F.struct("seq", "ts", "_rise"))).alias("_rows"))
     runs = next_in_order(runs.withColumn("_first_ts", F.col("_rows")[0]["ts"]),

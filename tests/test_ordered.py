@@ -65,3 +65,16 @@ def test_trailing_rows(spark, size, block):
         assert x[:-5] == y[:-5] and x.c == y.c and x.mx == y.mx and x.mn == y.mn
         assert (x.a is None and y.a is None) or abs(x.a - y.a) < 1e-9
         assert (x.s is None and y.s is None) or abs(x.s - y.s) < 1e-9
+
+
+def test_shared_bounds_give_the_same_result(spark):
+    from eventlens.operators.ordered import slice_bounds
+    df = _input(spark)
+    bounds = slice_bounds(df, ["g", "t", "u"], 6)
+    a = previous_in_order(df, ["g"], ["t", "u"], "v", "p", bounds=bounds)
+    b = previous_in_order(df, ["g"], ["t", "u"], "v", "p", slices=6)
+    assert _sorted(a.collect()) == _sorted(b.select(*a.columns).collect())
+    r = running_in_order(df, ["g"], ["t", "u"], [("c", "count", F.lit(1))], bounds=bounds)
+    w = Window.partitionBy("g").orderBy("t", "u")
+    want = df.withColumn("c", F.row_number().over(w).cast("bigint"))
+    assert _sorted(r.select(*want.columns).collect()) == _sorted(want.collect())
