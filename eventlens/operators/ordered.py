@@ -283,10 +283,12 @@ def trailing_rows(df: DataFrame, group: list[str], order: list[str], size: int,
     rows = max(block, size)
     numbered = running_in_order(df, group, order, [(ordinal, "count", F.lit(1))], slices=slices)
     pos = F.col(ordinal) - 1
-    numbered = numbered.withColumn("_blk", F.floor(pos / rows)).withColumn("_copy", F.lit(False))
-    copies = (numbered.where(pos % rows >= rows - (size - 1))
-              .withColumn("_blk", F.col("_blk") + 1).withColumn("_copy", F.lit(True)))
-    both = numbered.unionByName(copies)
+    # One pass emits every row, plus a copy for the next block when the row is
+    # among its block's last ``size - 1``.
+    copied = F.when(pos % rows >= rows - (size - 1), F.array(F.lit(False), F.lit(True))) \
+        .otherwise(F.array(F.lit(False)))
+    both = (numbered.withColumn("_copy", F.explode(copied))
+            .withColumn("_blk", F.floor(pos / rows) + F.col("_copy").cast("long")))
     w = Window.partitionBy(*group, "_blk").orderBy(ordinal).rowsBetween(-(size - 1), Window.currentRow)
     for out, kind, col in specs:
         both = both.withColumn(out, _FRAME_AGGS[kind](col).over(w))
