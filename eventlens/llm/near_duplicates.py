@@ -41,11 +41,11 @@ LEVELS, STEP = 32, 0.1
 DRAWS = 1 << 16
 
 
-def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes | None]]:
+def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
     """Distinct shingles of some texts, their counts, each text's first one, and a digest of its words.
 
     A text with fewer than ``SHINGLE_WORDS`` words, but not none, has one
-    shingle.  The digest is None for a text without words.
+    shingle.
     """
     block = Block(texts, lower=True)
     starts, ends = block.words(IS_WORD)
@@ -65,7 +65,7 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, li
     order = np.argsort(first)
     first = first[order]
     packed = words.tobytes()
-    digests = [hashlib.blake2b(packed[8 * a:8 * b], digest_size=16).digest() if b > a else None
+    digests = [hashlib.blake2b(packed[8 * a:8 * b], digest_size=16).digest()
                for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist())]
     return codes[first], times[order], np.searchsorted(owner[first], np.arange(len(texts) + 1)), digests
 
@@ -159,9 +159,9 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     Words are runs of digits, letters and non-ASCII characters without regard
     to the case of A-Z.  Texts with a similarity of at least ``threshold`` are in
-    one class, and so are chains of such texts.  A text without words (null,
-    empty, only signs) is in a class of its own.  Rows with a null id join the
-    class of their text but never name it.
+    one class, and so are chains of such texts.  All texts without words (null,
+    empty, only signs) are one class.  Rows with a null id join the class of their
+    text but never name it.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -169,7 +169,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     rare = spark.sparkContext.broadcast(rarity(document_counts(source, "text"), source.count()))
     texts = _saved(_signed(source, rare), "text-signatures")
 
-    distinct = texts.where("content is not null").groupBy("content").agg(F.first("bands").alias("bands"))
+    distinct = texts.groupBy("content").agg(F.first("bands").alias("bands"))
     members = _saved(_bucket_members(distinct), "bucket-members")
     holders = (texts.groupBy("content").agg(F.min("row").alias("row"))
                .join(members.select("content").distinct(), "content").select("row"))
@@ -185,9 +185,9 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     named = (texts.join(classes.withColumnRenamed("node", "content"), "content", "left")
              .withColumn("class", F.coalesce("component", "content")))
-    smallest = named.where("class is not null").groupBy("class").agg(F.min("id").alias("class_id"))
+    smallest = named.groupBy("class").agg(F.min("id").alias("class_id"))
     return named.join(smallest, "class", "left").select(
-        F.col("id").alias(doc_id), F.coalesce("class_id", "id").alias("class_id"))
+        F.col("id").alias(doc_id), "class_id")
 
 
 def _saved(df: DataFrame, name: str) -> DataFrame:

@@ -58,7 +58,7 @@ def test_classes_match_all_pairs(spark, texts):
     weights = np.exp(STEP * (weight_levels(codes, times, rarity(np.bincount(counter_of(codes), minlength=COUNTERS), len(texts))) - 7))
     vectors = [(np.sort(codes[a:b]), weights[a:b][np.argsort(codes[a:b])]) for a, b in zip(firsts, firsts[1:])]
     links = [(ids[i], ids[j]) for i in range(len(ids)) for j in range(i)
-             if len(vectors[i][0]) and len(vectors[j][0]) and similarity(vectors[i], vectors[j]) >= 0.8]
+             if not len(vectors[i][0]) + len(vectors[j][0]) or similarity(vectors[i], vectors[j]) >= 0.8]
     expected = roots(ids, links)
     assert all(expected[i] == expected[got[i]] for i in ids)
     assert sum(got[i] == expected[i] for i in ids) >= 0.99 * len(ids)
@@ -69,5 +69,5 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(3, same, 1), (3, same, 1), (None, same, 1), (9, same, 2), (5, "", 2), (4, None, 1)],
                                  "doc_id long, text string, class_id int")
     got = sorted((tuple(r) for r in near_duplicate_classes(docs).collect()), key=repr)
-    assert got == sorted([(3, 3), (3, 3), (None, 3), (9, 3), (5, 5), (4, 4)], key=repr)
+    assert got == sorted([(3, 3), (3, 3), (None, 3), (9, 3), (5, 4), (4, 4)], key=repr)
     assert near_duplicate_classes(docs.limit(0)).count() == 0
