@@ -106,6 +106,9 @@ def quarantine_visit_actions(raw: DataFrame) -> DataFrame:
 
 # --- ad clicks ---------------------------------------------------------------
 
+MOST_MILLIS = (2 ** 63 - 1) // 1000  # a timestamp holds microseconds in 64 bits
+
+
 def dedupe_log(log: DataFrame, keys=("topic_partition", "log_offset")) -> DataFrame:
     """One row per log position; re-delivered copies are identical rows."""
     return log.dropDuplicates(list(keys))
@@ -115,13 +118,15 @@ def parse_ad_clicks(log: DataFrame) -> DataFrame:
     """Typed clicks from ``ts_ms area city user_id ad_id`` messages, with ``_valid``.
 
     A message is valid when it is not null and splits on single spaces into
-    exactly five fields, fields 1, 4 and 5 integers and fields 2, 3 non-empty.
+    exactly five fields, fields 1, 4 and 5 integers and fields 2, 3 non-empty,
+    and when its time fits a timestamp.
     """
     f = split_all(F.col("value"), " ")
     ms, area, city, user, ad = (F.get(f, i) for i in range(5))
     valid = (F.col("value").isNotNull() & (F.size(f) == 5)
              & is_integer_text(ms) & is_integer_text(user) & is_integer_text(ad)
-             & (area != F.lit("")) & (city != F.lit("")))
+             & (area != F.lit("")) & (city != F.lit(""))
+             & ms.try_cast("bigint").between(-MOST_MILLIS, MOST_MILLIS))
     valid = F.coalesce(valid, F.lit(False))
 
     def ok(c: Column) -> Column:

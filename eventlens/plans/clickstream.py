@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventlens.operators.aggregates import share_remark
-from eventlens.operators.joins import broadcast_if_bounded
 from eventlens.operators.ordered import next_in_order
 from eventlens.sources.tables import read_table
 
 CLICK, ORDER, PAY = 0, 1, 2
-DIMENSION_ROWS = 1_000_000  # dimension tables above this are joined by shuffle
 
 
 def _present_list(name: str) -> Column:
@@ -36,12 +34,12 @@ def _tagged(ids: Column, kind: int) -> Column:
     return F.transform(ids, lambda x: F.struct(x.alias("category_id"), F.lit(kind).alias("kind")))
 
 
-def category_actions(actions: DataFrame, exclusive: bool) -> DataFrame:
+def category_actions(actions: DataFrame, exclusive: bool, keep: list[str] | None = None) -> DataFrame:
     """One row per (category_id text, kind) occurrence of a visit action.
 
     ``exclusive``: a row counts as click, else order, else payment.  Otherwise
     a row counts independently on every side it carries.  Ids in a list count
-    each time they appear.
+    each time they appear.  ``keep`` names columns of the action to carry along.
     """
     click = F.array(F.struct(F.col("click_category_id").cast("string").alias("category_id"),
                              F.lit(CLICK).alias("kind")))
@@ -57,7 +55,7 @@ def category_actions(actions: DataFrame, exclusive: bool) -> DataFrame:
         items = F.concat(F.when(has_click(), click).otherwise(empty),
                          F.when(_present_list("order_category_ids"), orders).otherwise(empty),
                          F.when(_present_list("pay_category_ids"), pays).otherwise(empty))
-    return actions.select(F.inline(items))
+    return actions.select(*(keep or []), F.inline(items))
 
 
 def category_totals(actions: DataFrame, exclusive: bool) -> DataFrame:
@@ -173,6 +171,43 @@ top AS (
 )
 SELECT category_id, session_id, clicks, rank FROM ranked WHERE rank <= 10"""
 
+
+def top_category_sessions_independent(actions: DataFrame, n_categories: int = 10, n_sessions: int = 10) -> DataFrame:
+    """The most clicking sessions of each top category, where a row counts on every side it carries.
+
+    Also gives the sessions' orders and payments in the category.  Only clicks
+    rank a session, and ties go to the smaller session id.
+    """
+    top = top_categories(actions, n_categories, exclusive=False).select("category_id", F.col("rank").alias("category_rank"))
+    counts = (category_actions(actions.where(F.col("session_id").isNotNull()), exclusive=False, keep=["session_id"])
+              .join(F.broadcast(top), "category_id").groupBy("category_id", "category_rank", "session_id")
+              .agg(*[F.count_if(F.col("kind") == kind).alias(name)
+                     for kind, name in ((CLICK, "clicks"), (ORDER, "orders"), (PAY, "pays"))]))
+    w = Window.partitionBy("category_id").orderBy(F.col("clicks").desc(), F.col("session_id").asc())
+    return (counts.where("clicks > 0").withColumn("session_rank", F.row_number().over(w).cast("int"))
+            .where(F.col("session_rank") <= n_sessions)
+            .select("category_id", "category_rank", "session_id", "session_rank", "clicks", "orders", "pays"))
+
+
+def top_category_sessions_independent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_category_sessions_independent(read_table(spark, tables_dir, "visit_actions"))
+
+
+TOP_CATEGORY_SESSIONS_INDEPENDENT_SQL = _CATEGORY_ITEMS_SQL.format(**_INDEPENDENT).replace(
+    " AS kind FROM", " AS kind, session_id FROM") + """,
+top AS (
+  SELECT category_id, CAST(row_number() OVER (ORDER BY clicks DESC, orders DESC, pays DESC, category_id) AS INTEGER) AS category_rank
+  FROM totals QUALIFY category_rank <= 10
+), counted AS (
+  SELECT category_id, category_rank, session_id, CAST(count(*) FILTER (WHERE kind = 0) AS BIGINT) AS clicks,
+         CAST(count(*) FILTER (WHERE kind = 1) AS BIGINT) AS orders, CAST(count(*) FILTER (WHERE kind = 2) AS BIGINT) AS pays
+  FROM items JOIN top USING (category_id) WHERE session_id IS NOT NULL GROUP BY ALL
+)
+SELECT category_id, category_rank, session_id,
+       CAST(row_number() OVER (PARTITION BY category_id ORDER BY clicks DESC, session_id) AS INTEGER) AS session_rank,
+       clicks, orders, pays
+FROM counted WHERE clicks > 0 QUALIFY session_rank <= 10"""
+
 # --- page conversion ---------------------------------------------------------
 
 DEFAULT_PATH = (1, 2, 3, 4, 5, 6, 7)
@@ -230,13 +265,12 @@ def area_product_clicks(actions: DataFrame, products: DataFrame, cities: DataFra
     """Click counts per (area, product_name[, city_name]).
 
     Click rows join the product and city dimensions (inner: unknown products
-    or cities drop out).  Both dimensions are broadcast after a row-count
-    check, so the large side is never shuffled for the joins.
+    or cities drop out).  Spark broadcasts a dimension by its size in bytes.
     """
     clicks = (actions.select("click_product_id", "city_id")
               .where(F.col("click_product_id").isNotNull() & (F.col("click_product_id") != -1)))
-    prod = broadcast_if_bounded(products.select("product_id", "product_name"), DIMENSION_ROWS)
-    city = broadcast_if_bounded(cities.select("city_id", "city_name", "area"), DIMENSION_ROWS)
+    prod = products.select("product_id", "product_name")
+    city = cities.select("city_id", "city_name", "area")
     joined = (clicks.join(prod, clicks.click_product_id == prod.product_id)
               .join(city, "city_id"))
     keys = ["area", "product_name"] + (["city_name"] if by_city else [])
@@ -371,7 +405,7 @@ def click_rows(actions: DataFrame) -> DataFrame:
 def click_product_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click actions inner-joined to the product catalogue."""
     actions = read_table(spark, tables_dir, "visit_actions")
-    products = broadcast_if_bounded(read_table(spark, tables_dir, "product_info"), DIMENSION_ROWS)
+    products = read_table(spark, tables_dir, "product_info")
     clicks = click_rows(actions).select("session_id", "action_time", "click_product_id")
     return (clicks.join(products, clicks.click_product_id == products.product_id)
             .select("session_id", "action_time", "product_id", "product_name", "extend_info"))

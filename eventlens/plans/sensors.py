@@ -275,15 +275,12 @@ FROM sensor_readings WHERE temperature IS NOT NULL"""
 def changelog(df: DataFrame) -> DataFrame:
     """Per reading, (retract old, add new) changes of the sensor's count and mean."""
     # Running count and sum up to each reading (sliced, so no sensor sits in
-    # one task); the state before the reading is the same minus the reading.
+    # one task); a retraction carries the mean that the reading before added.
     running = running_in_order(with_temperature(df), ["id"], ["seq"],
                                [("_cnt", "count", F.lit(1)), ("_sum", "sum", F.col("temperature"))])
-    old_cnt = F.col("_cnt") - 1
-    stats = running.select(
-        "seq", "id",
-        F.col("_cnt").alias("new_cnt"), (F.col("_sum") / F.col("_cnt")).alias("new_avg"),
-        old_cnt.alias("old_cnt"),
-        F.when(old_cnt > 0, (F.col("_sum") - F.col("temperature")) / old_cnt).alias("old_avg"))
+    means = running.select("seq", "id", F.col("_cnt").alias("new_cnt"), (F.col("_sum") / F.col("_cnt")).alias("new_avg"))
+    stats = (previous_in_order(means, ["id"], ["seq"], "new_avg", "old_avg")
+             .withColumn("old_cnt", F.col("new_cnt") - 1))
     changes = F.array(
         F.struct(F.lit(0).alias("change_no"), F.lit(False).alias("is_add"),
                  F.col("old_cnt").alias("cnt"), F.col("old_avg").alias("avg_temp")),
@@ -694,3 +691,27 @@ def sensor_timer_callbacks_job(spark: SparkSession, tables_dir: str) -> DataFram
 SENSOR_TIMER_CALLBACKS_SQL = """
 SELECT id, ts + 5 AS fire_ts, CAST(length(id) AS INTEGER) AS id_length, CAST(count(*) AS BIGINT) AS registrations
 FROM sensor_readings GROUP BY id, ts + 5"""
+
+
+# --- silent sensors --------------------------------------------------------------
+
+def idle_gaps(df: DataFrame, threshold: int = 5) -> DataFrame:
+    """Silences of more than ``threshold`` seconds between a sensor's readings in event time.
+
+    Every reading is a sign of life, also one without a temperature.  The time
+    before the first and after the last reading is no gap.
+    """
+    times = next_in_order(df.select("id", "ts").distinct(), ["id"], ["ts"], "ts", "next_ts")
+    return (times.select("id", F.col("ts").alias("gap_start"), (F.col("next_ts") - F.col("ts")).alias("gap_seconds"))
+            .where(F.col("gap_seconds") > threshold))
+
+
+def sensor_idle_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return idle_gaps(readings(spark, tables_dir))
+
+
+SENSOR_IDLE_GAPS_SQL = """
+SELECT id, ts AS gap_start, next_ts - ts AS gap_seconds
+FROM (SELECT id, ts, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS next_ts
+      FROM (SELECT DISTINCT id, ts FROM sensor_readings))
+WHERE next_ts - ts > 5"""

@@ -73,8 +73,10 @@ FROM visit_actions"""
 
 # --- warehouse tables ---------------------------------------------------------------
 
+NULL_MARK = "\ue000"  # a private-use character, which no public text holds
+
 TEXT_TABLE_OPTIONS = {
-    "sep": "\t", "nullValue": "\\N", "quote": '"', "escape": '"', "multiLine": "true",
+    "sep": "\t", "nullValue": NULL_MARK, "quote": '"', "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "header": "false",
 }
 
@@ -87,8 +89,9 @@ def _sql_text(value: str) -> str:
 def warehouse_load(spark: SparkSession, tables: dict[str, DataFrame], database: str, location: str) -> DataFrame:
     """Create ``database`` and one tab-delimited text table per input, load, list.
 
-    Tables are ``USING csv`` with a tab separator and ``\\N`` for null, so no
-    Hive support is needed; values with tabs, quotes or newlines are quoted.
+    Tables are ``USING csv`` with a tab separator and ``NULL_MARK`` for null, so no
+    Hive support is needed; values with tabs, quotes or newlines are quoted.  A
+    text that equals the mark raises an error instead of turning into null.
     Loading overwrites, so a repeated load gives the same tables.  Returns one
     row per listed table with the row count read back from it.
     """
@@ -97,7 +100,11 @@ def warehouse_load(spark: SparkSession, tables: dict[str, DataFrame], database:
     for name, df in tables.items():
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({cols}) USING csv OPTIONS ({opts})")
-        df.write.insertInto(f"`{database}`.`{name}`", overwrite=True)
+        checked = df.select(*[
+            F.when(F.col(f.name) == NULL_MARK, F.raise_error(F.lit(f"{name}.{f.name} holds the mark for null")))
+            .otherwise(F.col(f.name)).alias(f.name) if f.dataType.simpleString() == "string" else f.name
+            for f in df.schema.fields])
+        checked.write.insertInto(f"`{database}`.`{name}`", overwrite=True)
     # SHOW TABLES also lists the session's temporary views; keep the database's own.
     listed = [r.tableName for r in spark.sql(f"SHOW TABLES IN `{database}`").collect()
               if not r.isTemporary]

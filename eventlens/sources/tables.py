@@ -25,16 +25,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system that Spark reads."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table consumed as a stream of Parquet files.
 
-    The tables folder is watched with a glob that selects only this table's
-    file(s), so new files named ``<table>*.parquet`` dropped into the folder
-    become new micro-batches.
+    A table that is a folder is watched itself, so files added to it become new
+    micro-batches.  Spark can't stream a single file by its path; there the
+    tables folder is watched for exactly that file name.
     """
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return stream_folder(spark, path, name, max_files_per_trigger)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(tables_dir.rstrip("/"))

@@ -5,8 +5,9 @@ so far, in the checkpointed state store.  Each micro-batch hands a sensor's
 new readings to the function, which numbers them in ``seq`` order after the
 stored count and stores the new count, so a restart from the checkpoint
 continues the numbering.  Readings are assumed to arrive in ``seq`` order
-per sensor (``seq`` grows with arrival).  Within one micro-batch a sensor's
-rows meet in one task; the trigger (files or rows per batch) bounds that.
+per sensor from one micro-batch to the next (``seq`` grows with arrival).  A
+backlog is one micro-batch, whatever the order and number of its files, and
+there a sensor's rows meet in one task.
 """
 
 from __future__ import annotations
@@ -22,10 +23,6 @@ from eventlens.session import fresh_dir, ship_package
 from eventlens.sources.tables import stream_table
 from eventlens.streaming.runner import run_available_now
 
-# Files per micro-batch for the keyed-state jobs: a sensor's rows of one
-# micro-batch meet in one task, so a backlog is taken in bounded batches.
-STATE_BATCH_FILES = 64
-
 ORDINALS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
                          T.StructField("ordinal", T.LongType())])
 COUNT_STATE = T.StructType([T.StructField("count", T.LongType())])
@@ -59,7 +56,7 @@ def read_ordinals(spark: SparkSession, out_root: str) -> DataFrame:
 def sensor_keyed_ordinal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings stream numbered per sensor through keyed state; the output read back."""
     out = fresh_dir(spark, "keyed-ordinal")
-    run_keyed_ordinal(spark, stream_table(spark, tables_dir, "sensor_readings", STATE_BATCH_FILES), out,
+    run_keyed_ordinal(spark, stream_table(spark, tables_dir, "sensor_readings"), out,
                       fresh_dir(spark, "keyed-ordinal-checkpoint"))
     return read_ordinals(spark, out)
 
@@ -102,7 +99,7 @@ def run_jump_alerts(spark: SparkSession, readings: DataFrame, out_root: str, che
 def sensor_jump_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jumps of 10 degrees or more between a sensor's consecutive readings, from the stream."""
     out = fresh_dir(spark, "jump-alerts")
-    run_jump_alerts(spark, stream_table(spark, tables_dir, "sensor_readings", STATE_BATCH_FILES), out,
+    run_jump_alerts(spark, stream_table(spark, tables_dir, "sensor_readings"), out,
                     fresh_dir(spark, "jump-alerts-checkpoint"))
     return spark.read.schema(JUMPS).parquet(out)
 
@@ -175,6 +172,6 @@ def fired_timers(spark: SparkSession, out_root: str) -> DataFrame:
 def sensor_rising_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rising-temperature timers run on the readings stream with per-sensor state."""
     out = fresh_dir(spark, "rising-alerts")
-    run_rising_alerts(spark, stream_table(spark, tables_dir, "sensor_readings", STATE_BATCH_FILES), out,
+    run_rising_alerts(spark, stream_table(spark, tables_dir, "sensor_readings"), out,
                       fresh_dir(spark, "rising-alerts-checkpoint"))
     return fired_timers(spark, out)

@@ -2,8 +2,8 @@
 
 Jobs here use the ``availableNow`` trigger: the query processes everything
 available when it starts, in one or more micro-batches, and stops; a later
-run with the same checkpoint resumes where the previous one stopped.  Every
-wait has a timeout, so a stuck query fails the job instead of hanging it.
+run with the same checkpoint resumes where the previous one stopped.  A run
+takes as long as its input needs, unless the caller sets a limit.
 """
 
 from __future__ import annotations
@@ -17,11 +17,15 @@ DEFAULT_TIMEOUT_S = 900
 
 
 def run_available_now(writer: DataStreamWriter, checkpoint: str,
-                      timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Start ``writer`` with an availableNow trigger and wait until it ends."""
+                      timeout_s: int | None = None) -> StreamingQuery:
+    """Start ``writer`` with an availableNow trigger and wait until it ends.
+
+    With ``timeout_s``, a query that runs longer is stopped and raises an error.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
     error = query.exception()

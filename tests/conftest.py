@@ -16,9 +16,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TABLES = ["city_info", "product_info", "visit_actions", "ad_click_log", "sensor_readings",
-          "sensor_file_lines", "access_log", "word_lines", "user_json_lines"]
-
 
 def data_dir(name: str) -> str:
     root = os.environ["TEST_DATA_DIR"]
@@ -52,14 +49,3 @@ def small_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return data_dir("odd")
-
-
-def duck(tables_dir: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -1,7 +1,7 @@
 import pytest
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
-from conftest import duck
+from duck_tables import duck
 from eventlens.plans import clickstream as cs
 
 CASES = [
@@ -20,6 +20,7 @@ CASES = [
     (cs.visit_actions_distinct_job, cs.VISIT_ACTIONS_DISTINCT_SQL),
     (cs.visit_reuse_two_aggs_job, cs.VISIT_REUSE_TWO_AGGS_SQL),
     (cs.top_category_sessions_job, cs.TOP_CATEGORY_SESSIONS_SQL),
+    (cs.top_category_sessions_independent_job, cs.TOP_CATEGORY_SESSIONS_INDEPENDENT_SQL),
 ]
 
 

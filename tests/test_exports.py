@@ -1,7 +1,7 @@
 import pytest
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
-from conftest import duck
+from duck_tables import duck
 from eventlens.plans import exports as ex
 
 CASES = [

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
-from conftest import duck
+from duck_tables import duck
 from eventlens.plans import sensors as s
 
 CASES = [
@@ -19,6 +19,7 @@ CASES = [
     (s.sensor_running_reduce_job, s.SENSOR_RUNNING_REDUCE_SQL),
     (s.sensor_count_window_avg_job, s.SENSOR_COUNT_WINDOW_AVG_SQL),
     (s.sensor_moving_avg_job, s.SENSOR_MOVING_AVG_SQL),
+    (s.sensor_idle_gaps_job, s.SENSOR_IDLE_GAPS_SQL),
     (s.sensor_changelog_job, s.SENSOR_CHANGELOG_SQL),
     (s.sensor_keyed_ordinal_job, s.SENSOR_KEYED_ORDINAL_SQL),
     (s.sensor_tumbling_counts_job, s.SENSOR_TUMBLING_COUNTS_SQL),

@@ -1,7 +1,7 @@
 """The ordered-table stream source and the keyed upsert sink."""
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
-from conftest import duck
+from duck_tables import duck
 from eventlens.streaming import resume
 
 READINGS_SQL = "SELECT seq, id, ts, temperature, arrival_ts FROM sensor_readings"

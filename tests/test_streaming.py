@@ -1,5 +1,5 @@
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
-from conftest import duck
+from duck_tables import duck
 from eventlens.plans import ads, exports
 from eventlens.streaming import ingest
 
@@ -95,7 +95,7 @@ def test_increment_retry_adds_once(spark):
     import uuid
     from eventlens.sources import jdbc
     from eventlens.streaming import totals
-    sink = totals.daily_clicks_sink(jdbc.derby_memory_url(f"t_{uuid.uuid4().hex[:10]}"))
+    sink = totals.daily_clicks_sink(jdbc.derby_memory_url(f"t_{uuid.uuid4().hex[:10]}"), "first run")
     day = dt.date(2024, 3, 4)
     counts = spark.createDataFrame([(day, "north", "a", 1, 2), (day, "north", "b", 1, 3)],
                                    "day date, area string, city string, ad_id bigint, clicks bigint")

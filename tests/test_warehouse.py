@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
-from conftest import duck
+from duck_tables import duck
 from eventlens.plans import clickstream as cs
 from eventlens.plans import warehouse as wh
 from eventlens.session import fresh_dir, local_path
