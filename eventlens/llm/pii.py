@@ -120,8 +120,8 @@ def document_personal_data_job(spark: SparkSession, tables_dir: str) -> DataFram
     """How many emails, IP addresses, cards and phone numbers each document holds, and where."""
     found = find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     spans = F.col("personal_data")
-    counts = [F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in ALWAYS_KEPT]
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in ALWAYS_KEPT]
     base = F.filter(spans, lambda s: s["kind"].isin(*ALWAYS_KEPT))
     return found.select("doc_id", *counts, F.sha2(described(base), 256).alias("base_sha256"),
                         described(spans).alias("spans"))

@@ -1,9 +1,11 @@
 """Personal data against plain regular expressions; all numbers are made up for the test."""
 
+import hashlib
 import random
 import re
 
-from eventlens.llm.pii import find_personal_data
+from eventlens.llm.pii import document_personal_data_job, find_personal_data
+from eventlens.sources.tables import read_table
 
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -45,6 +47,15 @@ def test_base_kinds_match_plain_patterns(spark):
         assert found == brute(r.text), r.text
 
 
+def test_documents_job(spark, small_dir):
+    texts = {r.doc_id: r.text for r in read_table(spark, small_dir, "documents").collect()}
+    for r in document_personal_data_job(spark, small_dir).collect():
+        base = brute(texts[r.doc_id])
+        joined = ",".join(f"{kind}:{start}:{end}" for start, end, kind in base)
+        assert r.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+        assert [r[f"n_{k}"] for k in BASE] == [sum(k == b[2] for b in base) for k in BASE]
+
+
 def test_checked_and_context_kinds(spark):
     texts = ["account GB82WEST12345698765432.", "account GB83WEST12345698765432.", "DE89 3704 0044 0532 0130 00 ok",
              "her ssn is 078-05-1120", "part 078-05-1120"]
