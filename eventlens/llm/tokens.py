@@ -3,32 +3,51 @@
 Tokenizers split a text before they merge characters, and never across the
 border between a character and the space after it.  So the ids of a text are
 the ids of its space-separated units in a row, and each worker encodes a unit
-once and remembers its ids as packed bytes.
+once and remembers its ids as packed bytes.  A single line break and the signs
+after the last letter of a unit are tokens of their own, so a word is encoded once
+for all signs that follow it, and once for both cases if the tokenizer ignores
+case.
 """
 
 from __future__ import annotations
 
+import array
 import functools
 import os
 import re
 
-REMEMBERED_UNITS = 1_000_000
+REMEMBERED_UNITS = 1_500_000
 LONGEST_REMEMBERED = 48
 
 _AFTER_SPACE = re.compile(r"\s ")
 _UNIT_BORDER = re.compile(r"(?<=\S) ")
+_LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
+_LAST_SIGNS = re.compile(r"(?<=[A-Za-z])[!-/:-@\[-`{-~]+\Z")
 
 
 class _Units(dict):
     """Packed ids of the units met so far; ``before`` stands before each unit."""
 
-    def __init__(self, tokenizer, before: str):
-        self.tokenizer, self.before = tokenizer, before
+    def __init__(self, tokenizer, before: str, signs: _Units | None = None):
+        self.tokenizer, self.before, self.signs = tokenizer, before, self if signs is None else signs
+        self.whole = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.any_case = self.encoded("ABC'S XYZ") == self.encoded("abc's xyz")
+
+    def encoded(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return array.array("I", ids).tobytes()
 
     def __missing__(self, unit: str) -> bytes:
-        import numpy as np
-        ids = self.tokenizer.encode(self.before + unit, add_special_tokens=False).ids
-        packed = np.array(ids, "<u4").tobytes()
+        if any(token in unit for token in self.whole):
+            return self.encoded(self.before + unit)
+        if line := _LINE_BREAK.search(unit):
+            return self[unit[:line.start()]] + self.signs["\n"] + self.signs[unit[line.end():]]
+        if last := _LAST_SIGNS.search(unit):
+            packed = self[unit[:last.start()]] + self.signs[last[0]]
+        elif self.any_case and unit.isascii() and (lower := unit.lower()) != unit:
+            packed = self[lower]
+        else:
+            packed = self.encoded(self.before + unit)
         if len(unit) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_UNITS:
                 self.clear()
@@ -44,7 +63,8 @@ class TextEncoder:
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_file(path)
         self.vocabulary_size = tokenizer.get_vocab_size()
-        self.first, self.later = _Units(tokenizer, ""), _Units(tokenizer, " ")
+        self.first = _Units(tokenizer, "")
+        self.later = _Units(tokenizer, " ", self.first)
 
     def encode(self, text: str) -> bytes:
         units = _UNIT_BORDER.split(text) if _AFTER_SPACE.search(text) else text.split(" ")

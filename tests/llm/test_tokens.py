@@ -16,7 +16,8 @@ from eventlens.llm.tokens import encoder, tokenizer_file
 from eventlens.session import fresh_dir
 
 TEXTS = ["", None, "One two  three\n four", "same text", "same text", " lead", "trail ", "\n \n ", "é́ Σ ΑΣ ",
-         "a <|endoftext|> b", "word " * 700, "x" * 5000, "  \x1c y", "It's we'll 12 345"]
+         "a <|endoftext|> b", "word " * 700, "x" * 5000, "  \x1c y", "It's we'll 12 345",
+         "THE'S, x<|endoftext|> dogs'. A|> B%%% <|ENDOFTEXT|>, <|endoftext|>.\none\ntwo.\nTHREE"]
 
 
 def direct(name, text, end):
@@ -34,7 +35,7 @@ def test_units_encode_like_whole_texts(name):
     tokenizer, units = Tokenizer.from_file(tokenizer_file(name)), encoder(tokenizer_file(name))
 
     @settings(max_examples=300, deadline=None)
-    @given(st.text(alphabet=" \n\tab'sσΣé́.1\x1c 　", max_size=25))
+    @given(st.text(alphabet=" \n\tabS,|<>'sσΣé́.1\x1c 　", max_size=25))
     def same(text):
         assert np.frombuffer(units.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
     same()
