@@ -33,7 +33,7 @@ DICTIONARY = ("access account address admin api app article asset auth backup ba
               "update upload user value version video view web widget window word").split()
 
 NEAR_SECRET = r"(?i)(?:token|secret|passw(?:or)?d|api[_ -]?key|auth|bearer|credential|private[_ -]?key)"
-NEAR_OTHER = r"(?i)(?:commit|revision|sha-?\d*|md5|checksum|digest|uuid|guid|etag|order|invoice|phone|card|isbn|serial|id)\b"
+NEAR_OTHER = r"(?i)(?<![a-z])(?:commit|revision|sha-?\d*|md5|checksum|digest|uuid|guid|etag|order|invoice|phone|card|isbn|serial|id)\b"
 ASSIGNED = r"[:=]\s*[\"'`]?$"
 TRIAL_PATH = r"(?i)(?:test|example|sample|fixture|mock|docs?)(?:[/._-]|$)"
 
