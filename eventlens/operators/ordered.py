@@ -153,6 +153,20 @@ def global_positions(df: DataFrame, order: list[str], out: str = "position",
             .drop("_slice", "_idx", "_offset"))
 
 
+def zip_in_order(left: DataFrame, left_order: list[str], right: DataFrame, right_order: list[str]) -> DataFrame:
+    """Pairs the i-th row of ``left`` with the i-th row of ``right``, each in its own total order.
+
+    Returns a 1-based ``position`` and the columns of both sides except those
+    they are ordered by.  If one side is longer, the query fails.
+    """
+    a = global_positions(left, left_order, "_a").drop(*left_order)
+    b = global_positions(right, right_order, "_b").drop(*right_order)
+    position = F.when(F.col("_a").isNull() | F.col("_b").isNull(),
+                      F.raise_error(F.lit("zip: inputs differ in length")).cast("bigint")).otherwise(F.col("_a"))
+    return (a.join(b, F.col("_a") == F.col("_b"), "full_outer")
+            .select(position.alias("position"), *[c for c in a.columns + b.columns if c not in ("_a", "_b")]))
+
+
 def global_running_max_before(df: DataFrame, order: list[str], value: str, out: str,
                               slices: int | None = None) -> DataFrame:
     """Adds ``out``: max of ``value`` over all rows strictly before, in ``order``.

@@ -20,7 +20,7 @@ from eventlens.sources.tables import read_table
 CLICK, ORDER, PAY = 0, 1, 2
 
 
-def _present_list(name: str) -> Column:
+def has_list(name: str) -> Column:
     c = F.col(name)
     return c.isNotNull() & (c != F.lit("null"))
 
@@ -48,13 +48,13 @@ def category_actions(actions: DataFrame, exclusive: bool, keep: list[str] | None
     empty = F.array().cast("array<struct<category_id:string,kind:int>>")
     if exclusive:
         items = (F.when(has_click(), click)
-                 .when(_present_list("order_category_ids"), orders)
-                 .when(_present_list("pay_category_ids"), pays)
+                 .when(has_list("order_category_ids"), orders)
+                 .when(has_list("pay_category_ids"), pays)
                  .otherwise(empty))
     else:
         items = F.concat(F.when(has_click(), click).otherwise(empty),
-                         F.when(_present_list("order_category_ids"), orders).otherwise(empty),
-                         F.when(_present_list("pay_category_ids"), pays).otherwise(empty))
+                         F.when(has_list("order_category_ids"), orders).otherwise(empty),
+                         F.when(has_list("pay_category_ids"), pays).otherwise(empty))
     return actions.select(*(keep or []), F.inline(items))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from eventlens.operators.ingest import sensor_file_readings
 from eventlens.operators.ordered import (global_positions, global_running_max_before, next_in_order,
-                                        previous_in_order, running_in_order, slice_bounds, trailing_rows)
+                                        previous_in_order, running_in_order, slice_bounds, trailing_rows, zip_in_order)
 from eventlens.session import ship_package
 from eventlens.sources.tables import read_table
 
@@ -655,6 +655,17 @@ SELECT CAST(a.position AS BIGINT) AS position, a.seq AS arrival_seq, b.seq AS ev
        a.seq <> b.seq AS displaced FROM a JOIN b USING (position)"""
 
 
+def sensor_columns_zip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings put together from two inputs without a common key, ids and temperatures, by position."""
+    df = readings(spark, tables_dir)
+    return zip_in_order(df.select("id", F.col("seq").alias("id_place")), ["id_place"],
+                        df.select("temperature", F.col("seq").alias("temperature_place")), ["temperature_place"])
+
+
+SENSOR_COLUMNS_ZIP_SQL = """
+SELECT row_number() OVER (ORDER BY seq) AS position, id, temperature FROM sensor_readings"""
+
+
 def stream_join(stream_rows: DataFrame, file_rows: DataFrame, seconds: int = 5) -> DataFrame:
     """Pairs with equal id and equal ``floor(ts / seconds)`` bucket."""
     a = stream_rows.select("seq", "id", F.floor(F.col("ts") / seconds).alias("_b"), "temperature")

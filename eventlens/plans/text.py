@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.text import jvm_split, split_all
+from eventlens.functions.times import utc_seconds
+from eventlens.operators.ordered import previous_in_order, running_in_order
 from eventlens.sources.tables import read_table
 
 BATCH_ORIGIN = "2024-03-04 00:00:00"  # micro-batch numbering starts here (UTC)
@@ -195,6 +197,67 @@ WHERE len(p) >= 7 AND regexp_full_match(p[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{
 GROUP BY 1"""
 
 
+def url_traffic(lines: DataFrame) -> DataFrame:
+    """Requests, errors and response sizes per URL path, without its query part.
+
+    Lines need exactly 9 fields and a numeric status and size.
+    """
+    f = split_all(F.col("value"), " ")
+    number = lambda i: F.when(F.get(f, i).rlike(r"\A[0-9]+\z"), F.get(f, i).try_cast("bigint"))
+    requests = lines.where(F.size(f) == 9).select(
+        F.substring_index(F.get(f, 6), "?", 1).alias("path"), number(7).alias("status"), number(8).alias("bytes"))
+    return (requests.dropna().groupBy("path")
+            .agg(F.count("*").alias("requests"), F.count_if(F.col("status") >= 400).alias("errors"),
+                 F.sum("bytes").alias("total_bytes"))
+            .withColumn("mean_bytes", F.expr("total_bytes div requests")))
+
+
+def url_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return url_traffic(read_table(spark, tables_dir, "access_log"))
+
+
+URL_TRAFFIC_SQL = """
+WITH f AS (SELECT string_split(value, ' ') AS p FROM access_log)
+SELECT string_split(p[7], '?')[1] AS path, count(*) AS requests, count(*) FILTER (WHERE CAST(p[8] AS BIGINT) >= 400) AS errors,
+       CAST(sum(CAST(p[9] AS BIGINT)) AS BIGINT) AS total_bytes, CAST(sum(CAST(p[9] AS BIGINT)) // count(*) AS BIGINT) AS mean_bytes
+FROM f WHERE len(p) = 9 AND regexp_full_match(p[8], '[0-9]+') AND regexp_full_match(p[9], '[0-9]+') GROUP BY 1"""
+
+
+def client_visits(lines: DataFrame, pause_seconds: int = 1800) -> DataFrame:
+    """Visits of each client address: its requests with no pause of more than ``pause_seconds``.
+
+    Requests of one second are counted first.  The order within an address is
+    handled in slices, so a crawler's requests don't meet in one task.
+    """
+    f = split_all(F.col("value"), " ")
+    t = F.get(f, 3)
+    day = F.concat_ws("-", F.substring(t, 7, 4), F.substring(t, 4, 2), F.substring(t, 1, 2))
+    valid = (F.size(f) >= 7) & t.rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    seconds = (lines.where(valid).select(F.get(f, 0).alias("address"), utc_seconds(day, F.substring(t, 12, 8)).alias("at"))
+               .where("at IS NOT NULL").groupBy("address", "at").agg(F.count("*").alias("n")))
+    after = previous_in_order(seconds, ["address"], ["at"], "at", "before")
+    first = F.col("before").isNull() | (F.col("at") - F.col("before") > pause_seconds)
+    return (running_in_order(after, ["address"], ["at"], [("start", "max", F.when(first, F.col("at")))])
+            .groupBy("address", "start").agg(F.max("at").alias("end"), F.sum("n").alias("requests"))
+            .select("address", F.timestamp_seconds("start").alias("visit_start"),
+                    F.timestamp_seconds("end").alias("visit_end"), "requests"))
+
+
+def web_client_visits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return client_visits(read_table(spark, tables_dir, "access_log"))
+
+
+WEB_CLIENT_VISITS_SQL = """
+WITH f AS (SELECT string_split(value, ' ') AS p FROM access_log),
+r AS (SELECT p[1] AS address, try_strptime(p[4], '%d/%m/%Y:%H:%M:%S') AS t FROM f
+      WHERE len(p) >= 7 AND regexp_full_match(p[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')),
+g AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY address ORDER BY t) > INTERVAL 30 MINUTE, true) AS starts
+      FROM r WHERE t IS NOT NULL),
+v AS (SELECT *, sum(starts::INT) OVER (PARTITION BY address ORDER BY t ROWS UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT address, min(t) AT TIME ZONE 'UTC' AS visit_start, max(t) AT TIME ZONE 'UTC' AS visit_end, count(*) AS requests
+FROM v GROUP BY address, visit"""
+
+
 # --- JSON user lines -----------------------------------------------------------------
 
 USER_SCHEMA = T.StructType([T.StructField("username", T.StringType()), T.StructField("age", T.LongType())])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.aggregates import OTHER_LABEL
 from eventlens.operators.ingest import parse_visit_actions, quarantine_visit_actions, split_valid
-from eventlens.plans.clickstream import _present_list, area_product_clicks, has_click
+from eventlens.plans.clickstream import area_product_clicks, has_click, has_list
 from eventlens.session import fresh_dir, ship_package
 from eventlens.sources.tables import read_table
 
@@ -50,8 +50,8 @@ def visit_observed_totals(spark: SparkSession, raw: DataFrame, clean_dir: str) -
         obs,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(has_click()).alias("clicks"),
-        F.count_if(_present_list("order_category_ids")).alias("orders"),
-        F.count_if(_present_list("pay_category_ids")).alias("pays"))
+        F.count_if(has_list("order_category_ids")).alias("orders"),
+        F.count_if(has_list("pay_category_ids")).alias("pays"))
     clean, _ = split_valid(parse_visit_actions(observed))
     clean.write.mode("overwrite").parquet(clean_dir)
     m = obs.get

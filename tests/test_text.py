@@ -14,6 +14,8 @@ CASES = [
     (tx.access_log_urls_job, tx.ACCESS_LOG_URLS_SQL),
     (tx.access_log_on_day_job, tx.ACCESS_LOG_ON_DAY_SQL),
     (tx.hourly_traffic_job, tx.HOURLY_TRAFFIC_SQL),
+    (tx.url_traffic_job, tx.URL_TRAFFIC_SQL),
+    (tx.web_client_visits_job, tx.WEB_CLIENT_VISITS_SQL),
     (tx.user_mean_age_job, tx.USER_MEAN_AGE_SQL),
     (tx.user_name_prefix_job, tx.USER_NAME_PREFIX_SQL),
 ]
