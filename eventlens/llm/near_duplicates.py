@@ -6,11 +6,14 @@ with a probability equal to their weighted Jaccard similarity.  Bands of samples
 form buckets.  Texts that share a bucket are compared by their real similarity,
 and chains of similar texts form a class.
 
-Nothing grows with the square of a bucket.  Equal texts count as one.  In every
-bucket each text is compared with one anchor, and likewise in the finer buckets
-that two and three bands in a row make; so a large bucket splits into ever
-closer neighbours, each with an anchor of its own.  Where a bucket then still
-holds texts of different classes, they are compared with the next anchors.
+Equal texts count as one.  In every bucket each text is compared with one
+anchor, and likewise in the finer buckets that two and three bands in a row make;
+so a large bucket splits into ever closer neighbours, each with an anchor of its
+own.  A few rounds of anchors join most texts of a class.  Where a bucket then
+still holds texts of different classes, all its pairs that cross classes are
+compared, block by block.  So every two similar texts that share a bucket end in
+one class.  Only a bucket of texts that aren't similar costs the square of its
+size.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from eventlens.sources.tables import read_table
 SHINGLE_WORDS = 5
 BANDS, ROWS = 12, 4
 ANCHORS = 3
+BLOCK_TEXTS = 256
 COUNTERS = 1 << 20
 SEGMENTS = 16
 RARE_SHARE = 0.1
@@ -178,10 +182,12 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     for _ in range(ANCHORS):
         members, pairs = _next_anchors(members, classes)
         found = _saved(_similar(pairs, vectors, threshold), "similar-texts")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        classes = connected_components(links, "a", "b")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            classes = connected_components(links, "a", "b")
+    found = _saved(_similar_across_classes(_cells(members, classes), distinct, vectors, threshold), "similar-texts")
+    if not found.isEmpty():
+        classes = connected_components(found if links is None else links.union(found), "a", "b")
 
     named = (texts.join(classes.withColumnRenamed("node", "content"), "content", "left")
              .withColumn("class", F.coalesce("component", "content")))
@@ -223,7 +229,9 @@ def _signed(source: DataFrame, rare) -> DataFrame:
 
 
 def _bucket_members(distinct: DataFrame) -> DataFrame:
-    """Rows ``(key, content, neighbours)`` of the coarse and fine buckets, for texts that share a bucket.
+    """Rows ``(key, band, content, neighbours)`` of the coarse and fine buckets, for texts that share a bucket.
+
+    ``band`` is the place of a coarse bucket's key in ``bands`` and null for fine buckets.
 
     ``neighbours`` adds up the sizes of a text's buckets.  In a group of copies it
     is largest for the text that most of them stem from.
@@ -232,9 +240,15 @@ def _bucket_members(distinct: DataFrame) -> DataFrame:
     shared = buckets.groupBy("key").count().where("count > 1")
     central = buckets.join(shared, "key").groupBy("content").agg(F.sum("count").alias("neighbours"))
     keys = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda i: F.transform(
-        F.sequence(F.lit(1), F.lit(3)), lambda n: F.xxhash64(i, n, F.array_join(F.transform(
-            F.sequence(F.lit(0), n - 1), lambda k: F.element_at("bands", (i + k - 1) % BANDS + 1).cast("string")), ",")))))
-    return distinct.join(central, "content").select("content", "neighbours", F.explode(keys).alias("key"))
+        F.sequence(F.lit(1), F.lit(3)), lambda n: F.struct(F.when(n == 1, i - 1).alias("band"), F.xxhash64(i, n, F.array_join(F.transform(
+            F.sequence(F.lit(0), n - 1), lambda k: F.element_at("bands", (i + k - 1) % BANDS + 1).cast("string")), ",")).alias("key")))))
+    return distinct.join(central, "content").select("content", "neighbours", F.inline(keys))
+
+
+def _with_components(members: DataFrame, classes: DataFrame) -> DataFrame:
+    return (members.select("content", "neighbours", "band", "key")
+            .join(classes.withColumnRenamed("node", "content"), "content", "left")
+            .withColumn("component", F.coalesce("component", "content")))
 
 
 def _next_anchors(members: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -243,9 +257,7 @@ def _next_anchors(members: DataFrame, classes: DataFrame) -> tuple[DataFrame, Da
     Only buckets with texts of several classes take part, and only texts outside
     the anchor's class are compared with it.
     """
-    known = (members.select("content", "neighbours", "key")
-             .join(classes.withColumnRenamed("node", "content"), "content", "left")
-             .withColumn("component", F.coalesce("component", "content")))
+    known = _with_components(members, classes)
     anchors = (known.groupBy("key").agg(F.max(F.struct("neighbours", "content", "component")).alias("anchor"),
                                         F.min("component").alias("low"), F.max("component").alias("high"))
                .where("low < high").select("key", "anchor"))
@@ -293,6 +305,72 @@ def _similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFram
             .mapInArrow(run, "a binary, b binary"))
 
 
+def _cells(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Rows ``(key, low, high, band, block, content, component)``: which texts to compare with each other.
+
+    A cell ``(key, low, high)`` holds two blocks of a bucket, or one if ``low`` is
+    ``high``.  Together a bucket's cells hold all its pairs of texts of different
+    classes.  Texts of its largest class have blocks of their own, which don't
+    meet each other.
+    """
+    known = _with_components(members.where("band is not null"), classes)
+    buckets = (known.groupBy("key", "component").count().groupBy("key")
+               .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
+               .where("main.count < size"))
+    small = F.col("size") <= BLOCK_TEXTS
+    blocks = lambda texts: F.ceil(texts / BLOCK_TEXTS).cast("int")
+    spread = lambda count: F.pmod(F.xxhash64("content"), count).cast("int")
+    return (known.join(buckets, "key")
+            .withColumn("others", F.when(small, 1).otherwise(blocks(F.col("size") - F.col("main.count"))))
+            .withColumn("mains", F.when(small, 0).otherwise(blocks(F.col("main.count"))))
+            .withColumn("block", F.when(~small & (F.col("component") == F.col("main.component")), F.col("others") + spread(F.col("mains")))
+                        .otherwise(spread(F.col("others"))))
+            .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("others") - 1 + F.when(
+                F.col("block") < F.col("others"), F.col("mains")).otherwise(0))))
+            .select("key", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"),
+                    "band", "block", "content", "component"))
+
+
+def _similar_across_classes(cells: DataFrame, distinct: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``(a, b)`` that join all classes with similar texts in a cell.
+
+    A pair that shares several buckets is compared in the first.
+    """
+    def run(cell: pa.Table) -> pa.Table:
+        low, high, band = (cell.column(name)[0].as_py() for name in ("low", "high", "band"))
+        content, block = cell.column("content").to_pylist(), cell.column("block").to_numpy()
+        _, component = np.unique(np.array([c.hex() for c in cell.column("component").to_pylist()]), return_inverse=True)
+        bands = np.array(cell.column("bands").to_pylist())[:, :band]
+        codes = [np.frombuffer(c, np.uint64) for c in cell.column("codes").to_pylist()]
+        weights = np.exp(STEP * (np.arange(LEVELS) - 7))[np.frombuffer(b"".join(cell.column("levels").to_pylist()), np.uint8)]
+        sizes = np.array([len(c) for c in codes])
+        firsts = np.cumsum(sizes) - sizes
+        different, place = np.unique(np.concatenate(codes), return_inverse=True)
+        totals, own = np.add.reduceat(weights, firsts), np.zeros(len(different))
+        found = []
+        for a in np.flatnonzero(block == low):
+            other = component != component[a]
+            other &= np.arange(len(block)) > a if low == high else block == high
+            other &= np.minimum(totals, totals[a]) >= (threshold - 1e-9) * np.maximum(totals, totals[a])
+            others = np.flatnonzero(other)
+            others = others[~(bands[others] == bands[a]).any(axis=1)]
+            if not len(others):
+                continue
+            mine = slice(firsts[a], firsts[a] + sizes[a])
+            own[place[mine]] = weights[mine]
+            at = ranges(firsts[others], sizes[others])
+            shared = np.add.reduceat(np.minimum(own[place[at]], weights[at]), np.cumsum(sizes[others]) - sizes[others])
+            own[place[mine]] = 0
+            near = others[shared / (totals[a] + totals[others] - shared) >= threshold]
+            joined, one_each = np.unique(component[near], return_index=True)
+            found += [(content[a], content[b]) for b in near[one_each]]
+            component[np.isin(component, joined)] = component[a]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+    return (cells.join(distinct, "content").join(vectors, "content")
+            .groupBy("key", "low", "high").applyInArrow(run, "a binary, b binary"))
+
+
 def near_duplicate_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document, named by its smallest document id."""
     return near_duplicate_classes(read_table(spark, tables_dir, "documents").select("doc_id", "text"))

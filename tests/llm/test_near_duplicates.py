@@ -7,7 +7,8 @@ import pytest
 
 from eventlens.llm.components import connected_components
 from eventlens.llm.near_duplicates import (COUNTERS, STEP, counter_of, near_duplicate_classes,
-                                            rarity, shingles, similarity, weight_levels)
+                                            rarity, sampling_table, shingles, signatures, similarity,
+                                            weight_levels)
 
 
 def roots(nodes, links):
@@ -64,6 +65,33 @@ def test_classes_match_all_pairs(spark, texts):
     assert sum(got[i] == expected[i] for i in ids) >= 0.99 * len(ids)
 
 
+def test_large_group_of_copies_without_their_original(spark):
+    """All pairs that are similar and share a bucket end in one class."""
+    rng = np.random.default_rng(3)
+    words = rng.integers(0, 1 << 40, 400)
+    copies = np.tile(words, (1500, 1))
+    for copy in copies:
+        copy[rng.choice(400, rng.integers(3, 10), replace=False)] = rng.integers(0, 1 << 40)
+    texts = [" ".join(map(str, copy)) for copy in copies.tolist()]
+    got = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)).collect()
+
+    codes, times, firsts, _ = shingles([t.encode() for t in texts])
+    levels = weight_levels(codes, times, rarity(np.bincount(counter_of(codes), minlength=COUNTERS), len(texts)))
+    weights = np.exp(STEP * (levels - 7))
+    owner = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    _, place, holders = np.unique(codes, return_inverse=True, return_counts=True)
+    common = holders[place] > 1
+    _, column = np.unique(place[common], return_inverse=True)
+    matrix = np.zeros((len(texts), column.max() + 1))
+    matrix[owner[common], column] = np.sqrt(weights[common])
+    shared, totals = matrix @ matrix.T, np.bincount(owner, weights)
+    keys = signatures(codes, levels, firsts, sampling_table())
+    met = np.any([band[:, None] == band for band in keys.T], axis=0)
+    near = np.argwhere(np.triu(met & (shared / (totals[:, None] + totals - shared) >= 0.8), 1)).tolist()
+    expected = roots(range(len(texts)), near)
+    assert len(got) == len(texts) and sum(r.class_id != expected[r.doc_id] for r in got) == 0
+
+
 def test_odd_rows(spark):
     same = "a text with a few more words"
     docs = spark.createDataFrame([(3, same, 1), (3, same, 1), (None, same, 1), (9, same, 2), (5, "", 2), (4, None, 1)],
