@@ -40,8 +40,9 @@ class _Units(dict):
     def __missing__(self, unit: str) -> bytes:
         if any(token in unit for token in self.whole):
             return self.encoded(self.before + unit)
-        if line := _LINE_BREAK.search(unit):
-            return self[unit[:line.start()]] + self.signs["\n"] + self.signs[unit[line.end():]]
+        first, *lines = _LINE_BREAK.split(unit)
+        if lines:
+            return self[first] + b"".join(self.signs["\n"] + self.signs[line] for line in lines)
         if last := _LAST_SIGNS.search(unit):
             packed = self[unit[:last.start()]] + self.signs[last[0]]
         elif self.any_case and unit.isascii() and (lower := unit.lower()) != unit:

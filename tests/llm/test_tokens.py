@@ -41,6 +41,12 @@ def test_units_encode_like_whole_texts(name):
     same()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_thousands_of_lines_without_spaces(name):
+    text = "\n".join(f"Word{i}," for i in range(5000))
+    assert np.frombuffer(encoder(tokenizer_file(name)).encode(text), "<u4").tolist() == direct(name, text, 0)[:-1]
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(0, 9), min_size=33, max_size=33))
 def test_plan_holds_every_piece_once_without_gaps(counts):
