@@ -154,3 +154,11 @@ def append_columns(docs: DataFrame, text: str, fields: list[T.StructField],
 
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
+
+
+ARROW_TYPES = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+
+
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow schema of simple columns written as ``name type, name type``."""
+    return pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (c.split() for c in columns.split(", "))])
