@@ -425,10 +425,14 @@ FROM sensor_readings GROUP BY 1, 2"""
 
 # --- event-time windows with a watermark -------------------------------------------
 
-def with_watermark(df: DataFrame, delay: int = 2) -> DataFrame:
-    """Adds ``watermark``: largest ts of all earlier readings (by seq) minus ``delay``."""
+def with_watermark(df: DataFrame, delay: int = 2, largest_before: int | None = None) -> DataFrame:
+    """Adds ``watermark``: largest ts of all earlier readings (by seq) minus ``delay``.
+
+    ``largest_before`` is the largest ts of readings that came before ``df``.
+    """
+    before = F.greatest(F.col("_max_before"), F.lit(largest_before).cast("bigint"))
     return (global_running_max_before(df, ["seq"], "ts", "_max_before")
-            .withColumn("watermark", F.col("_max_before") - delay).drop("_max_before"))
+            .withColumn("watermark", before - delay).drop("_max_before"))
 
 
 def _window_start(seconds: int) -> Column:
@@ -461,9 +465,10 @@ FROM wm WHERE (watermark IS NULL OR window_start + 10 > watermark) AND temperatu
 GROUP BY id, window_start"""
 
 
-def late_status(df: DataFrame, seconds: int = 15, delay: int = 2, lateness: int = 60) -> DataFrame:
+def late_status(df: DataFrame, seconds: int = 15, delay: int = 2, lateness: int = 60,
+                largest_before: int | None = None) -> DataFrame:
     """Tags each reading on_time, late (accepted into a fired window) or dropped."""
-    w = with_watermark(df, delay).withColumn("window_start", _window_start(seconds))
+    w = with_watermark(df, delay, largest_before).withColumn("window_start", _window_start(seconds))
     end = F.col("window_start") + seconds
     wm = F.col("watermark")
     status = (F.when(wm.isNull() | (end > wm), F.lit("on_time"))

@@ -32,3 +32,16 @@ def spool_parts(df, order_col: str, parts: int, folder: str) -> list[str]:
             os.utime(os.path.join(local_path(out), name), (base + 10 * i, base + 10 * i))
         written.append(out)
     return written
+
+
+def ordered_drops(spark, tables_dir: str, name: str, order_col: str, drops: int):
+    """Yields a table as a stream again and again, each time with one more drop of rows in ``order_col`` order."""
+    from eventlens.session import fresh_dir
+    from eventlens.sources.tables import read_table, stream_folder
+    table, folder = read_table(spark, tables_dir, name), fresh_dir(spark, "drops")
+    cuts = table.approxQuantile(order_col, [i / drops for i in range(1, drops)], 0.0)
+    for i, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
+        part = table if low is None else table.where(F.col(order_col) > low)
+        part = part if high is None else part.where(F.col(order_col) <= high)
+        part.repartition(3).write.parquet(f"{folder}/drop{i}")
+        yield stream_folder(spark, folder, name, recursive=True)
