@@ -272,26 +272,42 @@ SELECT seq, id, ts,
 FROM sensor_readings WHERE temperature IS NOT NULL"""
 
 
-def changelog(df: DataFrame) -> DataFrame:
-    """Per reading, (retract old, add new) changes of the sensor's count and mean."""
-    # Running count and sum up to each reading (sliced, so no sensor sits in
-    # one task); a retraction carries the mean that the reading before added.
-    running = running_in_order(with_temperature(df), ["id"], ["seq"],
+def running_totals(df: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Per reading, the sensor's count, sum (``total``) and mean up to it, and the count and mean before it.
+
+    ``before`` holds the sensors' ``cnt``, ``total`` and ``avg_temp`` from earlier readings.
+    """
+    running = running_in_order(with_temperature(df).select("seq", "id", "temperature"), ["id"], ["seq"],
                                [("_cnt", "count", F.lit(1)), ("_sum", "sum", F.col("temperature"))])
-    means = running.select("seq", "id", F.col("_cnt").alias("new_cnt"), (F.col("_sum") / F.col("_cnt")).alias("new_avg"))
-    stats = (previous_in_order(means, ["id"], ["seq"], "new_avg", "old_avg")
-             .withColumn("old_cnt", F.col("new_cnt") - 1))
-    changes = F.array(
+    if before is None:
+        before = df.sparkSession.createDataFrame([], "id string, cnt long, total double, avg_temp double")
+    earlier = before.select("id", F.struct("cnt", "total", "avg_temp").alias("_b"))
+    totals = running.join(earlier, "id", "left").select(
+        "seq", "id", (F.col("_cnt") + F.coalesce("_b.cnt", F.lit(0))).alias("cnt"),
+        (F.col("_sum") + F.coalesce("_b.total", F.lit(0.0))).alias("total"), F.col("_b.avg_temp").alias("_stored"))
+    # A retraction carries the mean that the reading before added, not a new division.
+    means = totals.withColumn("avg_temp", F.col("total") / F.col("cnt"))
+    return (previous_in_order(means, ["id"], ["seq"], "avg_temp", "_previous")
+            .select("seq", "id", "cnt", "total", "avg_temp", (F.col("cnt") - 1).alias("old_cnt"),
+                    F.coalesce("_previous", "_stored").alias("old_avg")))
+
+
+def changes(totals: DataFrame) -> DataFrame:
+    """(retract old, add new) changes of ``running_totals``; a sensor's first reading only adds."""
+    both = F.array(
         F.struct(F.lit(0).alias("change_no"), F.lit(False).alias("is_add"),
                  F.col("old_cnt").alias("cnt"), F.col("old_avg").alias("avg_temp")),
-        F.struct(F.lit(1).alias("change_no"), F.lit(True).alias("is_add"),
-                 F.col("new_cnt").alias("cnt"), F.col("new_avg").alias("avg_temp")))
-    first = F.col("old_cnt") == 0
-    changes = F.when(first, F.slice(changes, 2, 1)).otherwise(changes)
-    return (stats.select("seq", "id", F.inline(changes))
+        F.struct(F.lit(1).alias("change_no"), F.lit(True).alias("is_add"), "cnt", "avg_temp"))
+    shown = F.when(F.col("old_cnt") == 0, F.slice(both, 2, 1)).otherwise(both)
+    return (totals.select("seq", "id", F.inline(shown))
             .select("seq", "change_no", "is_add", "id", "cnt", "avg_temp"))
 
 
+def changelog(df: DataFrame) -> DataFrame:
+    """Per reading, (retract old, add new) changes of the sensor's count and mean."""
+    return changes(running_totals(df))
+
+
 def sensor_changelog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changelog(readings(spark, tables_dir))
 

@@ -24,7 +24,7 @@ TAGGED = "seq long, id string, ts long, temperature double, window_start long, s
 CLOCK = "largest long, epoch long"
 WINDOW_ROWS = "id string, window_end timestamp, cnt long, avg_temp double"
 VERSIONS = "id string, window_start long, coldest struct<temperature:double,seq:long,ts:long>, versions long, epoch long"
-LAST_SECOND = 253402300799
+LAST_SECOND = 7_258_118_400  # year 2200, which every time type still holds
 
 
 def run_late_routing(readings: DataFrame, folder: str, checkpoint: str, seconds: int, delay: int = 2,

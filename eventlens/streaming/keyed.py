@@ -1,177 +1,169 @@
-"""Per-key state in streams: ordinals, temperature jumps and rise timers per sensor.
-
-``applyInPandasWithState`` keeps one number per sensor, the readings counted
-so far, in the checkpointed state store.  Each micro-batch hands a sensor's
-new readings to the function, which numbers them in ``seq`` order after the
-stored count and stores the new count, so a restart from the checkpoint
-continues the numbering.  Readings are assumed to arrive in ``seq`` order
-per sensor from one micro-batch to the next (``seq`` grows with arrival).  A
-backlog is one micro-batch, whatever the order and number of its files, and
-there a sensor's rows meet in one task.
+"""Per-sensor results that continue from one micro-batch to the next.
+
+Ordinals, temperature jumps, running means and sliding means all need only a few
+values of a sensor's earlier readings.  Those are kept as one row per
+sensor in a table of their own.  A micro-batch reads them, works with the
+ordered operators, which spread a busy sensor over many tasks, and writes
+its rows and the sensors' new values as one epoch each.  A retried micro-batch
+replaces both, so a restart from the checkpoint loses and repeats nothing.
+
+Readings must arrive in ``seq`` order from one micro-batch to the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import functions as F
 
-from eventlens.session import fresh_dir, ship_package
+from eventlens.operators.ordered import previous_in_order, running_in_order
+from eventlens.plans.sensors import changes, count_window_avg, running_totals, with_temperature
+from eventlens.session import fresh_dir
 from eventlens.sources.tables import stream_table
-from eventlens.streaming.runner import run_available_now
-
-ORDINALS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
-                         T.StructField("ordinal", T.LongType())])
-COUNT_STATE = T.StructType([T.StructField("count", T.LongType())])
-
-
-def number_readings(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Ordinals for one sensor's new readings, continuing from its stored count."""
-    start = state.get[0] if state.exists else 0
-    batch = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="mergesort")
-    batch["ordinal"] = range(start + 1, start + 1 + len(batch))
-    state.update((start + len(batch),))
-    yield batch[["seq", "id", "ordinal"]]
+from eventlens.streaming.runner import read_epochs, read_written, run_available_now, write_epoch
 
+FULL_EVERY = 10
 
-def keyed_ordinal_writer(readings: DataFrame, out_root: str, checkpoint: str):
-    ordinals = readings.select("seq", "id").groupBy("id").applyInPandasWithState(
-        number_readings, ORDINALS, COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
-    return (ordinals.writeStream.format("parquet").outputMode("append")
-            .option("path", out_root).option("checkpointLocation", checkpoint))
+ORDINALS = "seq long, id string, ordinal long"
+JUMPS = "seq long, id string, previous_temp double, current_temp double"
+CHANGES = "seq long, change_no int, is_add boolean, id string, cnt long, avg_temp double"
+MEANS = "id string, row_no long, avg_temp double"
 
+#: Takes a micro-batch and the sensors' values, returns the rows to emit and the new values.
+Step = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
-def run_keyed_ordinal(spark: SparkSession, readings: DataFrame, out_root: str, checkpoint: str) -> None:
-    ship_package(spark)
-    run_available_now(keyed_ordinal_writer(readings, out_root, checkpoint), checkpoint)
 
+class SensorValues:
+    """One row of values per sensor, by epoch.
 
-def read_ordinals(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.schema(ORDINALS).parquet(out_root)
-
-
-def sensor_keyed_ordinal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The readings stream numbered per sensor through keyed state; the output read back."""
-    out = fresh_dir(spark, "keyed-ordinal")
-    run_keyed_ordinal(spark, stream_table(spark, tables_dir, "sensor_readings"), out,
-                      fresh_dir(spark, "keyed-ordinal-checkpoint"))
-    return read_ordinals(spark, out)
+    An epoch holds the sensors it changed; every ``FULL_EVERY``-th holds all, so a
+    read never goes back further than that.
+    """
 
+    def __init__(self, spark: SparkSession, root: str, columns: str):
+        self.spark, self.root, self.columns = spark, root, columns
+
+    def before(self, epoch: int) -> DataFrame:
+        """Every sensor's newest values from the epochs before ``epoch``."""
+        written = read_written(self.spark, self.root, f"id string, {self.columns}, epoch long")
+        if written is None:
+            return self.spark.createDataFrame([], f"id string, {self.columns}")
+        values = [c for c in written.columns if c not in ("id", "epoch")]
+        recent = written.where((F.col("epoch") < epoch) & (F.col("epoch") >= (epoch - 1) // FULL_EVERY * FULL_EVERY))
+        return recent.groupBy("id").agg(F.max_by(F.struct(*values), "epoch").alias("v")).select("id", "v.*")
+
+    def write(self, changed: DataFrame, epoch: int) -> None:
+        if epoch % FULL_EVERY == 0:
+            changed = changed.unionByName(self.before(epoch).join(changed, "id", "left_anti"))
+        write_epoch(changed, self.root, epoch)
+
+
+def run_steps(readings: DataFrame, step: Step, columns: str, folder: str, checkpoint: str) -> None:
+    """Apply ``step`` to every micro-batch; rows go to ``folder/rows``, values (``columns``) to ``folder/values``."""
+    values = SensorValues(readings.sparkSession, f"{folder}/values", columns)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        rows, changed = step(batch, values.before(epoch))
+        write_epoch(rows, f"{folder}/rows", epoch)
+        values.write(changed, epoch)
+
+    run_available_now(readings.writeStream.foreachBatch(handle), checkpoint)
+
+
+def number_readings(batch: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each reading's ordinal within its sensor, counted on from earlier micro-batches."""
+    local = running_in_order(batch.select("seq", "id"), ["id"], ["seq"], [("n", "count", F.lit(1))])
+    rows = local.join(before, "id", "left").select(
+        "seq", "id", (F.col("n") + F.coalesce("readings", F.lit(0))).alias("ordinal"))
+    counts = batch.groupBy("id").agg(F.count("*").alias("n")).join(before, "id", "left").select(
+        "id", (F.col("n") + F.coalesce("readings", F.lit(0))).alias("readings"))
+    return rows, counts
+
+
+def find_jumps(threshold: float) -> Step:
+    """Readings that differ from the sensor's one before by ``threshold`` or more."""
+    def step(batch: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+        measured = with_temperature(batch).select("seq", "id", "temperature")
+        local = previous_in_order(measured, ["id"], ["seq"], "temperature", "earlier").join(before, "id", "left")
+        previous = F.coalesce("earlier", "last")
+        jumps = local.where(F.abs(F.col("temperature") - previous) >= threshold)
+        return (jumps.select("seq", "id", previous.alias("previous_temp"), F.col("temperature").alias("current_temp")),
+                measured.groupBy("id").agg(F.max_by("temperature", "seq").alias("last")))
+    return step
 
-JUMPS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
-                      T.StructField("previous_temp", T.DoubleType()), T.StructField("current_temp", T.DoubleType())])
-LAST_STATE = T.StructType([T.StructField("temperature", T.DoubleType())])
 
+def change_log(batch: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per reading, the sensor's count and mean: the published ones retracted, the new ones added."""
+    totals = running_totals(batch, before)
+    newest = totals.groupBy("id").agg(F.max_by(F.struct("cnt", "total", "avg_temp"), "seq").alias("v"))
+    return changes(totals), newest.select("id", "v.*")
+
+
+def sliding_means(size: int, slide: int) -> Step:
+    """On every ``slide``-th reading of a sensor the mean of its last ``size``, of which it keeps ``size - 1``."""
+    def step(batch: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+        new = with_temperature(batch).select("id", "seq", "temperature")
+        held = before.select("id", F.inline("last"))
+        both = held.union(new)
+        skipped = before.select("id", (F.col("readings") - F.size("last")).alias("skipped"), "readings")
+        means = count_window_avg(both, size, 1).join(skipped, "id", "left").select(
+            "id", (F.col("row_no") + F.coalesce("skipped", F.lit(0))).alias("row_no"), "avg_temp",
+            F.coalesce("readings", F.lit(0)).alias("seen"))
+        rows = means.where((F.col("row_no") > F.col("seen")) & (F.col("row_no") % slide == 0)).drop("seen")
+        numbered = running_in_order(both, ["id"], ["seq"], [("n", "count", F.lit(1))])
+        totals = both.groupBy("id").agg(F.count("*").alias("total"))
+        last = (numbered.join(totals, "id").where(F.col("n") > F.col("total") - (size - 1))
+                .groupBy("id", "total").agg(F.array_sort(F.collect_list(F.struct("seq", "temperature"))).alias("last")))
+        return rows, last.join(skipped, "id", "left").select(
+            "id", (F.col("total") + F.coalesce("skipped", F.lit(0))).alias("readings"), "last")
+    return step
 
-def jump_finder(threshold: float):
-    """State function: a sensor's readings compared with the one before, across batches."""
-    def find(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(frames), ignore_index=True)
-        batch = batch[batch["temperature"].notna()].sort_values("seq", kind="mergesort")
-        if batch.empty:
-            return
-        before = state.get[0] if state.exists else None
-        previous = batch["temperature"].shift(1)
-        previous.iloc[0] = before if before is not None else float("nan")
-        jumps = batch.assign(previous_temp=previous)
-        jumps = jumps[(jumps["temperature"] - jumps["previous_temp"]).abs() >= threshold]
-        state.update((float(batch["temperature"].iloc[-1]),))
-        yield jumps.rename(columns={"temperature": "current_temp"})[JUMPS.fieldNames()]
-    return find
 
+def run_keyed_ordinal(readings: DataFrame, folder: str, checkpoint: str) -> None:
+    run_steps(readings, number_readings, "readings long", folder, checkpoint)
 
-def jump_alerts_writer(readings: DataFrame, out_root: str, checkpoint: str, threshold: float = 10.0):
-    alerts = readings.select("seq", "id", "temperature").groupBy("id").applyInPandasWithState(
-        jump_finder(threshold), JUMPS, LAST_STATE, "append", GroupStateTimeout.NoTimeout)
-    return (alerts.writeStream.format("parquet").outputMode("append")
-            .option("path", out_root).option("checkpointLocation", checkpoint))
 
+def run_jump_alerts(readings: DataFrame, folder: str, checkpoint: str, threshold: float = 10.0) -> None:
+    run_steps(readings, find_jumps(threshold), "last double", folder, checkpoint)
 
-def run_jump_alerts(spark: SparkSession, readings: DataFrame, out_root: str, checkpoint: str,
-                    threshold: float = 10.0) -> None:
-    ship_package(spark)
-    run_available_now(jump_alerts_writer(readings, out_root, checkpoint, threshold), checkpoint)
 
+def run_changelog(readings: DataFrame, folder: str, checkpoint: str) -> None:
+    run_steps(readings, change_log, "cnt long, total double, avg_temp double", folder, checkpoint)
 
-def sensor_jump_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Jumps of 10 degrees or more between a sensor's consecutive readings, from the stream."""
-    out = fresh_dir(spark, "jump-alerts")
-    run_jump_alerts(spark, stream_table(spark, tables_dir, "sensor_readings"), out,
-                    fresh_dir(spark, "jump-alerts-checkpoint"))
-    return spark.read.schema(JUMPS).parquet(out)
 
+def run_count_windows(readings: DataFrame, folder: str, checkpoint: str, size: int = 10, slide: int = 2) -> None:
+    run_steps(readings, sliding_means(size, slide), "readings long, last array<struct<seq:long,temperature:double>>",
+              folder, checkpoint)
 
-TIMER_ROWS = T.StructType([T.StructField("id", T.StringType()), T.StructField("armed_at", T.LongType()),
-                           T.StructField("fired_at", T.LongType()), T.StructField("kind", T.StringType()),
-                           T.StructField("as_of", T.LongType())])
-TIMER_STATE = T.StructType([T.StructField("last", T.DoubleType()), T.StructField("armed_at", T.LongType()),
-                            T.StructField("deadline", T.LongType())])
-SMALLEST_POSITIVE_DOUBLE = 4.9e-324  # initial "last" value: a first reading above 0 is a rise
 
+def read_rows(spark: SparkSession, folder: str, columns: str) -> DataFrame:
+    """The rows that a run has emitted so far."""
+    return read_epochs(spark, f"{folder}/rows", columns)
 
-def rising_timers(interval: int):
-    """State function: rise-armed, fall-cancelled timers of one sensor.
 
-    Emits each timer that fires inside the batch (``kind`` 'fired') and one
-    row with the sensor's pending timer after the batch (``kind`` 'pending',
-    null times when none), tagged with the last ``seq`` applied, so the
-    timers still pending when the input ends can be fired from the output.
-    """
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(frames), ignore_index=True)
-        batch = batch[batch["temperature"].notna()].sort_values("seq", kind="mergesort")
-        if batch.empty:
-            return
-        last, armed, deadline = state.get if state.exists else (SMALLEST_POSITIVE_DOUBLE, None, None)
-        sid = key[0]
-        fired = []
-        for ts, temp in zip(batch["ts"].tolist(), batch["temperature"].tolist()):
-            if deadline is not None and deadline <= ts:
-                fired.append((sid, armed, deadline, "fired", None))
-                armed = deadline = None
-            if temp > last and deadline is None:
-                armed, deadline = ts, ts + interval
-            elif temp < last:
-                armed = deadline = None
-            last = temp
-        state.update((last, armed, deadline))
-        rows = fired + [(sid, armed, deadline, "pending", int(batch["seq"].iloc[-1]))]
-        out = pd.DataFrame(rows, columns=TIMER_ROWS.fieldNames())
-        yield out.astype({"armed_at": "Int64", "fired_at": "Int64", "as_of": "Int64"})
-    return step
+def _streamed(spark: SparkSession, tables_dir: str, run: Callable[[DataFrame, str, str], None],
+              columns: str) -> DataFrame:
+    folder = fresh_dir(spark, "sensor-stream")
+    run(stream_table(spark, tables_dir, "sensor_readings"), folder, fresh_dir(spark, "sensor-stream-checkpoint"))
+    return read_rows(spark, folder, columns)
 
 
-def rising_alerts_writer(readings: DataFrame, out_root: str, checkpoint: str, interval: int = 10):
-    rows = readings.select("seq", "id", "ts", "temperature").groupBy("id").applyInPandasWithState(
-        rising_timers(interval), TIMER_ROWS, TIMER_STATE, "append", GroupStateTimeout.NoTimeout)
-    return (rows.writeStream.format("parquet").outputMode("append")
-            .option("path", out_root).option("checkpointLocation", checkpoint))
+def sensor_keyed_ordinal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings stream numbered per sensor."""
+    return _streamed(spark, tables_dir, run_keyed_ordinal, ORDINALS)
 
 
-def run_rising_alerts(spark: SparkSession, readings: DataFrame, out_root: str, checkpoint: str,
-                      interval: int = 10) -> None:
-    ship_package(spark)
-    run_available_now(rising_alerts_writer(readings, out_root, checkpoint, interval), checkpoint)
+def sensor_jump_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jumps of 10 degrees or more between a sensor's consecutive readings, from the stream."""
+    return _streamed(spark, tables_dir, run_jump_alerts, JUMPS)
 
 
-def fired_timers(spark: SparkSession, out_root: str) -> DataFrame:
-    """Timers fired during the stream, plus each sensor's last pending timer (fired at the end)."""
-    from pyspark.sql import functions as F
-    rows = spark.read.schema(TIMER_ROWS).parquet(out_root)
-    fired = rows.where(F.col("kind") == "fired").select("id", "armed_at", "fired_at")
-    final = (rows.where(F.col("kind") == "pending")
-             .groupBy("id").agg(F.max_by(F.struct("armed_at", "fired_at"), "as_of").alias("_p"))
-             .where(F.col("_p.fired_at").isNotNull())
-             .select("id", F.col("_p.armed_at").alias("armed_at"), F.col("_p.fired_at").alias("fired_at")))
-    return fired.unionByName(final)
+def sensor_changelog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a sensor's running count and mean, from the stream."""
+    return _streamed(spark, tables_dir, run_changelog, CHANGES)
 
 
-def sensor_rising_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rising-temperature timers run on the readings stream with per-sensor state."""
-    out = fresh_dir(spark, "rising-alerts")
-    run_rising_alerts(spark, stream_table(spark, tables_dir, "sensor_readings"), out,
-                      fresh_dir(spark, "rising-alerts-checkpoint"))
-    return fired_timers(spark, out)
+def sensor_count_window_avg_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On every second reading of a sensor the mean of its last ten, from the stream."""
+    return _streamed(spark, tables_dir, run_count_windows, MEANS)

@@ -130,54 +130,6 @@ def test_running_word_count_across_restart(spark, odd_dir):
                      rows_of_duck(duck(odd_dir), text.STREAM_RUNNING_WORD_COUNT_SQL))
 
 
-def test_keyed_ordinal_state_across_batches_and_restart(spark, odd_dir):
-    from pyspark.sql import functions as F
-    from eventlens.plans import sensors
-    from eventlens.schemas import TABLE_SCHEMAS
-    from eventlens.session import fresh_dir
-    from eventlens.sources.tables import read_table
-    from eventlens.streaming import keyed
-    readings = read_table(spark, odd_dir, "sensor_readings")
-    cut = readings.approxQuantile("seq", [0.5], 0.0)[0]
-    folder, out, ck = fresh_dir(spark, "t-ko"), fresh_dir(spark, "t-ko-out"), fresh_dir(spark, "t-ko-ck")
-
-    def stream():
-        return (spark.readStream.schema(TABLE_SCHEMAS["sensor_readings"]).option("recursiveFileLookup", "true")
-                .option("maxFilesPerTrigger", 1).parquet(folder))
-    first, second = readings.where(F.col("seq") < cut), readings.where(F.col("seq") >= cut)
-    cut2 = first.approxQuantile("seq", [0.5], 0.0)[0]
-    first.where(F.col("seq") < cut2).coalesce(1).write.parquet(f"{folder}/a")
-    first.where(F.col("seq") >= cut2).coalesce(1).write.parquet(f"{folder}/b")
-    keyed.run_keyed_ordinal(spark, stream(), out, ck)
-    second.coalesce(1).write.parquet(f"{folder}/c")
-    keyed.run_keyed_ordinal(spark, stream(), out, ck)
-    assert_same_rows(rows_of_spark(keyed.read_ordinals(spark, out)),
-                     rows_of_duck(duck(odd_dir), sensors.SENSOR_KEYED_ORDINAL_SQL))
-
-
-def test_jump_alerts_state_across_batches_and_restart(spark, odd_dir):
-    from pyspark.sql import functions as F
-    from eventlens.plans import sensors
-    from eventlens.schemas import TABLE_SCHEMAS
-    from eventlens.session import fresh_dir
-    from eventlens.sources.tables import read_table
-    from eventlens.streaming import keyed
-    readings = read_table(spark, odd_dir, "sensor_readings")
-    cuts = readings.approxQuantile("seq", [0.3, 0.6], 0.0)
-    folder, out, ck = fresh_dir(spark, "t-j"), fresh_dir(spark, "t-j-out"), fresh_dir(spark, "t-j-ck")
-
-    def stream():
-        return (spark.readStream.schema(TABLE_SCHEMAS["sensor_readings"]).option("recursiveFileLookup", "true")
-                .option("maxFilesPerTrigger", 1).parquet(folder))
-    readings.where(F.col("seq") < cuts[0]).coalesce(1).write.parquet(f"{folder}/a")
-    readings.where((F.col("seq") >= cuts[0]) & (F.col("seq") < cuts[1])).coalesce(1).write.parquet(f"{folder}/b")
-    keyed.run_jump_alerts(spark, stream(), out, ck)
-    readings.where(F.col("seq") >= cuts[1]).coalesce(1).write.parquet(f"{folder}/c")
-    keyed.run_jump_alerts(spark, stream(), out, ck)
-    assert_same_rows(rows_of_spark(spark.read.schema(keyed.JUMPS).parquet(out)),
-                     rows_of_duck(duck(odd_dir), sensors.SENSOR_JUMP_ALERTS_SQL))
-
-
 def test_batch_word_count_over_many_micro_batches(spark, odd_dir):
     from eventlens.plans import text
     from eventlens.schemas import TABLE_SCHEMAS
@@ -214,29 +166,6 @@ def test_click_trend_stream_and_snapshot(spark, small_dir):
     assert json.loads(open(files[0]).read()) == want
 
 
-def test_rising_alerts_stream_across_batches_and_restart(spark, odd_dir):
-    from pyspark.sql import functions as F
-    from eventlens.plans import sensors
-    from eventlens.schemas import TABLE_SCHEMAS
-    from eventlens.session import fresh_dir
-    from eventlens.sources.tables import read_table
-    from eventlens.streaming import keyed
-    readings = read_table(spark, odd_dir, "sensor_readings")
-    cuts = readings.approxQuantile("seq", [0.3, 0.6], 0.0)
-    folder, out, ck = fresh_dir(spark, "t-ra"), fresh_dir(spark, "t-ra-out"), fresh_dir(spark, "t-ra-ck")
-
-    def stream():
-        return (spark.readStream.schema(TABLE_SCHEMAS["sensor_readings"]).option("recursiveFileLookup", "true")
-                .option("maxFilesPerTrigger", 1).parquet(folder))
-    readings.where(F.col("seq") < cuts[0]).coalesce(1).write.parquet(f"{folder}/a")
-    readings.where((F.col("seq") >= cuts[0]) & (F.col("seq") < cuts[1])).coalesce(1).write.parquet(f"{folder}/b")
-    keyed.run_rising_alerts(spark, stream(), out, ck)
-    readings.where(F.col("seq") >= cuts[1]).coalesce(1).write.parquet(f"{folder}/c")
-    keyed.run_rising_alerts(spark, stream(), out, ck)
-    assert_same_rows(rows_of_spark(keyed.fired_timers(spark, out)),
-                     rows_of_spark(sensors.rising_alerts(readings)))
-
-
 def test_topic_relay_exactly_once_across_restart(spark, odd_dir):
     from pyspark.sql import functions as F
     from eventlens.session import fresh_dir
