@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from eventlens.operators.ingest import sensor_file_readings
 from eventlens.operators.ordered import (global_positions, global_running_max_before, next_in_order,
                                         previous_in_order, running_in_order, slice_bounds, trailing_rows, zip_in_order)
-from eventlens.session import ship_package
+from eventlens.session import fresh_dir, ship_package
 from eventlens.sources.tables import read_table
 
 
@@ -146,8 +146,17 @@ def threshold_split(df: DataFrame, threshold: float = 30.0) -> DataFrame:
         F.when(F.col("temperature") > threshold, F.lit("high")).otherwise(F.lit("low")).alias("tag"))
 
 
+def write_split(tagged: DataFrame, folder: str) -> None:
+    """Write ``high`` and ``low`` readings as two outputs, ``tag=high`` and ``tag=low``, in one pass."""
+    tagged.write.partitionBy("tag").parquet(folder)
+
+
 def sensor_threshold_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return threshold_split(readings(spark, tables_dir))
+    """Readings routed to a high and a low output; both read back."""
+    folder = fresh_dir(spark, "temperature-split")
+    tagged = threshold_split(readings(spark, tables_dir))
+    write_split(tagged, folder)
+    return spark.read.schema(tagged.schema).parquet(folder)
 
 
 SENSOR_THRESHOLD_SPLIT_SQL = """

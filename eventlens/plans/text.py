@@ -121,12 +121,13 @@ def sliding_word_counts(lines: DataFrame, length: int = 9, slide: int = 3) -> Da
     """Word counts per sliding arrival window (each line falls in length/slide windows).
 
     Tokens are counted per (word, slide-sized step) first, so each input row is
-    expanded into windows only after aggregation.
+    expanded into windows only after aggregation.  Works on a stream whose
+    ``arrival_ts`` has a watermark, too.
     """
     step = F.window("arrival_ts", f"{slide} seconds")
     per_step = (tokens(lines, "arrival_ts").groupBy("word", step.alias("s"))
                 .agg(F.count(F.lit(1)).alias("n")))
-    win = F.window(F.col("s.start"), f"{length} seconds", f"{slide} seconds")
+    win = F.window(F.col("s"), f"{length} seconds", f"{slide} seconds")
     return (per_step.groupBy("word", win.alias("w")).agg(F.sum("n").alias("count"))
             .select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count"))
 

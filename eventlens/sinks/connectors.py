@@ -3,23 +3,16 @@
 Each sink is split into a *payload* (a DataFrame built from column
 expressions, testable anywhere) and a *transport*.  Topics use Spark's own
 Kafka sink when the Kafka connector is on the classpath.  Key-value stores and
-search indexes take a caller-supplied client factory, called once per
-partition on the executors; rows are sent in bounded batches and the client is
-closed even when a send fails.
+search indexes are written through ``eventlens.sinks.stores``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.formatting import decimal_text, sensor_record_text
 
-SEND_BATCH = 500
-
-
 # --- payloads ---------------------------------------------------------------------
 
 def latest_by_key(df: DataFrame, key: str, value: str, order: str) -> DataFrame:
@@ -74,53 +67,6 @@ def read_topic(spark, bootstrap_servers: str, topic: str) -> DataFrame:
             .select(F.col("value").cast("string").alias("value"), "partition", "offset", "timestamp"))
 
 
-def send_partitions(df: DataFrame, client_factory: Callable[[], object],
-                    send: Callable[[object, list], None], batch: int = SEND_BATCH) -> None:
-    """Send every row to an external system, one client per partition.
-
-    ``client_factory()`` runs on the executor; ``send(client, rows)`` gets at
-    most ``batch`` rows at a time; the client's ``close()`` runs at the end of
-    the partition, also after a failure.
-    """
-    def run(rows: Iterable) -> None:
-        client = client_factory()
-        try:
-            buf = []
-            for r in rows:
-                buf.append(r.asDict())
-                if len(buf) >= batch:
-                    send(client, buf)
-                    buf = []
-            if buf:
-                send(client, buf)
-        finally:
-            close = getattr(client, "close", None)
-            if close:
-                close()
-
-    df.foreachPartition(run)
-
-
-def hset_sender(hash_name: str) -> Callable[[object, list], None]:
-    """``send`` for a Redis-style client with ``hset(name, mapping=...)``."""
-    def send(client, rows: list) -> None:
-        client.hset(hash_name, mapping={r["field"]: r["value"] for r in rows})
-    return send
-
-
-def bulk_index_sender(index: str) -> Callable[[object, list], None]:
-    """``send`` for a search client with ``bulk(operations)``; no document ids."""
-    import json
-
-    def send(client, rows: list) -> None:
-        ops = []
-        for r in rows:
-            ops.append({"index": {"_index": index}})
-            ops.append(json.loads(r["doc"]))
-        client.bulk(operations=ops)
-    return send
-
-
 def csv_relay(messages: DataFrame, schema: str, condition: Column | None = None,
               columns: list[str] | None = None, options: dict | None = None) -> DataFrame:
     """Decode CSV ``value`` messages, filter and project them, encode the result as CSV.

@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from eventlens.plans.sensors import late_status
 from eventlens.session import fresh_dir
 from eventlens.sources.tables import stream_table
-from eventlens.streaming.runner import read_epochs, read_written, run_available_now, write_epoch
+from eventlens.streaming.runner import LAST_SECOND, end_stream, read_epochs, read_written, run_available_now, write_epoch
 
 TAGGED = "seq long, id string, ts long, temperature double, window_start long, status string"
 CLOCK = "largest long, epoch long"
 WINDOW_ROWS = "id string, window_end timestamp, cnt long, avg_temp double"
 VERSIONS = "id string, window_start long, coldest struct<temperature:double,seq:long,ts:long>, versions long, epoch long"
-LAST_SECOND = 7_258_118_400  # year 2200, which every time type still holds
 
 
 def run_late_routing(readings: DataFrame, folder: str, checkpoint: str, seconds: int, delay: int = 2,
@@ -56,14 +55,9 @@ def read_routed(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
 
 def end_readings(spark: SparkSession, folder: str) -> None:
-    """Declare that no more readings come, so that the next run closes all open windows.
-
-    Writes one row without a sensor at the end of time, which moves the watermark there.
-    """
-    (spark.range(1).select(F.lit(-1).cast("long").alias("seq"), F.lit(None).cast("string").alias("id"),
-                           F.lit(LAST_SECOND).cast("long").alias("ts"), F.lit(0.0).alias("temperature"),
-                           F.lit(LAST_SECOND).cast("long").alias("window_start"), F.lit("end").alias("status"))
-     .write.mode("overwrite").parquet(f"{folder}/accepted/end"))
+    """Declare that no more readings come, so that the next run closes all open windows."""
+    end_stream(spark, f"{folder}/accepted", TAGGED,
+               {"seq": -1, "ts": LAST_SECOND, "temperature": 0.0, "window_start": LAST_SECOND, "status": "end"})
 
 
 def accepted_stream(spark: SparkSession, folder: str, delay: int) -> DataFrame:

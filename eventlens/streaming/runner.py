@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 DEFAULT_TIMEOUT_S = 900
+LAST_SECOND = 7_258_118_400  # year 2200, which every time type still holds
 
 
 def run_available_now(writer: DataStreamWriter, checkpoint: str,
@@ -105,3 +106,22 @@ def wait_for_batches(query: StreamingQuery, batches: int, timeout_s: int = DEFAU
             return
         time.sleep(poll_s)
     raise TimeoutError(f"fewer than {batches} micro-batches within {timeout_s} s")
+
+
+def end_stream(spark: SparkSession, folder: str, columns: str, last: dict) -> None:
+    """Let streams with ``end_marks`` in ``folder`` end: their next run also reads the row ``last``.
+
+    A row at ``LAST_SECOND`` moves the watermark there, which closes every
+    window and fires every timer that is still open.
+    """
+    _write_marks(spark, folder, columns, "end", [last])
+
+
+def end_marks(spark: SparkSession, folder: str, columns: str) -> DataFrame:
+    """A stream of ``columns`` that stays empty until ``end_stream``; union it with the rows it shall end."""
+    _write_marks(spark, folder, columns, "none", [])
+    return spark.readStream.schema(columns).option("recursiveFileLookup", "true").parquet(folder)
+
+
+def _write_marks(spark: SparkSession, folder: str, columns: str, name: str, rows: list[dict]) -> None:
+    spark.createDataFrame(rows, columns).write.mode("ignore").parquet(f"{folder}/{name}")

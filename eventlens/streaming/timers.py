@@ -20,13 +20,13 @@ from pyspark.sql.streaming import StatefulProcessor
 
 from eventlens.session import fresh_dir, ship_package
 from eventlens.sources.tables import stream_table
-from eventlens.streaming.event_time import LAST_SECOND
-from eventlens.streaming.runner import run_available_now
+from eventlens.streaming.runner import LAST_SECOND, end_marks, end_stream, run_available_now
 
 STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 TIMER_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SMALLEST_POSITIVE_DOUBLE = 4.9e-324
 
+READINGS = "seq long, id string, ts long, temperature double"
 CALLBACKS = "id string, ts long, id_length int, registrations long, kind string"
 ALERTS = "id string, armed_at long, fired_at long, kind string"
 
@@ -129,16 +129,9 @@ class RisingAlerts(StatefulProcessor):
         return pd.DataFrame({"id": key[0], "armed_at": armed_at, "fired_at": armed_at + self.interval, "kind": "alert"})
 
 
-def _mark(spark: SparkSession, folder: str, name: str, rows: int) -> None:
-    """Write ``rows`` readings without a sensor at the end of time."""
-    marks = spark.range(rows).select(F.lit(-1).cast("long").alias("seq"), F.lit(None).cast("string").alias("id"),
-                                     F.lit(LAST_SECOND).cast("long").alias("ts"), F.lit(None).cast("double").alias("temperature"))
-    marks.write.mode("ignore").parquet(f"{folder}/marks/{name}")
-
-
 def end_readings(spark: SparkSession, folder: str) -> None:
     """Declare that no more readings come, so that the next run fires all timers."""
-    _mark(spark, folder, "end", 1)
+    end_stream(spark, f"{folder}/marks", READINGS, {"seq": -1, "ts": LAST_SECOND})
 
 
 def run_timers(readings: DataFrame, processor: StatefulProcessor, columns: str, folder: str, checkpoint: str,
@@ -151,11 +144,8 @@ def run_timers(readings: DataFrame, processor: StatefulProcessor, columns: str,
     """
     spark = readings.sparkSession
     ship_package(spark)
-    _mark(spark, folder, "none", 0)
-    columns_in = ["seq", "id", "ts", "temperature"]
-    marks = (spark.readStream.schema(readings.select(columns_in).schema).option("recursiveFileLookup", "true")
-             .parquet(f"{folder}/marks"))
-    timed = (readings.select(columns_in).union(marks).withColumn("time", F.timestamp_seconds("ts"))
+    marks = end_marks(spark, f"{folder}/marks", READINGS)
+    timed = (readings.select("seq", "id", "ts", "temperature").union(marks).withColumn("time", F.timestamp_seconds("ts"))
              .withWatermark("time", f"{delay} seconds"))
     rows = timed.groupBy("id").transformWithStateInPandas(processor, columns, "append", "EventTime")
     before = spark.conf.get(STORE_CONF)
