@@ -29,12 +29,14 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         small = (large.join(parents, "v").select(F.explode(F.array("v", "u")).alias("v"), F.col("m").alias("u"))
                  .where("u < v").distinct())
         edges = _saved(small)
-        roots = edges.select(F.col("u").alias("v")).distinct()
-        unfinished = (edges.join(roots, "v", "left_semi").select("v")
-                      .union(edges.groupBy("v").count().where("count > 1").select("v")))
-        if unfinished.isEmpty():
+        roles = edges.select(F.explode(F.array(
+            F.struct(F.col("v").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below")),
+            F.struct(F.col("u").alias("node"), F.lit(0).alias("above"), F.lit(1).alias("below")))).alias("r"))
+        unfinished = (roles.groupBy("r.node").agg(F.sum("r.above").alias("above"), F.max("r.below").alias("below"))
+                      .where("above > 1 or above = 1 and below = 1"))
+        if unfinished.limit(1).count() == 0:
             stars = edges.select(F.col("v").alias("node"), F.col("u").alias("component"))
-            return stars.union(roots.select("v", "v"))
+            return stars.union(edges.select("u", "u").distinct())
 
 
 def _saved(edges: DataFrame) -> DataFrame:

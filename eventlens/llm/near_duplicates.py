@@ -178,16 +178,15 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     holders = (texts.groupBy("content").agg(F.min("row").alias("row"))
                .join(members.select("content").distinct(), "content").select("row"))
     vectors = _saved(_vectors(source, holders, rare), "shingle-vectors")
-    links, classes = None, members.select(F.col("content").alias("node"), F.col("content").alias("component")).limit(0)
-    for _ in range(ANCHORS):
-        members, pairs = _next_anchors(members, classes)
-        found = _saved(_similar(pairs, vectors, threshold), "similar-texts")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            classes = connected_components(links, "a", "b")
+    links = spark.createDataFrame([], "a binary, b binary, round int")
+    for number in range(ANCHORS):
+        members, pairs = _next_anchors(members, _first_anchors(links))
+        links = links.union(_saved(_similar(pairs, vectors, threshold), "similar-texts").withColumn("round", F.lit(number)))
+    links = links.select("a", "b")
+    classes = connected_components(links, "a", "b")
     found = _saved(_similar_across_classes(_cells(members, classes), distinct, vectors, threshold), "similar-texts")
     if not found.isEmpty():
-        classes = connected_components(found if links is None else links.union(found), "a", "b")
+        classes = connected_components(links.union(found), "a", "b")
 
     named = (texts.join(classes.withColumnRenamed("node", "content"), "content", "left")
              .withColumn("class", F.coalesce("component", "content")))
@@ -251,6 +250,15 @@ def _with_components(members: DataFrame, classes: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "content")))
 
 
+def _first_anchors(links: DataFrame) -> DataFrame:
+    """``(node, component)``: texts with the first anchor they are similar to, as a stand-in for their class.
+
+    It may cut a class into parts, which then costs some comparisons but loses none.
+    """
+    return links.groupBy(F.col("a").alias("node")).agg(F.min(F.struct("round", "b")).alias("first")).select(
+        "node", F.col("first.b").alias("component"))
+
+
 def _next_anchors(members: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs ``(a, b)`` of texts with their buckets' anchors, and the members left for the next anchors.
 
