@@ -8,6 +8,7 @@ word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -96,6 +97,17 @@ class Block:
         return mix(raw + (ends - starts).astype(np.uint64))
 
 
+def free_unused_memory() -> None:
+    """Give memory that earlier tasks of this process no longer use back to the system.
+
+    Workers outlive their tasks, and allocators keep what was freed.
+    """
+    Block._powers = Block._inverses = np.zeros(0, np.uint64)
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def is_continuation(data: np.ndarray) -> np.ndarray:
     """Marks the bytes that continue a UTF-8 character, so the others count code points."""
     return (data & 0xC0) == 0x80

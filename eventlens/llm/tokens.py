@@ -16,7 +16,9 @@ import functools
 import os
 import re
 
-REMEMBERED_UNITS = 1_500_000
+from eventlens.llm.text_blocks import free_unused_memory
+
+REMEMBERED_UNITS = 600_000
 LONGEST_REMEMBERED = 48
 
 _AFTER_SPACE = re.compile(r"\s ")
@@ -26,10 +28,16 @@ _LAST_SIGNS = re.compile(r"(?<=[A-Za-z])[!-/:-@\[-`{-~]+\Z")
 
 
 class _Units(dict):
-    """Packed ids of the units met so far; ``before`` stands before each unit."""
+    """Packed ids of units met before; ``before`` stands before each unit.
+
+    It remembers the first ``REMEMBERED_UNITS``, among which common ones are, and starts
+    afresh once it has missed as many since.  So both tables of an encoder take about
+    220 MB at most.
+    """
 
     def __init__(self, tokenizer, before: str, signs: _Units | None = None):
         self.tokenizer, self.before, self.signs = tokenizer, before, self if signs is None else signs
+        self.missed = 0
         self.whole = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.any_case = self.encoded("ABC'S XYZ") == self.encoded("abc's xyz")
 
@@ -38,22 +46,29 @@ class _Units(dict):
         return array.array("I", ids).tobytes()
 
     def __missing__(self, unit: str) -> bytes:
+        packed = self.new(unit)
+        if len(unit) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_UNITS:
+                self.missed += 1
+                if self.missed < REMEMBERED_UNITS:
+                    return packed
+                self.missed = 0
+                self.clear()
+            self[unit] = packed
+        return packed
+
+    def new(self, unit: str) -> bytes:
+        """The ids of a unit, put together from those of its parts where it has any."""
         if any(token in unit for token in self.whole):
             return self.encoded(self.before + unit)
         first, *lines = _LINE_BREAK.split(unit)
         if lines:
             return self[first] + b"".join(self.signs["\n"] + self.signs[line] for line in lines)
         if last := _LAST_SIGNS.search(unit):
-            packed = self[unit[:last.start()]] + self.signs[last[0]]
-        elif self.any_case and unit.isascii() and (lower := unit.lower()) != unit:
-            packed = self[lower]
-        else:
-            packed = self.encoded(self.before + unit)
-        if len(unit) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_UNITS:
-                self.clear()
-            self[unit] = packed
-        return packed
+            return self[unit[:last.start()]] + self.signs[last[0]]
+        if self.any_case and unit.isascii() and (lower := unit.lower()) != unit:
+            return self[lower]
+        return self.encoded(self.before + unit)
 
 
 class TextEncoder:
@@ -75,6 +90,7 @@ class TextEncoder:
 @functools.cache
 def encoder(path: str) -> TextEncoder:
     """This process's encoder for a tokenizer file."""
+    free_unused_memory()
     return TextEncoder(path)
 
 

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from eventlens.llm import tokens
 from eventlens.llm.packing import pack_documents, plan_bins
 from eventlens.llm.token_files import (TokenFileReader, TokenFileWriter, read_token_files,
                                        write_token_files)
@@ -47,6 +48,15 @@ def test_thousands_of_lines_without_spaces(name):
     assert np.frombuffer(encoder(tokenizer_file(name)).encode(text), "<u4").tolist() == direct(name, text, 0)[:-1]
 
 
+def test_remembers_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_UNITS", 50)
+    units = tokens.TextEncoder(tokenizer_file("word_bpe_49k.json"))
+    for start in range(0, 400, 40):
+        text = " ".join(f"word{i % 170}." for i in range(start, start + 100))
+        assert np.frombuffer(units.encode(text), "<u4").tolist() == direct("word_bpe_49k.json", text, 0)[:-1]
+        assert len(units.later) <= 50 and len(units.first) <= 50
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(0, 9), min_size=33, max_size=33))
 def test_plan_holds_every_piece_once_without_gaps(counts):
