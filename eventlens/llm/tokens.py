@@ -18,7 +18,7 @@ import re
 
 from eventlens.llm.text_blocks import free_unused_memory
 
-REMEMBERED_UNITS = 600_000
+REMEMBERED_UNITS = 1_000_000
 LONGEST_REMEMBERED = 48
 
 _AFTER_SPACE = re.compile(r"\s ")
@@ -32,7 +32,7 @@ class _Units(dict):
 
     It remembers the first ``REMEMBERED_UNITS``, among which common ones are, and starts
     afresh once it has missed as many since.  So both tables of an encoder take about
-    220 MB at most.
+    370 MB at most.
     """
 
     def __init__(self, tokenizer, before: str, signs: _Units | None = None):
