@@ -1,10 +1,15 @@
 """Finds leaked credentials in texts with built-in functions and a random forest.
 
-A regular expression proposes long runs of key characters that hold a digit.
-Most of these are identifiers, checksums or numbers, so a random forest trained
-on labelled findings removes them.  It sees the candidate's length, how often
-the character class changes, how much of it dictionary words cover, the words
-before it and the path of its source.
+Regular expressions propose candidates of four kinds: values assigned to a name
+such as ``password`` or ``api_key``, passwords inside URLs, keys with a known
+prefix, and long runs of key characters.  Most of these are identifiers,
+checksums, numbers or ordinary words, so a random forest trained on labelled
+findings removes them.  It sees the candidate's length, how often the character
+class changes, how much of it dictionary words cover, the words before it and
+the path of its source.
+
+A password made of lower-case letters alone looks like any word and is not
+reported.
 """
 
 from __future__ import annotations
@@ -16,11 +21,25 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.spans import matches
+from eventlens.llm.spans import CONTEXT_CHARS, let, matches
 from eventlens.llm.text_blocks import quoted
 from eventlens.sources.tables import read_table
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+SECRET_WORD = (r"(?i:token|secret|passw(?:or)?d|passwd|pwd|api[_ -]?key|access[_ -]?key|private[_ -]?key|"
+               r"auth(?!or(?!iz))|bearer|credential)")
+ASSIGNMENT = SECRET_WORD + r"[A-Za-z0-9_-]{0,20}[\"'`]?\s{0,3}[:=]>?\s{0,3}"
+IN_URL = r"://[^\s/:@\"'?#]{0,100}+:(?=[^\s/@\"']{6,200}@)"
+KEY_PREFIX = (r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|sk-|npm_|hf_|"
+              r"eyJ[A-Za-z0-9_-]{8,}\.eyJ)")
+RUN = r"[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=\"'`-]))?+(?![\"'`]?\s{0,3}=)"
+
+#: Each candidate may start with the name or address before the value, which ``LEAD`` matches.
+CANDIDATE = "|".join([
+    ASSIGNMENT + r"(?:[\"'`][^\s\"'`]{8,}|[^\s\"'`,;]{7,}[^\s\"'`,;:.)\]}>])",
+    IN_URL + r"[^\s/@\"']+",
+    r"(?<![A-Za-z0-9+/_-])" + KEY_PREFIX + r"[A-Za-z0-9_.-]{11,}[A-Za-z0-9_-]",
+    r"(?<![A-Za-z0-9+/_-])(?:(?<=[=\"'`])|(?=[A-Za-z+/_-]*+[0-9]))" + RUN])
+LEAD = rf"^(?:{ASSIGNMENT}[\"'`]?|://[^\s/:@]*+:)(?=.{{6}})"
 
 DICTIONARY = ("access account address admin api app article asset auth backup base bucket build cache client "
               "cluster code color config content control data date default demo device document download error "
@@ -32,13 +51,14 @@ DICTIONARY = ("access account address admin api app article asset auth backup ba
               "string style system table target task template test text theme thread time title token type "
               "update upload user value version video view web widget window word").split()
 
-NEAR_SECRET = r"(?i)(?:token|secret|passw(?:or)?d|api[_ -]?key|auth|bearer|credential|private[_ -]?key)"
 NEAR_OTHER = r"(?i)(?<![a-z])(?:commit|revision|sha-?\d*|md5|checksum|digest|uuid|guid|etag|order|invoice|phone|card|isbn|serial|id)\b"
-ASSIGNED = r"[:=]\s*[\"'`]?$"
+ASSIGNED = r"[:=]>?\s*[\"'`]?$"
+ENVIRONMENT = r"(?<![A-Za-z0-9_])[A-Z][A-Z0-9_]{2,}=[\"'`]?$"
+REFERENCE = r"^(?:[$%]?[{<(\[]|\$[A-Za-z_]|[A-Za-z_.]+[(\[]|https?:|[*.xX-]+$)"
 TRIAL_PATH = r"(?i)(?:test|example|sample|fixture|mock|docs?)(?:[/._-]|$)"
 
-FEATURES = ["length", "changes", "digits", "distinct", "hex", "covered", "near_secret", "near_other",
-            "assigned", "trial_path"]
+FEATURES = ["length", "changes", "digits", "distinct", "signs", "capitals", "hex", "covered", "near_secret",
+            "near_other", "assigned", "environment", "in_url", "prefixed", "reference", "trial_path"]
 
 
 def with_features(findings: DataFrame) -> DataFrame:
@@ -47,23 +67,29 @@ def with_features(findings: DataFrame) -> DataFrame:
     size = F.length(value)
     runs = F.length(F.regexp_replace(value, "[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+", "x"))
     uncovered = F.length(F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True)), ""))
+    share = lambda signs: F.length(F.regexp_replace(value, f"[^{signs}]", "")) / size
     flag = lambda condition: F.coalesce(condition, F.lit(False)).cast("double")
     return findings.withColumns({
         "length": F.log2(size), "changes": runs / size,
-        "digits": F.length(F.regexp_replace(value, "[^0-9]", "")) / size,
+        "digits": share("0-9"), "capitals": share("A-Z"),
+        "signs": F.length(F.regexp_replace(value, "[A-Za-z0-9]", "")) / size,
         "distinct": F.size(F.array_distinct(F.split(value, ""))) / F.least(size, F.lit(40)),
         "hex": flag(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$") & value.rlike("(?i)[a-f]")),
         "covered": (size - uncovered) / size,
-        "near_secret": flag(before.rlike(NEAR_SECRET)), "near_other": flag(before.rlike(NEAR_OTHER)),
-        "assigned": flag(before.rlike(ASSIGNED)), "trial_path": flag(F.col("path").rlike(TRIAL_PATH))})
+        "near_secret": flag(before.rlike(SECRET_WORD)), "near_other": flag(before.rlike(NEAR_OTHER)),
+        "assigned": flag(before.rlike(ASSIGNED)), "environment": flag(before.rlike(ENVIRONMENT)),
+        "in_url": flag(before.rlike(r"://[^\s/:@]*:$")), "prefixed": flag(value.rlike("^" + KEY_PREFIX)),
+        "reference": flag(value.rlike(REFERENCE)), "trial_path": flag(F.col("path").rlike(TRIAL_PATH))})
 
 
-def invented_findings(spark: SparkSession, rows: int = 6000, seed: int = 7) -> DataFrame:
+def invented_findings(spark: SparkSession, rows: int = 12000, seed: int = 7) -> DataFrame:
     """Labelled findings for training: ``rows`` invented candidates with their context.
 
-    Half are credentials of common shapes.  The others are checksums, numbers,
-    identifiers, placeholders and file names.  All values are made up from
-    hashes of the row number, so equal arguments give equal rows.
+    Half are credentials of common shapes: after a secret word, in a URL, in an
+    environment variable, or with a known prefix anywhere.  The others are
+    checksums, numbers, identifiers, placeholders and file names anywhere, and
+    ordinary words and references after a secret word.  All values are made up
+    from hashes of the row number, so equal arguments give equal rows.
     """
     def part(name: str) -> Column:
         return F.sha2(F.concat_ws(":", "id", F.lit(f"{seed}-{name}")), 256)
@@ -71,42 +97,72 @@ def invented_findings(spark: SparkSession, rows: int = 6000, seed: int = 7) -> D
     def number(name: str, below: int) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(f"{seed}-{name}")), F.lit(below)).cast("int")
 
+    def one_of(name: str, choices: list[Column]) -> Column:
+        return F.element_at(F.array(*choices), number(name, len(choices)) + 1)
+
     def pick(name: str, choices: list[str]) -> Column:
-        return F.element_at(F.array(*map(F.lit, choices)), number(name, len(choices)) + 1)
+        return one_of(name, [F.lit(choice) for choice in choices])
 
     def word(name: str) -> Column:
-        return F.initcap(pick(name, DICTIONARY))
+        return pick(name, DICTIONARY)
 
-    def shape(name: str, shapes: list[Column]) -> Column:
-        return F.element_at(F.array(*shapes), number(name, len(shapes)) + 1)
+    def case(value: Column, before: Column) -> Column:
+        return F.struct(value.alias("value"), F.concat(F.lit("some words "), before).alias("before"))
 
     random64 = F.translate(F.base64(F.unhex(part("b"))), "=", "")
+    letters = F.concat(*[F.regexp_replace(F.base64(F.unhex(part(n))), "[^A-Za-z]", "") for n in ("l1", "l2")])
     size = 20 + number("size", 21)
-    hexes = F.substring(part("h"), F.lit(1), F.element_at(F.array(*map(F.lit, (32, 40, 40, 64))), number("hex", 4) + 1))
-    secret = shape("secret", [hexes, hexes, F.substring(random64, F.lit(1), size),
-                              F.concat(pick("mark", ["sk_live_", "key-", "tok_", "pat_"]), F.substring(random64, F.lit(1), size))])
-    digits = F.substring(F.translate(part("n"), "abcdef", "135790"), F.lit(1), 16 + number("digits", 5))
-    plain = shape("plain", [
-        hexes, digits, digits,
-        F.concat(word("w1"), word("w2"), word("w3"), word("w4"), number("w5", 99).cast("string")),
-        F.concat_ws("_", F.lower(word("v1")), F.lower(word("v2")), F.lower(word("v3")), (2000 + number("v4", 40)).cast("string")),
-        F.concat_ws("-", F.substring(part("u"), 1, 8), F.substring(part("u"), 9, 4), F.substring(part("u"), 13, 4),
-                    F.substring(part("u"), 17, 4), F.substring(part("u"), 21, 12)),
-        F.concat(F.repeat(pick("x", ["x", "X", "0", "1234"]), 10), F.lit("0123456789")),
-        F.concat(F.lit("/"), F.lower(word("p1")), F.lit("/"), F.lower(word("p2")), F.lit("/"), F.lower(word("p3")), number("p4", 999).cast("string"))])
-    name = pick("name", ["token", "secret", "password", "api_key", "auth", "bearer", "private_key", "credential", "TOKEN"])
-    sign = pick("sign", [' = "', "=", ": ", ":'", '="', " "])
-    other = pick("other", ["commit ", "sha256: ", "md5=", "uuid=", "order ", "id: ", "see ", "the ", "and ", "etag: \"", "file ", ", ", ""])
-    made_up = number("trial", 10)
-    return (spark.range(rows).withColumn("secret", (F.col("id") % 2).cast("double"))
-            .select("secret", F.when(F.col("secret") == 1, secret).otherwise(plain).alias("value"),
-                    F.when(F.col("secret") == 1, F.concat(F.lit("some words "), name, sign))
-                    .otherwise(F.concat(F.lit("some words "), F.when(number("bait", 12) == 0, F.lit("token ")).otherwise(""), other)).alias("before"),
-                    F.when(made_up < F.when(F.col("secret") == 1, 1).otherwise(4), F.lit("app/tests/fixture.py"))
+    hexes = F.substring(part("h"), F.lit(1), one_of("hex", [F.lit(n) for n in (32, 40, 40, 64)]))
+    digits = F.substring(F.translate(part("n"), "abcdef", "135790"), F.lit(1), 8 + number("digits", 13))
+    key = one_of("key", [hexes, F.substring(random64, F.lit(1), size), F.substring(letters, F.lit(1), size)])
+    prefixed = one_of("prefixed", [
+        F.concat(pick("mark", ["sk_live_", "sk_test_", "ghp_", "gho_", "glpat-", "xoxb-", "npm_", "hf_", "sk-", "AIza"]), key),
+        F.concat(pick("cloud", ["AKIA", "ASIA"]), F.upper(F.substring(letters, F.lit(1), F.lit(16))))])
+    syllables = F.concat(*[pick(f"s{i}", "ba cor di fen gu hal ki lo mer nu pol ri sta tor ve wu".split()) for i in range(3)])
+    sign = pick("mark2", list("!$#@%&*-_.?"))
+    password = one_of("password", [
+        F.concat(syllables, (1900 + number("year", 140)).cast("string")),
+        F.concat(F.initcap(syllables), sign, number("tail", 9999).cast("string")),
+        F.concat(F.translate(F.initcap(syllables), "aeio", "4310"), sign, number("tail", 99).cast("string")),
+        F.concat(F.substring(random64, F.lit(1), 4 + number("p1", 6)), sign, F.substring(part("p"), F.lit(1), F.lit(5)))])
+    name = pick("name", ["token", "secret", "password", "api_key", "auth", "bearer", "private_key", "credential", "TOKEN",
+                         "PASSWORD", "client_secret", "access_key"])
+    named = F.concat(name, pick("sign", [' = "', "=", ": ", ": '", '="', '": "']))
+    spoken = F.concat(name, F.lit(" "))
+    variable = F.concat(pick("export", ["export ", "", "set "]), F.upper(syllables), pick("v", ["=", '="']))
+    address = F.concat(pick("scheme", ["postgres", "mysql", "https", "redis", "amqp"]), F.lit("://"), word("user"), F.lit(":"))
+    other = pick("other", ["commit ", "sha256: ", "md5=", "uuid=", "order ", "id: ", "see ", "the ", "and ", "etag: \"", "file ",
+                           ", ", "", "COMMIT=", "BUILD_ID=", "SHA256=", "revision = \"", "name=\"", "href=\""])
+    anywhere = F.concat(F.when(number("bait", 12) == 0, F.lit("token ")).otherwise(""), other)
+    secret = one_of("secret", [case(key, named), case(key, named), case(key, spoken), case(password, named), case(password, named),
+                               case(one_of("in_url", [password, key]), address), case(key, variable),
+                               case(prefixed, one_of("place", [anywhere, named, variable]))])
+    joined = F.concat(F.initcap(word("w1")), F.initcap(word("w2")), F.initcap(word("w3")), F.initcap(word("w4")))
+    snake = F.concat_ws("_", word("v1"), word("v2"), word("v3"))
+    path = F.concat(F.lit("/"), word("p1"), F.lit("/"), word("p2"), F.lit("/"), word("p3"))
+    count = number("count", 999).cast("string")
+    uuid = F.concat_ws("-", *[F.substring(part("u"), at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
+    common = one_of("common", [
+        F.concat(syllables, pick("ending", ["en", "lich", "mente", "ing", "tion"])), F.concat(syllables, F.lit("-"), word("c1")),
+        snake, joined, F.concat_ws(".", word("v1"), word("v2"), word("v3")), digits, path])
+    reference = one_of("reference", [
+        F.concat(F.lit("${"), F.upper(snake), F.lit("}")), F.concat(F.lit("{{"), snake, F.lit("}}")), F.concat(F.lit("<your-"), word("r1"), F.lit(">")),
+        F.concat(word("r1"), F.lit("."), word("r2"), F.lit("(")), F.repeat(pick("star", ["*", "x", "."]), 8 + number("stars", 9)),
+        F.concat(F.lit("https://"), word("r1"), F.lit(".org/"), word("r2"))])
+    plain = one_of("plain", [
+        case(hexes, other), case(hexes, other), case(digits, anywhere), case(uuid, anywhere), case(F.concat(joined, count), anywhere),
+        case(F.concat_ws("_", snake, count), anywhere), case(F.concat(path, count), anywhere),
+        case(F.concat(F.repeat(pick("x", ["x", "X", "0", "1234"]), 10), F.lit("0123456789")), one_of("xs", [anywhere, named])),
+        case(common, named), case(common, named), case(reference, named), case(joined, variable)])
+    labelled = F.col("id") % 2
+    return (spark.range(rows).withColumn("secret", labelled.cast("double"))
+            .withColumn("case", F.when(labelled == 1, secret).otherwise(plain))
+            .select("secret", "case.value", "case.before",
+                    F.when(number("trial", 10) < F.when(labelled == 1, 1).otherwise(4), F.lit("app/tests/fixture.py"))
                     .otherwise(F.lit("app/settings.py")).alias("path")))
 
 
-def train_filter(findings: DataFrame, trees: int = 20, depth: int = 7, seed: int = 7) -> PipelineModel:
+def train_filter(findings: DataFrame, trees: int = 30, depth: int = 10, seed: int = 7) -> PipelineModel:
     """A random forest over labelled findings ``(value, before, path, secret)``; ``secret`` is 0 or 1."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
@@ -114,6 +170,16 @@ def train_filter(findings: DataFrame, trees: int = 20, depth: int = 7, seed: int
     ]).fit(with_features(findings))
 
 
+def candidates(text: Column) -> Column:
+    """Every candidate in a text with its place and the characters before it."""
+    def value_only(m: Column) -> Column:
+        return let(F.regexp_extract(m["value"], LEAD, 0), lambda lead: F.struct(
+            (m["start"] + F.length(lead)).alias("start"), m["end"].alias("end"),
+            F.substring(m["value"], F.length(lead) + 1, F.length(m["value"])).alias("value"),
+            F.right(F.concat(m["before"], lead), F.lit(CONTEXT_CHARS)).alias("before")))
+    return F.transform(matches(text, CANDIDATE), value_only)
+
+
 def find_secrets(docs: DataFrame, model: PipelineModel, doc_id: str = "doc_id", text: str = "text",
                  path: str | None = None, threshold: float = 0.5) -> DataFrame:
     """One row per credential found in the whole texts of ``docs``.
@@ -123,10 +189,10 @@ def find_secrets(docs: DataFrame, model: PipelineModel, doc_id: str = "doc_id",
     ``threshold``.  ``path`` names a column with the source's path, if there is
     one.  Null and empty texts give no rows.  Each repeated row gives its own.
     """
-    candidates = (docs.select(F.col(quoted(doc_id)).alias("doc"), F.explode(matches(F.col(quoted(text)), CANDIDATE)).alias("m"),
-                              (F.col(quoted(path)) if path else F.lit("")).alias("path"))
-                  .select("doc", "m.*", "path"))
-    scored = model.transform(with_features(candidates))
+    proposed = (docs.select(F.col(quoted(doc_id)).alias("doc"), F.explode(candidates(F.col(quoted(text)))).alias("m"),
+                            (F.col(quoted(path)) if path else F.lit("")).alias("path"))
+                .select("doc", "m.*", "path"))
+    scored = model.transform(with_features(proposed))
     return (scored.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= threshold)
             .select(F.col("doc").alias(doc_id), "start", "end", "value", F.round("score", 4).alias("probability")))
 
