@@ -106,56 +106,65 @@ def invented_findings(spark: SparkSession, rows: int = 12000, seed: int = 7) ->
     def word(name: str) -> Column:
         return pick(name, DICTIONARY)
 
+    steps: list[tuple[str, Column]] = []
+
+    def computed_once(name: str, value: Column) -> Column:
+        steps.append((name, value))
+        return F.col(name)
+
     def case(value: Column, before: Column) -> Column:
         return F.struct(value.alias("value"), F.concat(F.lit("some words "), before).alias("before"))
 
     random64 = F.translate(F.base64(F.unhex(part("b"))), "=", "")
-    letters = F.concat(*[F.regexp_replace(F.base64(F.unhex(part(n))), "[^A-Za-z]", "") for n in ("l1", "l2")])
+    letters = computed_once("letters", F.concat(*[F.regexp_replace(F.base64(F.unhex(part(n))), "[^A-Za-z]", "") for n in ("l1", "l2")]))
     size = 20 + number("size", 21)
-    hexes = F.substring(part("h"), F.lit(1), one_of("hex", [F.lit(n) for n in (32, 40, 40, 64)]))
-    digits = F.substring(F.translate(part("n"), "abcdef", "135790"), F.lit(1), 8 + number("digits", 13))
-    key = one_of("key", [hexes, F.substring(random64, F.lit(1), size), F.substring(letters, F.lit(1), size)])
+    hexes = computed_once("hexes", F.substring(part("h"), F.lit(1), one_of("hex", [F.lit(n) for n in (32, 40, 40, 64)])))
+    digits = computed_once("digits", F.substring(F.translate(part("n"), "abcdef", "135790"), F.lit(1), 8 + number("digits", 13)))
+    key = computed_once("key", one_of("key", [hexes, F.substring(random64, F.lit(1), size), F.substring(letters, F.lit(1), size)]))
     prefixed = one_of("prefixed", [
         F.concat(pick("mark", ["sk_live_", "sk_test_", "ghp_", "gho_", "glpat-", "xoxb-", "npm_", "hf_", "sk-", "AIza"]), key),
         F.concat(pick("cloud", ["AKIA", "ASIA"]), F.upper(F.substring(letters, F.lit(1), F.lit(16))))])
-    syllables = F.concat(*[pick(f"s{i}", "ba cor di fen gu hal ki lo mer nu pol ri sta tor ve wu".split()) for i in range(3)])
+    syllables = computed_once("syllables", F.concat(*[pick(f"s{i}", "ba cor di fen gu hal ki lo mer nu pol ri sta tor ve wu".split()) for i in range(3)]))
     sign = pick("mark2", list("!$#@%&*-_.?"))
-    password = one_of("password", [
+    password = computed_once("password", one_of("password", [
         F.concat(syllables, (1900 + number("year", 140)).cast("string")),
         F.concat(F.initcap(syllables), sign, number("tail", 9999).cast("string")),
         F.concat(F.translate(F.initcap(syllables), "aeio", "4310"), sign, number("tail", 99).cast("string")),
-        F.concat(F.substring(random64, F.lit(1), 4 + number("p1", 6)), sign, F.substring(part("p"), F.lit(1), F.lit(5)))])
+        F.concat(F.substring(random64, F.lit(1), 4 + number("p1", 6)), sign, F.substring(part("p"), F.lit(1), F.lit(5)))]))
     name = pick("name", ["token", "secret", "password", "api_key", "auth", "bearer", "private_key", "credential", "TOKEN",
                          "PASSWORD", "client_secret", "access_key"])
-    named = F.concat(name, pick("sign", [' = "', "=", ": ", ": '", '="', '": "']))
+    named = computed_once("named", F.concat(name, pick("sign", [' = "', "=", ": ", ": '", '="', '": "'])))
     spoken = F.concat(name, F.lit(" "))
-    variable = F.concat(pick("export", ["export ", "", "set "]), F.upper(syllables), pick("v", ["=", '="']))
+    variable = computed_once("variable", F.concat(pick("export", ["export ", "", "set "]), F.upper(syllables), pick("v", ["=", '="'])))
     address = F.concat(pick("scheme", ["postgres", "mysql", "https", "redis", "amqp"]), F.lit("://"), word("user"), F.lit(":"))
-    other = pick("other", ["commit ", "sha256: ", "md5=", "uuid=", "order ", "id: ", "see ", "the ", "and ", "etag: \"", "file ",
-                           ", ", "", "COMMIT=", "BUILD_ID=", "SHA256=", "revision = \"", "name=\"", "href=\""])
-    anywhere = F.concat(F.when(number("bait", 12) == 0, F.lit("token ")).otherwise(""), other)
+    other = computed_once("other", pick("other", ["commit ", "sha256: ", "md5=", "uuid=", "order ", "id: ", "see ", "the ", "and ", "etag: \"", "file ",
+                           ", ", "", "COMMIT=", "BUILD_ID=", "SHA256=", "revision = \"", "name=\"", "href=\""]))
+    anywhere = computed_once("anywhere", F.concat(F.when(number("bait", 12) == 0, F.lit("token ")).otherwise(""), other))
     secret = one_of("secret", [case(key, named), case(key, named), case(key, spoken), case(password, named), case(password, named),
                                case(one_of("in_url", [password, key]), address), case(key, variable),
                                case(prefixed, one_of("place", [anywhere, named, variable]))])
-    joined = F.concat(F.initcap(word("w1")), F.initcap(word("w2")), F.initcap(word("w3")), F.initcap(word("w4")))
-    snake = F.concat_ws("_", word("v1"), word("v2"), word("v3"))
-    path = F.concat(F.lit("/"), word("p1"), F.lit("/"), word("p2"), F.lit("/"), word("p3"))
+    joined = computed_once("joined", F.concat(F.initcap(word("w1")), F.initcap(word("w2")), F.initcap(word("w3")), F.initcap(word("w4"))))
+    snake = computed_once("snake", F.concat_ws("_", word("v1"), word("v2"), word("v3")))
+    path = computed_once("path", F.concat(F.lit("/"), word("p1"), F.lit("/"), word("p2"), F.lit("/"), word("p3")))
     count = number("count", 999).cast("string")
     uuid = F.concat_ws("-", *[F.substring(part("u"), at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
-    common = one_of("common", [
+    common = computed_once("common", one_of("common", [
         F.concat(syllables, pick("ending", ["en", "lich", "mente", "ing", "tion"])), F.concat(syllables, F.lit("-"), word("c1")),
-        snake, joined, F.concat_ws(".", word("v1"), word("v2"), word("v3")), digits, path])
-    reference = one_of("reference", [
+        snake, joined, F.concat_ws(".", word("v1"), word("v2"), word("v3")), digits, path]))
+    reference = computed_once("reference", one_of("reference", [
         F.concat(F.lit("${"), F.upper(snake), F.lit("}")), F.concat(F.lit("{{"), snake, F.lit("}}")), F.concat(F.lit("<your-"), word("r1"), F.lit(">")),
         F.concat(word("r1"), F.lit("."), word("r2"), F.lit("(")), F.repeat(pick("star", ["*", "x", "."]), 8 + number("stars", 9)),
-        F.concat(F.lit("https://"), word("r1"), F.lit(".org/"), word("r2"))])
+        F.concat(F.lit("https://"), word("r1"), F.lit(".org/"), word("r2"))]))
     plain = one_of("plain", [
         case(hexes, other), case(hexes, other), case(digits, anywhere), case(uuid, anywhere), case(F.concat(joined, count), anywhere),
         case(F.concat_ws("_", snake, count), anywhere), case(F.concat(path, count), anywhere),
         case(F.concat(F.repeat(pick("x", ["x", "X", "0", "1234"]), 10), F.lit("0123456789")), one_of("xs", [anywhere, named])),
         case(common, named), case(common, named), case(reference, named), case(joined, variable)])
     labelled = F.col("id") % 2
-    return (spark.range(rows).withColumn("secret", labelled.cast("double"))
+    parts = spark.range(rows)
+    for step in steps:
+        parts = parts.withColumn(*step)
+    return (parts.withColumn("secret", labelled.cast("double"))
             .withColumn("case", F.when(labelled == 1, secret).otherwise(plain))
             .select("secret", "case.value", "case.before",
                     F.when(number("trial", 10) < F.when(labelled == 1, 1).otherwise(4), F.lit("app/tests/fixture.py"))
