@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.llm.text_blocks import (IS_SPACE, SPACES, Block, append_columns, is_continuation,
+from eventlens.llm.text_blocks import (IS_SPACE, SPACES, Block, append_columns, free_name, is_continuation,
                                        mix, quoted, sliced, BLOCK_BYTES)
 from eventlens.session import fresh_dir, ship_package
 from eventlens.sources.tables import read_table
@@ -185,15 +185,16 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     lines = spark.read.parquet(saved)
     keepers = (lines.groupBy("line").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last"))
                .where("keeper < last").select("line", "keeper"))
+    dropped_from, digests = free_name(docs, "dropped_from_doc"), free_name(docs, "dropped_line_digests")
     drops = (lines.join(keepers, "line").where("doc > keeper")
-             .groupBy(F.col("doc").alias("dropped_from_doc"))
-             .agg(F.collect_set("line").alias("dropped_line_digests")))
-    marked = (docs.join(drops, F.col(quoted(doc_id)) == F.col("dropped_from_doc"), "left")
-              .drop("dropped_from_doc"))
+             .groupBy(F.col("doc").alias(dropped_from))
+             .agg(F.collect_set("line").alias(digests)))
+    marked = (docs.join(drops, F.col(quoted(doc_id)) == F.col(dropped_from), "left")
+              .drop(dropped_from))
     fields = [T.StructField(text, T.StringType()), T.StructField("n_lines", T.LongType()),
               T.StructField("n_dropped", T.LongType())]
     out = append_columns(marked, text, fields, lambda texts, drop: without_lines(texts, drop, min_chars),
-                         inputs=("dropped_line_digests",))
+                         inputs=(digests,))
     order = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
     return out.select(*map(quoted, order), "n_lines", "n_dropped")
 

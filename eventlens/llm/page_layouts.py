@@ -93,3 +93,15 @@ class Layout:
         head = f"<head><title>{self.words(2, 8)}</title><style>p{{margin:0}}</style><script>var a='<p>';</script></head>"
         end = "</body></html>" if rng.random() < 0.9 else ""
         return f"<!DOCTYPE html><html>{head}<body>{body}{end}", "\n".join(texts)
+
+    def bare_page(self) -> tuple[str, str]:
+        """A page without layout: text and paragraphs straight in the body, which may have no tags of its own."""
+        rng, parts, texts = self.rng, [], []
+        for i in range(rng.choice([1, 1, 2, 3, 8])):
+            texts.append(self.words(*rng.choice([(1, 4), (3, 30), (30, 150)])))
+            loose = rng.random() < 0.4 and (i == 0 or not parts[-1].startswith("loose"))
+            parts.append("loose" + texts[-1] if loose else f"<p data-main>{texts[-1]}</p>")
+        if rng.random() < 0.3:
+            parts.append(self.side(rng.choice(["nav", "footer", "comments", "ad"])))
+        start = rng.choice(["", "<html><head><title>a</title>", "<html><body data-main>", "<head><title>a</title></head><body data-main>"])
+        return start + "".join(part.removeprefix("loose") for part in parts), "\n".join(texts)

@@ -29,8 +29,10 @@ def labelled_nodes(pages: int, seed: int = 0) -> list[tuple[float, list[float]]]
     """Features of all block elements of invented pages, and whether each holds main text."""
     out = []
     for k in range(pages):
-        page, _ = Layout(seed + k).page()
+        layout = Layout(seed + k)
+        page, _ = layout.bare_page() if k % 4 == 3 else layout.page()
         nodes = parse(page)
+        nodes[0].marked = True
         features = describe(nodes, len(page))
         for node in reversed(nodes):
             if node.marked and node.parent >= 0:
@@ -39,7 +41,7 @@ def labelled_nodes(pages: int, seed: int = 0) -> list[tuple[float, list[float]]]
     return out
 
 
-def train_trees(spark: SparkSession, pages: int = 400, rounds: int = 20, depth: int = 5) -> Trees:
+def train_trees(spark: SparkSession, pages: int = 500, rounds: int = 20, depth: int = 5) -> Trees:
     """Boosted trees over the elements of ``pages`` invented pages, as arrays for the executors.
 
     A tree has each node's feature, threshold, left child and value, and its

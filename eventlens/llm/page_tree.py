@@ -13,7 +13,8 @@ WORD = re.compile(r"[a-z]+")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp "
                    "small span strike strong sub sup time tt u var wbr br img".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SKIPPED = frozenset("script style noscript template svg iframe title head select textarea button object".split())
+SKIPPED = frozenset("script style noscript template svg iframe title select textarea button object".split())
+RAW_TEXT = frozenset("script style iframe title textarea".split())
 CLOSED_BY_SIBLING = {"li": "li", "dt": "dd dt", "dd": "dd dt", "tr": "tr td th", "td": "td th", "th": "td th"}
 
 TAG_GROUPS = ["p", "div section span", "article main", "nav menu", "header footer aside", "form fieldset", "ul ol dl", "li dt dd",
@@ -46,6 +47,10 @@ def parse(page: str) -> list[Node]:
 
     ``pieces`` holds the runs of text directly inside an element with their place
     among all runs of the page.  A run ends where a block element starts or ends.
+    ``<head>`` is no element of its own: what may stand in it is skipped anyway, and
+    anything else belongs to the body, also where the tags between them are missing.
+    A skipped element that never closes swallows the rest of the page if it holds
+    raw text, as in browsers; of others only the tag is ignored.
     """
     nodes = [Node("page", -1, 0, frozenset(), 0)]
     open_: list[int] = [0]
@@ -91,10 +96,10 @@ def parse(page: str) -> list[Node]:
         if tag in SKIPPED:
             if token[3].endswith("/"):
                 continue
-            stop = re.compile(rf"</{re.escape(tag)}\b[^>]*>|" + (r"(?=<body\b)" if tag == "head" else r"(?!)"), re.I).search(page, at)
-            at = stop.end() if stop else last
+            stop = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
+            at = stop.end() if stop else last if tag in RAW_TEXT else at
             continue
-        if tag in EMPTY:
+        if tag in EMPTY or tag == "head":
             continue
         if nodes[open_[-1]].tag == "p":
             open_.pop()
@@ -146,7 +151,8 @@ def main_text(nodes: list[Node], odds: list[float]) -> str:
 
     ``odds`` are log-odds of holding main text.  An element can only be chosen
     together with all its ancestors.  Of all such choices this one has the highest
-    total, found from the leaves upwards.
+    total, found from the leaves upwards.  Text outside all elements belongs to the
+    page itself, which is chosen if anything in it is or its own odds are good.
     """
     keep, drop = list(odds), [-x for x in odds]
     for i in range(len(nodes) - 1, 0, -1):
@@ -154,9 +160,11 @@ def main_text(nodes: list[Node], odds: list[float]) -> str:
         keep[up] += max(keep[i], drop[i])
         drop[up] += drop[i]
     chosen = [True] * len(nodes)
-    runs = list(nodes[0].pieces) if odds[0] > 0 and len(nodes) == 1 else []
+    runs = []
     for i in range(1, len(nodes)):
         chosen[i] = chosen[nodes[i].parent] and keep[i] > drop[i]
         if chosen[i]:
             runs += nodes[i].pieces
+    if odds[0] > 0 or any(chosen[1:]):
+        runs += nodes[0].pieces
     return "\n".join(t for _, t in sorted(runs))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.spans import let, matches
-from eventlens.llm.text_blocks import quoted
+from eventlens.llm.text_blocks import free_name, quoted
 from eventlens.sources.tables import read_table
 
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@"
@@ -102,12 +102,13 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     none.  An input column named ``personal_data`` is replaced.
     """
     source = F.coalesce(F.col(quoted(text)), F.lit(""))
-    found = docs.withColumns({f"_{kind}": kind_spans(source, kind, *rest) for kind, *rest in KINDS})
+    names = {kind: free_name(docs, f"_{kind}") for kind, *_ in KINDS}
+    found = docs.withColumns({names[kind]: kind_spans(source, kind, *rest) for kind, *rest in KINDS})
     order = F.create_map(*[F.lit(x) for i, (kind, *_) in enumerate(KINDS) for x in (kind, i)])
-    ranked = F.transform(F.concat(*[F.col(f"_{kind}") for kind, *_ in KINDS]), lambda s: F.struct(
+    ranked = F.transform(F.concat(*map(F.col, names.values())), lambda s: F.struct(
         s["start"].alias("start"), order[s["kind"]].alias("rank"), s.alias("span")))
     return (found.withColumn("personal_data", F.transform(F.array_sort(ranked), lambda r: r["span"]))
-            .drop(*[f"_{kind}" for kind, *_ in KINDS]))
+            .drop(*names.values()))
 
 
 def described(spans: Column) -> Column:

@@ -3,7 +3,8 @@
 A file holds one zstandard frame per document, then a skippable frame with the
 document ids, then a seek table in zstandard's seekable format: compressed
 size, decompressed size and XXH64 checksum of each frame.  A reader needs the
-two trailing tables to find a document and decompresses only its frame.  Any
+two trailing tables to find a document and decompresses only its frame.
+Documents without an id come last and have no entry among the ids.  Any
 zstandard tool can decompress the whole file.
 """
 
@@ -41,17 +42,21 @@ def checksum(data: bytes) -> int:
 
 
 class TokenFileWriter:
-    """Writes documents to a binary stream, each as its own frame; ``close`` adds the tables."""
+    """Writes documents to a binary stream, each as its own frame; ``close`` adds the tables.
+
+    Documents come in ascending id, those without one (None) last.
+    """
 
     def __init__(self, out):
         self.out, self.entries, self.doc_ids = out, [], []
         self.compressor = zstandard.ZstdCompressor(level=3)
 
-    def add(self, doc_id: int, ids: bytes) -> None:
+    def add(self, doc_id: int | None, ids: bytes) -> None:
         frame = self.compressor.compress(ids)
         self.out.write(frame)
         self.entries.append((len(frame), len(ids), checksum(ids)))
-        self.doc_ids.append(doc_id)
+        if doc_id is not None:
+            self.doc_ids.append(doc_id)
 
     def close(self) -> None:
         ids = np.array(self.doc_ids, "<i8").tobytes()
@@ -85,7 +90,7 @@ class TokenFileReader:
         size, expected = int(self.table["size"][k]), int(self.table["checksum"][k])
         ids = self.decompressor.decompress(self.source.read(int(self.table["packed"][k])), size)
         if checksum(ids) != expected:
-            raise ValueError(f"document {self.doc_ids[k]} fails its checksum")
+            raise ValueError(f"the document in frame {k} fails its checksum")
         return ids
 
     def find(self, doc_id: int) -> list[bytes]:
@@ -106,8 +111,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_token: i
     task that runs twice leaves no trace in it.
 
     A null or empty text is its end token alone.  Rows that share an id are all
-    written, ordered by text.  Rows with a null id raise an error, as a file
-    couldn't serve them.
+    written, ordered by text.  Rows with a null id come after all others; they
+    are read back with a null id and can't be looked up.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -126,8 +131,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_token: i
                     store.create_dir(root)
                     out = store.open_output_stream(path, compression=None)
                     writer = TokenFileWriter(out)
-                if not key.is_valid:
-                    raise ValueError("a document without an id can't be written to a token file")
                 ids = encode(value.as_py() or "") + end
                 writer.add(key.as_py(), ids)
                 tokens += len(ids) // 4
@@ -136,10 +139,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_token: i
             out.close()
             yield pa.RecordBatch.from_pydict({
                 "place": pa.array([place], pa.int32()), "name": [path.rsplit("/", 1)[1]],
-                "documents": [len(writer.doc_ids)], "tokens": [tokens]})
+                "documents": [len(writer.entries)], "tokens": [tokens]})
 
     ordered = (docs.select(F.col(quoted(doc_id)).cast("long").alias("id"), F.col(quoted(text)).alias("text"))
-               .repartitionByRange(files, "id").sortWithinPartitions("id", "text"))
+               .repartitionByRange(files, F.asc_nulls_last("id")).sortWithinPartitions(F.asc_nulls_last("id"), "text"))
     manifest = f"{folder}/manifest.parquet"
     (ordered.mapInArrow(write, "place int, name string, documents long, tokens long")
      .write.parquet(manifest))
@@ -159,12 +162,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             for row in batch.to_pylist():
                 with store.open_input_file(f"{root}/{row['name']}") as source:
                     reader, start = TokenFileReader(source), row["start"]
-                    for first in range(0, len(reader.doc_ids), 256):
-                        keys = reader.doc_ids[first:first + 256]
-                        ids = [reader.read(first + k) for k in range(len(keys))]
+                    for first in range(0, len(reader.table), 256):
+                        ids = [reader.read(k) for k in range(first, min(first + 256, len(reader.table)))]
+                        keys = reader.doc_ids[first:first + 256].tolist()
+                        keys += [None] * (len(ids) - len(keys))
                         sizes = np.array([len(x) // 4 for x in ids])
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(keys), pa.array(start + np.cumsum(sizes) - sizes), pa.array(ids, pa.binary())],
+                            [pa.array(keys, pa.int64()), pa.array(start + np.cumsum(sizes) - sizes), pa.array(ids, pa.binary())],
                             names=["doc_id", "start", "ids"])
                         start += int(sizes.sum())
 

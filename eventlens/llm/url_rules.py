@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.text_blocks import quoted
+from eventlens.llm.text_blocks import free_name, quoted
 from eventlens.sources.tables import read_table
 
 PAGE_RULES = [("block", "net/"), ("allow", "example.net/en/"),
@@ -82,12 +82,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     fits = (url_expressions(urls, most_slashes).join(expressions, "short")
             .where(F.col("digest") == F.col("rule_digest"))
             .where(F.col("path").startswith(F.col("rule_path"))))
+    winner = free_name(pages, "winner")
     winners = fits.groupBy("host", "path").agg(F.max(F.struct(
-        F.length("rule").alias("n"), (F.col("action") == "allow").alias("allowed"), "rule", "action")).alias("winner"))
+        F.length("rule").alias("n"), (F.col("action") == "allow").alias("allowed"), "rule", "action")).alias(winner))
     kept = [c for c in pages.columns if c.lower() not in new]
     return parsed.join(winners, ["host", "path"], "left").select(
-        *map(quoted, kept), "host", "path", F.col("winner.rule").alias("rule"),
-        F.coalesce("winner.action", F.lit(default)).alias("verdict"))
+        *map(quoted, kept), "host", "path", F.col(winner)["rule"].alias("rule"),
+        F.coalesce(F.col(winner)["action"], F.lit(default)).alias("verdict"))
 
 
 def page_url_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,3 +50,10 @@ def test_other_columns_pass_through(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_columns_named_like_helpers_stay(spark):
+    docs = spark.createDataFrame([(i, "a line that both hold", i + 5, "mine") for i in range(2)],
+                                 "doc_id long, text string, dropped_from_doc long, dropped_line_digests string")
+    found = sorted(drop_repeated_lines(docs).collect())
+    assert [(r.dropped_from_doc, r.dropped_line_digests, r.n_dropped) for r in found] == [(5, "mine", 0), (6, "mine", 1)]

@@ -19,6 +19,8 @@ def trees(spark):
 def test_held_out_pages(trees):
     pages = [Layout(10_000 + k).page() for k in range(300)]
     found = extract_texts([page for page, _ in pages], trees)
+    bare = [Layout(20_000 + k).bare_page() for k in range(300)]
+    assert sum(text == expected for text, (_, expected) in zip(extract_texts([page for page, _ in bare], trees), bare)) > 0.9 * 300
     right = total = guessed = 0
     for text, (_, expected) in zip(found, pages):
         a, b = set(text.split("\n")), set(expected.split("\n"))
@@ -35,6 +37,13 @@ def test_articles_of_the_pages_table(spark, small_dir, trees):
         assert r.text == "\n".join(b for b in plain if b)
 
 
+def test_text_outside_blocks_and_missing_tags(trees):
+    pages = ["Intro text<p>More</p>", "<html><head><title>x</title><article><p>Hello there</p></article>",
+             "<head><meta charset=utf-8><script>a('<div>')</script><p>One</p>two", "<p>Before</p><select><option><p>After</p>",
+             "<head><style>p {}</style></head><body>Only text here</body>"]
+    assert extract_texts(pages, trees) == ["Intro text\nMore", "Hello there", "One\ntwo", "Before\nAfter", "Only text here"]
+
+
 def test_odd_markup(spark, trees):
     assert [t for n in parse("a<b>b</b> &amp; &eacute;<p>c<br>d<p>e < f</div><!-- x --><i") for _, t in n.pieces] == [
         "ab & é", "c d", "e < f", "<i"]

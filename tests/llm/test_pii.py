@@ -65,3 +65,9 @@ def test_checked_and_context_kinds(spark):
     kinds = {r.doc_id: [s.kind for s in r.personal_data if s.kind not in BASE] for r in found.collect()}
     assert kinds == {0: ["iban"], 1: [], 2: ["iban"], 3: ["national_id"], 4: []}
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_columns_named_like_helpers_stay(spark):
+    docs = spark.createDataFrame([("write to a@b.org", "mine", 5)], "text string, _email string, _ip long")
+    row = find_personal_data(docs).first()
+    assert (row["_email"], row["_ip"], row.personal_data[0].kind) == ("mine", 5, "email")

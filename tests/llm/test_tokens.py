@@ -106,6 +106,15 @@ def test_token_files(spark):
     assert got == expected
 
 
+def test_token_files_hold_documents_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "no id"), (7, "seven"), (None, None), (2, "two")], "doc_id long, text string")
+    folder = fresh_dir(spark, "tokens-test")
+    write_token_files(docs, folder, tokenizer_file("word_bpe_49k.json"), end_token=1, files=2)
+    found = read_token_files(spark, folder).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [2, 7, None, None]
+    assert sorted(len(r.ids) for r in found)[0] == 4 and found[0].start == 0
+
+
 def test_reader_decompresses_one_document_and_finds_damage():
     out = io.BytesIO()
     writer = TokenFileWriter(out)

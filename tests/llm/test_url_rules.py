@@ -38,3 +38,9 @@ def test_matches_brute_force(spark):
         expected = [(i % 15, u, *brute(u, rules)) for i, u in enumerate(URLS * 2)]
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
     assert judge_urls(pages.limit(0), spark.createDataFrame(PAGE_RULES, "action string, rule string")).count() == 0
+
+
+def test_columns_named_like_helpers_stay(spark):
+    pages = spark.createDataFrame([("http://a.net/", "mine", 1)], "url string, winner string, winner_ long")
+    rules = spark.createDataFrame(PAGE_RULES, "action string, rule string")
+    assert judge_urls(pages, rules).collect() == [("http://a.net/", "mine", 1, "a.net", "/", "net/", "block")]
