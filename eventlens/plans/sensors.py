@@ -756,3 +756,40 @@ SELECT id, ts AS gap_start, next_ts - ts AS gap_seconds
 FROM (SELECT id, ts, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS next_ts
       FROM (SELECT DISTINCT id, ts FROM sensor_readings))
 WHERE next_ts - ts > 5"""
+
+
+# --- common time grid -----------------------------------------------------------
+
+def minute_series(df: DataFrame, max_gap: int = 3600) -> DataFrame:
+    """Every sensor's temperature at full minutes, on straight lines between its readings.
+
+    Of readings in the same second the last to arrive counts.  Minutes within a
+    silence of more than ``max_gap`` seconds get no row, unless a reading falls
+    on one.  A pair of readings makes at most ``max_gap / 60 + 1`` rows.
+    """
+    second = with_temperature(df).groupBy("id", "ts").agg(F.max_by("temperature", "seq").alias("temperature"))
+    point = second.withColumn("point", F.struct("ts", "temperature"))
+    paired = next_in_order(point, ["id"], ["ts"], "point", "following")
+    ts, later = F.col("ts"), F.col("following.ts")
+    first = F.ceil(ts / 60).cast("bigint") * 60
+    last = F.when(later - ts <= max_gap, F.floor((later - 1) / 60).cast("bigint") * 60).otherwise(ts)
+    minutes = F.when(first <= last, F.sequence(first, last, F.lit(60).cast("bigint")))
+    slope = (F.col("following.temperature") - F.col("temperature")) / (later - ts)
+    passed = F.col("minute_ts") - ts
+    return (paired.withColumn("minute_ts", F.explode(minutes))
+            .select("id", "minute_ts", F.when(passed == 0, F.col("temperature"))
+                    .otherwise(F.col("temperature") + slope * passed).alias("temperature")))
+
+
+def sensor_minute_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return minute_series(readings(spark, tables_dir))
+
+
+SENSOR_MINUTE_SERIES_SQL = """
+WITH r AS (SELECT id, ts, max_by(temperature, seq) AS v FROM sensor_readings WHERE temperature IS NOT NULL GROUP BY 1, 2),
+span AS (SELECT id, min(ts) AS a, max(ts) AS b FROM r GROUP BY id),
+m AS (SELECT id, unnest(range(CAST(ceil(a / 60) AS BIGINT) * 60, b + 1, 60)) AS m FROM span),
+x AS (SELECT m.id, m, r.ts AS ta, r.v AS va FROM m ASOF JOIN r ON m.id = r.id AND m.m >= r.ts),
+y AS (SELECT x.*, r.ts AS tb, r.v AS vb FROM x ASOF JOIN r ON x.id = r.id AND x.m <= r.ts)
+SELECT id, m AS minute_ts, CASE WHEN ta = tb THEN va ELSE va + (vb - va) * (m - ta) / (tb - ta) END AS temperature
+FROM y WHERE tb - ta <= 3600"""

@@ -191,3 +191,131 @@ s AS (SELECT page_id, lead(came) OVER (PARTITION BY session_id ORDER BY came, pa
 SELECT page_id, count(*) AS stays, avg(seconds) AS mean_seconds, quantile_disc(seconds, 0.5) AS median_seconds,
        quantile_disc(seconds, 0.95) AS p95_seconds
 FROM s WHERE seconds IS NOT NULL GROUP BY page_id"""
+
+
+def purchases(actions: DataFrame) -> DataFrame:
+    """``actions`` once per product id that they pay for, as ``product_id``."""
+    return (actions.where(has_list("pay_product_ids"))
+            .withColumn("product_id", F.explode(F.split("pay_product_ids", ",")))
+            .where(F.col("product_id").rlike(r"\A[0-9]+\z"))
+            .withColumn("product_id", F.col("product_id").try_cast("bigint")).where("product_id IS NOT NULL"))
+
+
+def with_fifth(users: DataFrame, value: str, out: str) -> DataFrame:
+    """Adds ``out``: 1 to 5 by the share of users whose ``value`` is strictly lower.
+
+    Users are counted per value first, so the running total in one task sees
+    only the distinct values: days, or counts that few users share at the top.
+    """
+    counts = users.groupBy(value).agg(F.count("*").alias("n"))
+    through = F.sum("n").over(Window.orderBy(value))
+    everyone = F.sum("n").over(Window.partitionBy(F.lit(1)))
+    scores = counts.select(value, (F.floor(5 * (through - F.col("n")) / everyone) + 1).cast("int").alias(out))
+    return users.join(scores, value)
+
+
+def user_value_scores(actions: DataFrame) -> DataFrame:
+    """Every buyer's last purchase day, sessions with a purchase and products, each scored from 1 to 5."""
+    users = (purchases(actions).groupBy("user_id", "session_id", "product_id").agg(F.max("date").alias("date"))
+             .groupBy("user_id").agg(F.max("date").alias("last_day"), F.count_distinct("session_id").alias("sessions"),
+                                     F.count_distinct("product_id").alias("products")))
+    for value, out in (("last_day", "recency_score"), ("sessions", "frequency_score"), ("products", "breadth_score")):
+        users = with_fifth(users, value, out)
+    return users.select("user_id", "last_day", "sessions", "products", "recency_score", "frequency_score", "breadth_score")
+
+
+def user_value_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_value_scores(read_table(spark, tables_dir, "visit_actions"))
+
+
+_PURCHASES_SQL = """
+p AS (SELECT * REPLACE (CAST(product_id AS BIGINT) AS product_id)
+      FROM (SELECT user_id, session_id, date, unnest(string_split(pay_product_ids, ',')) AS product_id FROM visit_actions)
+      WHERE regexp_full_match(product_id, '[0-9]+'))"""
+
+USER_VALUE_SCORES_SQL = f"""
+WITH {_PURCHASES_SQL},
+u AS (SELECT user_id, max(date) AS d, count(DISTINCT session_id) AS s, count(DISTINCT product_id) AS n FROM p GROUP BY 1)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY d) - 1) // count(*) OVER () AS INTEGER),
+       CAST(1 + 5 * (rank() OVER (ORDER BY s) - 1) // count(*) OVER () AS INTEGER),
+       CAST(1 + 5 * (rank() OVER (ORDER BY n) - 1) // count(*) OVER () AS INTEGER) FROM u"""
+
+
+def product_recommendations(actions: DataFrame, k: int = 10) -> DataFrame:
+    """For every buyer, the ``k`` most similar products they haven't bought.
+
+    Two products are as similar as the cosine between their sets of buyers. A
+    product's score adds up its similarity to everything the user has bought,
+    in whole billionths, so that the order of the sum doesn't matter.
+    """
+    bought = purchases(actions).where("user_id IS NOT NULL").select("user_id", "product_id").distinct()
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    side = lambda df, name: df.withColumnsRenamed({"product_id": name, "buyers": f"{name}_buyers"})
+    both = (side(bought, "owned").join(side(bought, "other"), "user_id").where("owned < other")
+            .groupBy("owned", "other").agg(F.count("*").alias("both")))
+    share = F.col("both") / F.sqrt(F.col("owned_buyers").cast("double") * F.col("other_buyers"))
+    alike = (both.join(side(buyers, "owned"), "owned").join(side(buyers, "other"), "other")
+             .withColumn("billionths", F.round(F.round(share, 9) * 1e9).cast("bigint")))
+    either_way = F.explode(F.array(F.struct("owned", "other"), F.struct(F.col("other").alias("owned"), F.col("owned").alias("other"))))
+    alike = alike.select(either_way.alias("pair"), "billionths").select("pair.*", "billionths")
+    scores = (side(bought, "owned").join(alike, "owned").groupBy("user_id", F.col("other").alias("product_id"))
+              .agg(F.sum("billionths").alias("score")).where("score > 0").join(bought, ["user_id", "product_id"], "left_anti"))
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("user_id", "rank", "product_id", (F.col("score") / 1e9).alias("score")))
+
+
+def product_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_recommendations(read_table(spark, tables_dir, "visit_actions"))
+
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH {_PURCHASES_SQL},
+b AS (SELECT DISTINCT user_id AS u, product_id AS p FROM p WHERE user_id IS NOT NULL),
+n AS (SELECT p, count(*) AS n FROM b GROUP BY p),
+s AS (SELECT x.p AS a, y.p AS b, CAST(round(count(*) / sqrt(any_value(m.n) * any_value(o.n)), 9) AS DECIMAL(18, 9)) AS s
+      FROM b x JOIN b y ON x.u = y.u AND x.p <> y.p JOIN n m ON m.p = x.p JOIN n o ON o.p = y.p GROUP BY 1, 2),
+t AS (SELECT u, s.b AS p, sum(s) AS s FROM b JOIN s ON b.p = s.a GROUP BY 1, 2),
+r AS (SELECT u, CAST(row_number() OVER (PARTITION BY u ORDER BY s DESC, p) AS INTEGER) AS r, p, CAST(s AS DOUBLE) AS s
+      FROM t ANTI JOIN b USING (u, p) WHERE s > 0)
+SELECT * FROM r WHERE r <= 10"""
+
+
+def visitor_totals(actions: DataFrame, cities: DataFrame) -> DataFrame:
+    """Actions, sessions and users per city, per area and over all places, by day and over all days.
+
+    ``day`` is null in totals over all days; ``place`` names the level.  Actions
+    without a known city have neither area nor city.  Rows are summed up per
+    visitor before they are copied to the six levels.
+    """
+    known = cities.select("city_id", "area")
+    visitors = (actions.groupBy("date", "city_id", "session_id", "user_id").agg(F.count("*").alias("actions"))
+                .join(known.select(F.col("city_id").alias("known_id"), "area"), F.col("city_id") == F.col("known_id"), "left"))
+    nothing = F.lit(None)
+
+    def level(day, place: str, area, city):
+        return F.struct(day.cast("string").alias("day"), F.lit(place).alias("place"), area.cast("string").alias("area"),
+                        city.cast("bigint").alias("city_id"))
+
+    levels = [level(day, *rest) for day in (F.col("date"), nothing) for rest in (
+        ("city", F.col("area"), F.col("known_id")), ("area", F.col("area"), nothing), ("all", nothing, nothing))]
+    return (visitors.select(F.explode(F.array(*levels)).alias("level"), "session_id", "user_id", "actions")
+            .select("level.*", "session_id", "user_id", "actions").groupBy("day", "place", "area", "city_id")
+            .agg(F.sum("actions").alias("actions"), F.count_distinct("session_id").alias("sessions"),
+                 F.count_distinct("user_id").alias("users")))
+
+
+def visitor_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitor_totals(read_table(spark, tables_dir, "visit_actions"), read_table(spark, tables_dir, "city_info"))
+
+
+_VISITOR_COUNTS = "count(*) AS actions, count(DISTINCT session_id) AS sessions, count(DISTINCT user_id) AS users FROM v"
+
+VISITOR_TOTALS_SQL = f"""
+WITH v AS (SELECT date, session_id, user_id, c.city_id, c.area FROM visit_actions a LEFT JOIN city_info c ON a.city_id = c.city_id)
+SELECT date AS day, 'city' AS place, area, city_id, {_VISITOR_COUNTS} GROUP BY date, area, city_id
+UNION ALL SELECT date, 'area', area, NULL, {_VISITOR_COUNTS} GROUP BY date, area
+UNION ALL SELECT date, 'all', NULL, NULL, {_VISITOR_COUNTS} GROUP BY date
+UNION ALL SELECT NULL, 'city', area, city_id, {_VISITOR_COUNTS} GROUP BY area, city_id
+UNION ALL SELECT NULL, 'area', area, NULL, {_VISITOR_COUNTS} GROUP BY area
+UNION ALL SELECT NULL, 'all', NULL, NULL, {_VISITOR_COUNTS} HAVING count(*) > 0"""

@@ -3,7 +3,7 @@ import pytest
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
 from duck_tables import duck
 from eventlens.operators.ordered import zip_in_order
-from eventlens.plans import sensors, text, visits
+from eventlens.plans import ads, sensors, text, visits
 
 CASES = [
     (visits.purchase_funnel_job, visits.PURCHASE_FUNNEL_SQL),
@@ -11,6 +11,11 @@ CASES = [
     (visits.products_bought_together_job, visits.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (visits.user_retention_job, visits.USER_RETENTION_SQL),
     (visits.page_stay_time_job, visits.PAGE_STAY_TIME_SQL),
+    (visits.user_value_scores_job, visits.USER_VALUE_SCORES_SQL),
+    (visits.product_recommendations_job, visits.PRODUCT_RECOMMENDATIONS_SQL),
+    (visits.visitor_totals_job, visits.VISITOR_TOTALS_SQL),
+    (ads.ad_reach_job, ads.AD_REACH_SQL),
+    (sensors.sensor_minute_series_job, sensors.SENSOR_MINUTE_SERIES_SQL),
     (sensors.sensor_columns_zip_job, sensors.SENSOR_COLUMNS_ZIP_SQL),
 ]
 
@@ -55,3 +60,22 @@ def test_zip_fails_on_unequal_inputs(spark):
     values = spark.createDataFrame([(1.5, 9)], "value double, j int")
     with pytest.raises(Exception, match="differ in length"):
         zip_in_order(ids, ["i"], values, ["j"]).collect()
+
+
+def test_minutes_between_readings(spark):
+    # Made-up readings: a line over two minutes, a second one on a minute after a long silence.
+    rows = [(1, "a", 30, 10.0), (2, "a", 150, 22.0), (3, "a", 6000, 5.0), (4, "a", 6000, 6.0), (5, "b", 61, 1.0)]
+    readings = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, temperature double")
+    got = sorted(tuple(r) for r in sensors.minute_series(readings).collect())
+    assert got == [("a", 60, 13.0), ("a", 120, 19.0), ("a", 6000, 6.0)]
+
+
+def test_visitors_are_counted_anew_in_totals(spark):
+    # Made-up visits: one user on two days and in two cities, one action from an unknown city.
+    actions = spark.createDataFrame([("d1", 1, "s1", 5), ("d1", 1, "s1", 5), ("d2", 2, "s2", 5), ("d2", None, "s3", 6)],
+                                    "date string, city_id bigint, session_id string, user_id bigint")
+    cities = spark.createDataFrame([(1, "north"), (2, "north")], "city_id bigint, area string")
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in visits.visitor_totals(actions, cities).collect()}
+    assert got[(None, "all", None, None)] == (4, 3, 2) and got[(None, "area", "north", None)] == (3, 2, 1)
+    assert got[("d2", "city", None, None)] == got[("d2", "area", None, None)] == (1, 1, 1)
+    assert visits.visitor_totals(actions.limit(0), cities).count() == 0
