@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.spans import CONTEXT_CHARS, let, matches
+from eventlens.llm.spans import CONTEXT_CHARS, matches
 from eventlens.llm.text_blocks import quoted
 from eventlens.sources.tables import read_table
 
@@ -179,14 +179,12 @@ def train_filter(findings: DataFrame, trees: int = 30, depth: int = 10, seed: in
     ]).fit(with_features(findings))
 
 
-def candidates(text: Column) -> Column:
-    """Every candidate in a text with its place and the characters before it."""
-    def value_only(m: Column) -> Column:
-        return let(F.regexp_extract(m["value"], LEAD, 0), lambda lead: F.struct(
-            (m["start"] + F.length(lead)).alias("start"), m["end"].alias("end"),
-            F.substring(m["value"], F.length(lead) + 1, F.length(m["value"])).alias("value"),
-            F.right(F.concat(m["before"], lead), F.lit(CONTEXT_CHARS)).alias("before")))
-    return F.transform(matches(text, CANDIDATE), value_only)
+def without_lead(found: DataFrame) -> DataFrame:
+    """Matches of ``CANDIDATE`` cut down to their values; the name before a value moves to ``before``."""
+    lead = F.length("lead")
+    return (found.withColumn("lead", F.regexp_extract("value", LEAD, 0))
+            .withColumns({"start": F.col("start") + lead, "value": F.substring("value", lead + 1, F.length("value")),
+                          "before": F.right(F.concat("before", "lead"), F.lit(CONTEXT_CHARS))}).drop("lead"))
 
 
 def find_secrets(docs: DataFrame, model: PipelineModel, doc_id: str = "doc_id", text: str = "text",
@@ -198,10 +196,10 @@ def find_secrets(docs: DataFrame, model: PipelineModel, doc_id: str = "doc_id",
     ``threshold``.  ``path`` names a column with the source's path, if there is
     one.  Null and empty texts give no rows.  Each repeated row gives its own.
     """
-    proposed = (docs.select(F.col(quoted(doc_id)).alias("doc"), F.explode(candidates(F.col(quoted(text)))).alias("m"),
+    proposed = (docs.select(F.col(quoted(doc_id)).alias("doc"), F.explode(matches(F.col(quoted(text)), CANDIDATE)).alias("m"),
                             (F.col(quoted(path)) if path else F.lit("")).alias("path"))
                 .select("doc", "m.*", "path"))
-    scored = model.transform(with_features(proposed))
+    scored = model.transform(with_features(without_lead(proposed)))
     return (scored.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= threshold)
             .select(F.col("doc").alias(doc_id), "start", "end", "value", F.round("score", 4).alias("probability")))
 
