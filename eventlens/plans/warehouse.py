@@ -11,6 +11,7 @@ import uuid
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.operators.aggregates import OTHER_LABEL
 from eventlens.operators.ingest import parse_visit_actions, quarantine_visit_actions, split_valid
@@ -148,9 +149,29 @@ def visit_actions_sorted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(write_sorted(_actions(spark, tables_dir), fresh_dir(spark, "visit-sorted")))
 
 
+def write_files(df: DataFrame, folder: str, files: int, number) -> None:
+    """One file for each value from 0 to ``files - 1`` that column ``number`` takes.
+
+    Every task first deals its rows to small Parquet files.  The task that writes
+    a whole file then reads columns that are already compressed, a fraction of the
+    bytes that shuffled rows take.  This suits few large files: there is a small
+    one for every input partition and every file.
+    """
+    spark, dealt = df.sparkSession, fresh_dir(df.sparkSession, "dealt-rows")
+    df.select(F.struct("*").alias("row"), number.cast("int").alias("file_no")).write.partitionBy("file_no").parquet(dealt)
+    rows = spark.read.schema(T.StructType([T.StructField("row", df.schema), T.StructField("file_no", T.IntegerType())])).parquet(dealt)
+    # A union of nothing but single partitions would have one partition, so it starts with an input that has none.
+    whole = rows.where("file_no < 0")
+    for i in range(files):
+        whole = whole.union(rows.where(F.col("file_no") == i).coalesce(1))
+    whole.select("row.*").write.mode("overwrite").parquet(folder)
+
+
 def write_rebalanced(df: DataFrame, folder: str, files: int) -> str:
-    """Exactly ``files`` files of similar size (round-robin repartition)."""
-    df.repartition(files).write.mode("overwrite").parquet(folder)
+    """Exactly ``files`` files of similar size (rows are dealt out in turn)."""
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # within its input partition
+    turn = place + F.spark_partition_id()
+    write_files(df, folder, files, F.pmod(turn, F.lit(files)))
     return folder
 
 

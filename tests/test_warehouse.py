@@ -1,4 +1,5 @@
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,27 @@ def test_rebalance_writes_exactly_n_files(spark, small_dir):
     assert len(_parts(folder)) == 3
 
 
+def stages_per_job(spark, work) -> set[int]:
+    group = f"layout-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(group, "")
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    return {len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)}
+
+
+def test_rebalance_shuffles_no_rows(spark, small_dir):
+    actions = wh._actions(spark, small_dir)
+    assert stages_per_job(spark, lambda: wh.write_rebalanced(actions, fresh_dir(spark, "t-rebal"), 3)) == {1}
+
+
+def test_rebalance_fills_every_file_from_tiny_partitions(spark):
+    folder = wh.write_rebalanced(spark.range(0, 6, 1, 6).toDF("file_no"), fresh_dir(spark, "t-rebal"), 3)
+    assert sorted(spark.read.parquet(os.path.join(folder, part)).count() for part in _parts(folder)) == [2, 2, 2]
+
+
 def test_by_user_layout_keeps_users_together(spark, small_dir):
     folder = wh.write_by_key(wh._actions(spark, small_dir), fresh_dir(spark, "t-user"), 4)
     df = spark.read.parquet(folder).withColumn("f", F.input_file_name())
