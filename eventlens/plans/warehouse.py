@@ -181,7 +181,7 @@ def visit_actions_rebalance_job(spark: SparkSession, tables_dir: str, files: int
 
 def write_by_key(df: DataFrame, folder: str, files: int, key: str = "user_id") -> str:
     """At most ``files`` files, every key's rows in one file (hash partitioning)."""
-    df.repartition(files, key).write.mode("overwrite").parquet(folder)
+    write_files(df, folder, files, F.pmod(F.hash(key), F.lit(files)))
     return folder
 
 

@@ -84,6 +84,11 @@ def test_rebalance_fills_every_file_from_tiny_partitions(spark):
     assert sorted(spark.read.parquet(os.path.join(folder, part)).count() for part in _parts(folder)) == [2, 2, 2]
 
 
+def test_by_user_layout_shuffles_no_rows(spark, small_dir):
+    actions = wh._actions(spark, small_dir)
+    assert stages_per_job(spark, lambda: wh.write_by_key(actions, fresh_dir(spark, "t-user"), 4)) == {1}
+
+
 def test_by_user_layout_keeps_users_together(spark, small_dir):
     folder = wh.write_by_key(wh._actions(spark, small_dir), fresh_dir(spark, "t-user"), 4)
     df = spark.read.parquet(folder).withColumn("f", F.input_file_name())
