@@ -14,7 +14,9 @@ from pyspark.sql.window import Window
 
 from eventlens.functions.times import real_date, utc_seconds
 from eventlens.operators.ordered import next_in_order, running_in_order
+from eventlens.operators.scores import best_products
 from eventlens.plans.clickstream import has_click, has_list
+from eventlens.session import fresh_dir
 from eventlens.sources.tables import read_table
 
 
@@ -248,21 +250,24 @@ def product_recommendations(actions: DataFrame, k: int = 10) -> DataFrame:
     product's score adds up its similarity to everything the user has bought,
     in whole billionths, so that the order of the sum doesn't matter.
     """
-    bought = purchases(actions).where("user_id IS NOT NULL").select("user_id", "product_id").distinct()
+    spark = actions.sparkSession
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        folder = fresh_dir(spark, name)
+        df.write.parquet(folder)
+        return spark.read.parquet(folder)
+
+    bought = saved(purchases(actions).where("user_id IS NOT NULL").select("user_id", "product_id").distinct(), "bought")
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
     side = lambda df, name: df.withColumnsRenamed({"product_id": name, "buyers": f"{name}_buyers"})
     both = (side(bought, "owned").join(side(bought, "other"), "user_id").where("owned < other")
             .groupBy("owned", "other").agg(F.count("*").alias("both")))
     share = F.col("both") / F.sqrt(F.col("owned_buyers").cast("double") * F.col("other_buyers"))
     alike = (both.join(side(buyers, "owned"), "owned").join(side(buyers, "other"), "other")
-             .withColumn("billionths", F.round(F.round(share, 9) * 1e9).cast("bigint")))
+             .select("owned", "other", F.round(F.round(share, 9) * 1e9).cast("int").alias("likeness")))
     either_way = F.explode(F.array(F.struct("owned", "other"), F.struct(F.col("other").alias("owned"), F.col("owned").alias("other"))))
-    alike = alike.select(either_way.alias("pair"), "billionths").select("pair.*", "billionths")
-    scores = (side(bought, "owned").join(alike, "owned").groupBy("user_id", F.col("other").alias("product_id"))
-              .agg(F.sum("billionths").alias("score")).where("score > 0").join(bought, ["user_id", "product_id"], "left_anti"))
-    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-    return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("user_id", "rank", "product_id", (F.col("score") / 1e9).alias("score")))
+    alike = saved(alike, "products-alike").select(either_way.alias("pair"), "likeness").select("pair.*", "likeness")
+    return best_products(bought, alike, k).select("user_id", "rank", "product_id", (F.col("score") / 1e9).alias("score"))
 
 
 def product_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
+import pyarrow as pa
 import pytest
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
 from duck_tables import duck
+from eventlens.operators import scores
 from eventlens.operators.ordered import zip_in_order
 from eventlens.plans import ads, sensors, text, visits
 
@@ -79,3 +81,18 @@ def test_visitors_are_counted_anew_in_totals(spark):
     assert got[(None, "all", None, None)] == (4, 3, 2) and got[(None, "area", "north", None)] == (3, 2, 1)
     assert got[("d2", "city", None, None)] == got[("d2", "area", None, None)] == (1, 1, 1)
     assert visits.visitor_totals(actions.limit(0), cities).count() == 0
+
+
+def test_recommendations_from_many_small_parts(spark, small_dir, monkeypatch):
+    for limit in ("OWNED_AT_ONCE", "ALIKE_AT_ONCE", "CELLS_AT_ONCE"):
+        monkeypatch.setattr(scores, limit, 100)
+    assert_same_rows(rows_of_spark(visits.product_recommendations_job(spark, small_dir)),
+                     rows_of_duck(duck(small_dir), visits.PRODUCT_RECOMMENDATIONS_SQL))
+
+
+def test_equal_scores_leave_a_part_only_k_times():
+    # Made-up likenesses: one user owns product 0, which is equally like all others.
+    owned = pa.table({"user_id": [7], "product_id": [0]})
+    alike = pa.table({"owned": [0] * 50, "other": range(1, 51), "likeness": [5] * 50})
+    (users, products, values), = scores.best_of_part(owned, alike, 3)
+    assert (users.tolist(), products.tolist(), values.tolist()) == ([7] * 3, [1, 2, 3], [5] * 3)
