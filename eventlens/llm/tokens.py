@@ -15,16 +15,20 @@ import array
 import functools
 import os
 import re
+import string
+
+import numpy as np
 
 from eventlens.llm.text_blocks import free_unused_memory
 
 REMEMBERED_UNITS = 1_000_000
 LONGEST_REMEMBERED = 48
+UNITS_AT_ONCE = 10_000
 
 _AFTER_SPACE = re.compile(r"\s ")
 _UNIT_BORDER = re.compile(r"(?<=\S) ")
 _LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
-_LAST_SIGNS = re.compile(r"(?<=[A-Za-z])[!-/:-@\[-`{-~]+\Z")
+_SIGNS = string.punctuation
 
 
 class _Units(dict):
@@ -38,7 +42,9 @@ class _Units(dict):
     def __init__(self, tokenizer, before: str, signs: _Units | None = None):
         self.tokenizer, self.before, self.signs = tokenizer, before, self if signs is None else signs
         self.missed = 0
-        self.whole = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.ready: dict[str, bytes] = {}
+        whole = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        self.holds_whole_token = re.compile("|".join(whole) or r"(?!)").search
         self.any_case = self.encoded("ABC'S XYZ") == self.encoded("abc's xyz")
 
     def encoded(self, text: str) -> bytes:
@@ -57,15 +63,33 @@ class _Units(dict):
             self[unit] = packed
         return packed
 
+    def prepare(self, units: list[str]) -> None:
+        """Encodes the plain words among a text's new units in one call, which takes less time than one by one."""
+        self.ready = {}
+        stems = {unit.rstrip(_SIGNS) for unit in set(units) if unit not in self}
+        if self.any_case:
+            stems = {stem.lower() for stem in stems if stem.isascii()}
+        words = [stem for stem in stems if stem.isascii() and stem.isalpha() and stem not in self]
+        if not words:
+            return
+        found = self.tokenizer.encode(self.before + " ".join(words), add_special_tokens=False)
+        ids, word = array.array("I", found.ids).tobytes(), np.array(found.word_ids)
+        borders = [0, *(4 * (np.flatnonzero(np.diff(word)) + 1)).tolist(), len(ids)]
+        if len(borders) == len(words) + 1:
+            self.ready = {w: ids[a:b] for w, a, b in zip(words, borders, borders[1:])}
+
     def new(self, unit: str) -> bytes:
         """The ids of a unit, put together from those of its parts where it has any."""
-        if any(token in unit for token in self.whole):
+        if unit in self.ready:
+            return self.ready[unit]
+        if self.holds_whole_token(unit):
             return self.encoded(self.before + unit)
-        first, *lines = _LINE_BREAK.split(unit)
-        if lines:
+        if "\n" in unit and len(lines := _LINE_BREAK.split(unit)) > 1:
+            first, *lines = lines
             return self[first] + b"".join(self.signs["\n"] + self.signs[line] for line in lines)
-        if last := _LAST_SIGNS.search(unit):
-            return self[unit[:last.start()]] + self.signs[last[0]]
+        stem = unit.rstrip(_SIGNS)
+        if len(stem) < len(unit) and stem[-1:].isascii() and stem[-1:].isalpha():
+            return self[stem] + self.signs[unit[len(stem):]]
         if self.any_case and unit.isascii() and (lower := unit.lower()) != unit:
             return self[lower]
         return self.encoded(self.before + unit)
@@ -84,7 +108,12 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         units = _UNIT_BORDER.split(text) if _AFTER_SPACE.search(text) else text.split(" ")
-        return self.first[units[0]] + b"".join(map(self.later.__getitem__, units[1:]))
+        parts = [self.first[units[0]]]
+        for start in range(1, len(units), UNITS_AT_ONCE):
+            some = units[start:start + UNITS_AT_ONCE]
+            self.later.prepare(some)
+            parts.extend(map(self.later.__getitem__, some))
+        return b"".join(parts)
 
 
 @functools.cache

@@ -48,6 +48,17 @@ def test_thousands_of_lines_without_spaces(name):
     assert np.frombuffer(encoder(tokenizer_file(name)).encode(text), "<u4").tolist() == direct(name, text, 0)[:-1]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_of_a_text_are_encoded_together(name, monkeypatch):
+    units, calls = tokens.TextEncoder(tokenizer_file(name)), []
+    one_by_one = tokens._Units.encoded
+    monkeypatch.setattr(tokens._Units, "encoded", lambda self, text: calls.append(text) or one_by_one(self, text))
+    # Made-up words, some followed by signs.
+    text = " ".join("new" + chr(97 + i % 26) * 2 + chr(97 + i // 26) + "." * (i % 3) for i in range(400))
+    assert np.frombuffer(units.encode(text), "<u4").tolist() == direct(name, text, 0)[:-1]
+    assert len(calls) < 10
+
+
 def test_remembers_a_bounded_number_of_words(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_UNITS", 50)
     units = tokens.TextEncoder(tokenizer_file("word_bpe_49k.json"))
