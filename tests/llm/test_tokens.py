@@ -59,6 +59,32 @@ def test_new_words_of_a_text_are_encoded_together(name, monkeypatch):
     assert len(calls) < 10
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_with_accents_or_after_line_breaks_are_encoded_together(name, monkeypatch):
+    units, calls = tokens.TextEncoder(tokenizer_file(name)), []
+    one_by_one = tokens._Units.encoded
+    monkeypatch.setattr(tokens._Units, "encoded", lambda self, text: calls.append(text) or one_by_one(self, text))
+    # Made-up words, each third one at the start of a line.
+    words = [("Né", "größ", "ŝa")[i % 3] + chr(97 + i % 26) * 2 + chr(97 + i // 26) + "." * (i % 2) for i in range(400)]
+    text = "".join(("\n" if i % 3 == 0 else " ") + word for i, word in enumerate(words))
+    assert np.frombuffer(units.encode(text), "<u4").tolist() == direct(name, text, 0)[:-1]
+    assert len(calls) < 10
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_of_all_scripts_encode_like_whole_texts(name):
+    from tokenizers import Tokenizer
+    tokenizer, units = Tokenizer.from_file(tokenizer_file(name)), encoder(tokenizer_file(name))
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.text(st.characters(categories=["L"]), min_size=1, max_size=4) | st.text(max_size=4)
+                    | st.text("aÀÉİıŉſßǅΩК.,'\n ", max_size=5), max_size=12))
+    def same(words):
+        for text in (" ".join(words), "\n".join(words)):
+            assert np.frombuffer(units.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    same()
+
+
 def test_remembers_a_bounded_number_of_words(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_UNITS", 50)
     units = tokens.TextEncoder(tokenizer_file("word_bpe_49k.json"))
