@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.llm.text_blocks import (IS_SPACE, SPACES, Block, append_columns, free_name, is_continuation,
-                                       mix, quoted, sliced, BLOCK_BYTES)
+                                       mix, quoted, sliced, tidy, BLOCK_BYTES)
 from eventlens.session import fresh_dir, ship_package
 from eventlens.sources.tables import read_table
 
@@ -117,8 +117,8 @@ def repeated_line_filter(docs: DataFrame, text: str, min_chars: int) -> np.ndarr
             yield pa.RecordBatch.from_pydict({"segment": pa.array([s], pa.int32()),
                                               "twice": pa.array([zstandard.compress(bits.tobytes(), 1)], pa.binary())})
 
-    merged = (docs.select(quoted(text)).mapInArrow(by_task, "segment int, once binary, twice binary")
-              .repartition(SEGMENTS, "segment").mapInArrow(merge, "segment int, twice binary"))
+    merged = (docs.select(quoted(text)).mapInArrow(tidy(by_task), "segment int, once binary, twice binary")
+              .repartition(SEGMENTS, "segment").mapInArrow(tidy(merge), "segment int, twice binary"))
     out = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
     for row in merged.collect():
         out[row["segment"]] = unpacked(row["twice"])
@@ -146,7 +146,7 @@ def suspected_lines(docs: DataFrame, doc_id: str, text: str, min_chars: int) ->
                                                   part.column(doc_id).take(rows)], names=["line", "doc"])
 
     return (docs.where(F.col(quoted(doc_id)).isNotNull()).select(quoted(doc_id), quoted(text))
-            .mapInArrow(run, schema))
+            .mapInArrow(tidy(run), schema))
 
 
 def without_lines(texts: list[bytes], drops: list[list[bytes] | None], min_chars: int) -> list:

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from eventlens.llm.components import connected_components
 from eventlens.llm.contamination import IS_WORD
-from eventlens.llm.text_blocks import BLOCK_BYTES, Block, mix, quoted, ranges, sliced
+from eventlens.llm.text_blocks import BLOCK_BYTES, Block, mix, quoted, ranges, sliced, tidy
 from eventlens.session import fresh_dir, ship_package
 from eventlens.sources.tables import read_table
 
@@ -104,8 +104,8 @@ def document_counts(docs: DataFrame, text: str) -> np.ndarray:
 
     out = np.zeros((SEGMENTS, COUNTERS // SEGMENTS), np.int64)
     schema = "segment int, counts binary"
-    for row in (docs.select(quoted(text)).mapInArrow(by_task, schema)
-                .repartition(SEGMENTS, "segment").mapInArrow(merge, schema).collect()):
+    for row in (docs.select(quoted(text)).mapInArrow(tidy(by_task), schema)
+                .repartition(SEGMENTS, "segment").mapInArrow(tidy(merge), schema).collect()):
         out[row["segment"]] = unpacked(row["counts"])
     return out.ravel()
 
@@ -130,10 +130,12 @@ def sampling_table() -> np.ndarray:
     """For each weight level and random draw, the sample's rank and step packed into 64 bits."""
     rng = np.random.default_rng(42)
     r, c, beta = rng.gamma(2, 1, DRAWS), rng.gamma(2, 1, DRAWS), rng.random(DRAWS)
-    log_weight = STEP * (np.arange(LEVELS)[:, None] - 7)
-    t = np.floor(log_weight / r + beta)
-    a = (c / np.exp(r * (t - beta + 1))).astype(np.float32)
-    return (a.view(np.uint32).astype(np.uint64) << np.uint64(32) | (t.astype(np.int64) & 15).astype(np.uint64)).ravel()
+    table = np.zeros((LEVELS, DRAWS), np.uint64)
+    for level, samples in enumerate(table):
+        t = np.floor(STEP * (level - 7) / r + beta)
+        a = (c / np.exp(r * (t - beta + 1))).astype(np.float32)
+        samples[:] = a.view(np.uint32).astype(np.uint64) << np.uint64(32) | (t.astype(np.int64) & 15).astype(np.uint64)
+    return table.ravel()
 
 
 def signatures(codes: np.ndarray, levels: np.ndarray, firsts: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -224,7 +226,7 @@ def _signed(source: DataFrame, rare) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("row"), pa.array(digests, pa.binary()), bands],
                                                  names=schema.names)
 
-    return keyed.mapInArrow(run, schema)
+    return keyed.mapInArrow(tidy(run), schema)
 
 
 def _bucket_members(distinct: DataFrame) -> DataFrame:
@@ -291,7 +293,7 @@ def _vectors(source: DataFrame, holders: DataFrame, rare) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array([c for c, _ in rows], pa.binary()),
                                                   pa.array([w for _, w in rows], pa.binary())], names=["content", "codes", "levels"])
 
-    return chosen.mapInArrow(run, "content binary, codes binary, levels binary").dropDuplicates(["content"])
+    return chosen.mapInArrow(tidy(run), "content binary, codes binary, levels binary").dropDuplicates(["content"])
 
 
 def _similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -310,7 +312,7 @@ def _similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFram
                 yield part.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
-            .mapInArrow(run, "a binary, b binary"))
+            .mapInArrow(tidy(run), "a binary, b binary"))
 
 
 def _cells(members: DataFrame, classes: DataFrame) -> DataFrame:

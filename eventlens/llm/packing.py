@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.llm.text_blocks import BLOCK_BYTES, quoted, sliced
+from eventlens.llm.text_blocks import BLOCK_BYTES, quoted, sliced, tidy
 from eventlens.llm.tokens import encoder, tokenizer_file
 from eventlens.session import fresh_dir, ship_package
 from eventlens.sources.tables import read_table
@@ -160,7 +160,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
                 [*batch.columns[:5], pa.array(bins[row] + step), pa.array(offsets[row] + turn * n)],
                 names=schema.names)
 
-    return ranked.mapInArrow(place, schema)
+    return ranked.mapInArrow(tidy(place), schema)
 
 
 def packed_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,10 +9,12 @@ word.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Callable, Iterator
+import gc
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -97,11 +99,39 @@ class Block:
         return mix(raw + (ends - starts).astype(np.uint64))
 
 
-def free_unused_memory() -> None:
+_remembered: dict[Hashable, object] = {}
+
+
+def remembered(key: Hashable, make: Callable[[], object]):
+    """What ``make`` returns, kept for this process's next tasks until one asks for something else."""
+    free_unused_memory(keep=key)
+    if key not in _remembered:
+        _remembered[key] = make()
+    return _remembered[key]
+
+
+def tidy(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run`` for ``mapInArrow``, with the memory of earlier tasks freed before it and its own after it."""
+    def task(batches):
+        free_unused_memory()
+        try:
+            yield from run(batches)
+        finally:
+            free_unused_memory()
+
+    return task
+
+
+def free_unused_memory(keep: Hashable = None) -> None:
     """Give memory that earlier tasks of this process no longer use back to the system.
 
-    Workers outlive their tasks, and allocators keep what was freed.
+    Workers outlive their tasks, and allocators keep what was freed.  Of the
+    remembered objects only ``keep`` stays.
     """
+    if others := _remembered.keys() - {keep}:
+        for key in others:
+            del _remembered[key]
+        gc.collect()
     Block._powers = Block._inverses = np.zeros(0, np.uint64)
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
@@ -122,15 +152,18 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def sliced(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """A record batch in slices whose texts hold about ``most_bytes``; a longer text stands alone."""
-    texts = [t or b"" for t in batch.column(column).cast(pa.large_binary()).to_pylist()]
+    def part(start: int, end: int) -> tuple[pa.RecordBatch, list[bytes]]:
+        rows = batch.slice(start, end - start)
+        return rows, [t or b"" for t in rows.column(column).cast(pa.large_binary()).to_pylist()]
+
     start = held = 0
-    for i, text in enumerate(texts):
-        if held and held + len(text) > most_bytes:
-            yield batch.slice(start, i - start), texts[start:i]
+    for i, size in enumerate(pc.binary_length(batch.column(column)).fill_null(0).to_pylist()):
+        if held and held + size > most_bytes:
+            yield part(start, i)
             start, held = i, 0
-        held += len(text) + 1
-    if start < len(texts):
-        yield batch.slice(start), texts[start:]
+        held += size + 1
+    if start < len(batch):
+        yield part(start, len(batch))
 
 
 def append_columns(docs: DataFrame, text: str, fields: list[T.StructField],
@@ -161,7 +194,7 @@ def append_columns(docs: DataFrame, text: str, fields: list[T.StructField],
                 yield pa.RecordBatch.from_arrays([part.column(n) for n in names] + made,
                                                  names=[*names, *(f.name for f in fields)])
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(tidy(run), schema)
 
 
 def quoted(name: str) -> str:

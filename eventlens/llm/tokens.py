@@ -12,7 +12,6 @@ words of a text are encoded in one call.
 from __future__ import annotations
 
 import array
-import functools
 import itertools
 import os
 import re
@@ -20,7 +19,7 @@ import string
 
 import numpy as np
 
-from eventlens.llm.text_blocks import free_unused_memory
+from eventlens.llm.text_blocks import remembered
 
 REMEMBERED_UNITS = 1_000_000
 LONGEST_REMEMBERED = 48
@@ -168,11 +167,9 @@ class TextEncoder:
         return b"".join(parts)
 
 
-@functools.cache
 def encoder(path: str) -> TextEncoder:
-    """This process's encoder for a tokenizer file."""
-    free_unused_memory()
-    return TextEncoder(path)
+    """This process's encoder for a tokenizer file, with the words of earlier tasks that encoded with it."""
+    return remembered(path, lambda: TextEncoder(path))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

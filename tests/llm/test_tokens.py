@@ -2,6 +2,7 @@
 
 import io
 import os
+import weakref
 import zlib
 
 import numpy as np
@@ -172,3 +173,12 @@ def test_empty_tables(spark):
     folder = fresh_dir(spark, "tokens-test")
     write_token_files(docs, folder, tokenizer_file("word_bpe_49k.json"), end_token=1)
     assert read_token_files(spark, folder).count() == 0
+
+
+def test_a_worker_forgets_words_once_it_does_other_work():
+    from eventlens.llm.text_blocks import tidy
+    one = encoder(tokenizer_file("byte_bpe_50k.json"))
+    assert encoder(tokenizer_file("byte_bpe_50k.json")) is one
+    gone = weakref.ref(one)
+    del one
+    assert list(tidy(lambda batches: (gone() is None for _ in batches))([1])) == [True]
