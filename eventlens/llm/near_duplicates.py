@@ -180,7 +180,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     holders = (texts.groupBy("content").agg(F.min("row").alias("row"))
                .join(members.select("content").distinct(), "content").select("row"))
     vectors = _saved(_vectors(source, holders, rare), "shingle-vectors")
-    links = spark.createDataFrame([], "a binary, b binary, round int")
+    links = members.select(F.col("content").alias("a"), F.col("content").alias("b"), F.lit(0).alias("round")).limit(0)
     for number in range(ANCHORS):
         members, pairs = _next_anchors(members, _first_anchors(links))
         links = links.union(_saved(_similar(pairs, vectors, threshold), "similar-texts").withColumn("round", F.lit(number)))
