page_stay_time: shuffle whole rows once instead of once per pass

Symptom: page_stay_time shuffled 316 MB and read back 447 MB of shuffle data for about 20 MB of visit actions.
Evidence: removing equal rows shuffles rows with all their columns (131 MB). This ran once to sample where to cut the order of actions into slices and again for the stays, and the second shuffle was read twice, to find the first row of every slice.
Fix: the cuts are now sampled from the actions before equal rows are removed. The first row of a slice is only looked up for sessions that a cut may divide, a filter that Spark applies at the scan. The time is turned into a number before equal rows are removed, which makes those rows narrower.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 965 -> 790 s, shuffle 3.54 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.54 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 4723 -> 3089 s, shuffle 22.03 -> 12.81 GB, spill 9.60 -> 4.32 GB, read 2.50 -> 2.58 GB, longest task 64 -> 65 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 984 -> 719 s, shuffle 3.55 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.52 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -39,7 +39,7 @@ def _key(order: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
-def slice_bounds(df: DataFrame, order: list[str], slices: int) -> list[tuple]:
+def slice_bounds(df: DataFrame, order: list[str], slices: int | None = None) -> list[tuple]:
     """Up to ``slices - 1`` increasing key tuples that cut ``order`` evenly.
 
     Taken from a uniform sample of ``SAMPLE_PER_SLICE`` keys per slice: the
@@ -48,6 +48,7 @@ def slice_bounds(df: DataFrame, order: list[str], slices: int) -> list[tuple]:
     are bounded by the slice count, not the data.  Rows with a null key are
     left out of the sample (they sort first, into slice 0).
     """
+    slices = slices or _slices(df.sparkSession)
     if slices <= 1:
         return []
     want = SAMPLE_PER_SLICE * slices
@@ -93,12 +94,23 @@ def with_slice(df: DataFrame, order: list[str], slices: int | None = None,
     Operators chained on the same key can share one set of bounds.
     """
     if bounds is None:
-        bounds = slice_bounds(df, order, slices or _slices(df.sparkSession))
+        bounds = slice_bounds(df, order, slices)
     return df.withColumn("_slice", slice_column(df, order, bounds))
 
 
+def cut_groups(df: DataFrame, group: list[str], bounds: list[tuple]) -> DataFrame:
+    """The rows of ``df`` whose group may lie in more than one slice.
+
+    A group with keys on both sides of a bound is the bound's own group, so
+    every other group lies in one slice.  The filter needs only the group
+    columns: Spark applies it before the rows of ``df`` are summed up or shuffled.
+    """
+    return df.where(reduce(lambda a, b: a & b, [
+        F.col(c).isin([F.lit(b[i]).cast(df.schema[c].dataType) for b in bounds]) for i, c in enumerate(group)]))
+
+
 def next_in_order(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
-                  slices: int | None = None) -> DataFrame:
+                  slices: int | None = None, bounds: list[tuple] | None = None) -> DataFrame:
     """Adds ``out``: ``value`` of the next row of the same group in ``order``.
 
     Null for a group's last row.  Equivalent to
@@ -109,17 +121,20 @@ def next_in_order(df: DataFrame, group: list[str], order: list[str], value: str,
     group's rows are contiguous across slices, and the row after a slice's
     last row of a group is the first row of the next non-empty slice, when
     that row belongs to the same group.  The stitch therefore needs one row
-    per slice (its first row), found by a map-side combined ``min_by`` and
-    broadcast: its size is bounded by the slice count, not by the data.
+    per slice (its first row of a group that a bound cuts), found by a
+    map-side combined ``min_by`` and broadcast: its size is bounded by the
+    slice count, not by the data.
     """
     key = group + order
-    sliced = with_slice(df, key, slices)
+    if bounds is None:
+        bounds = slice_bounds(df, key, slices)
+    sliced = with_slice(df, key, bounds=bounds)
     w = Window.partitionBy("_slice", *group).orderBy(*order)
     local = (sliced
              .withColumn(out, F.lead(value).over(w))
              .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
     head = F.struct(*[F.col(c).alias(f"g{i}") for i, c in enumerate(group)], F.col(value).alias("v"))
-    firsts = sliced.groupBy("_slice").agg(F.min_by(head, _key(key)).alias("_first"))
+    firsts = cut_groups(sliced, group, bounds).groupBy("_slice").agg(F.min_by(head, _key(key)).alias("_first"))
     following = firsts.select(
         F.col("_slice").alias("_from"),
         F.lead("_first").over(Window.orderBy("_slice")).alias("_next"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventlens.functions.times import real_date, utc_seconds
-from eventlens.operators.ordered import next_in_order, running_in_order
+from eventlens.operators.ordered import next_in_order, running_in_order, slice_bounds
 from eventlens.operators.scores import best_products
 from eventlens.plans.clickstream import has_click, has_list
 from eventlens.session import fresh_dir
@@ -163,13 +163,16 @@ def page_stay_time(actions: DataFrame) -> DataFrame:
     """Per page, how long visitors stay until their next action: mean, median and 95th percentile in seconds.
 
     Equal rows count once.  The percentiles are exact: stays are counted by
-    length first, so a page's window holds one row per length.
+    length first, so a page's window holds one row per length.  Removing copies
+    shuffles whole rows, so the slices are cut by the rows before that.
     """
-    time = F.col("action_time")
-    seen = actions.distinct().select(
-        "session_id", "page_id", utc_seconds(F.substring_index(time, " ", 1), F.expr("substr(action_time, 12)")).alias("at"),
-        F.substring(time, 11, 1).alias("gap")).where("page_id IS NOT NULL AND at IS NOT NULL AND gap = ' '")
-    stays = next_in_order(seen.drop("gap"), ["session_id"], ["at", "page_id"], "at", "left_at").where("left_at IS NOT NULL")
+    time, order = F.col("action_time"), ["at", "page_id"]
+    timed = (actions.withColumn("at", utc_seconds(F.substring_index(time, " ", 1), F.expr("substr(action_time, 12)")))
+             .where((F.substring(time, 11, 1) == " ") & F.col("at").isNotNull() & F.col("page_id").isNotNull())
+             .drop("action_time"))
+    bounds = slice_bounds(timed, ["session_id", *order])
+    seen = timed.distinct().select("session_id", *order)
+    stays = next_in_order(seen, ["session_id"], order, "at", "left_at", bounds=bounds).where("left_at IS NOT NULL")
     lengths = stays.groupBy("page_id", (F.col("left_at") - F.col("at")).alias("seconds")).agg(F.count("*").alias("n"))
     page = Window.partitionBy("page_id")
     ranked = lengths.select("page_id", "seconds", "n", F.sum("n").over(page).alias("stays"),

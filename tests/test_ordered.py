@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventlens.operators.ordered import previous_in_order, running_in_order, trailing_rows
+from eventlens.operators.ordered import (cut_groups, next_in_order, previous_in_order, running_in_order, slice_bounds,
+                                         trailing_rows, with_slice)
 
 
 def _input(spark):
@@ -68,7 +69,6 @@ def test_trailing_rows(spark, size, block):
 
 
 def test_shared_bounds_give_the_same_result(spark):
-    from eventlens.operators.ordered import slice_bounds
     df = _input(spark)
     bounds = slice_bounds(df, ["g", "t", "u"], 6)
     a = previous_in_order(df, ["g"], ["t", "u"], "v", "p", bounds=bounds)
@@ -78,3 +78,20 @@ def test_shared_bounds_give_the_same_result(spark):
     w = Window.partitionBy("g").orderBy("t", "u")
     want = df.withColumn("c", F.row_number().over(w).cast("bigint"))
     assert _sorted(r.select(*want.columns).collect()) == _sorted(want.collect())
+
+
+def test_only_groups_at_a_bound_are_in_two_slices(spark):
+    df = _input(spark)
+    bounds = slice_bounds(df, ["g", "t", "u"], 6)
+    sliced = with_slice(df, ["g", "t", "u"], bounds=bounds)
+    cut = {r.g for r in sliced.groupBy("g").agg(F.count_distinct("_slice").alias("n")).where("n > 1").collect()}
+    kept = {r.g for r in cut_groups(df, ["g"], bounds).select("g").distinct().collect()}
+    assert "hot" in cut and cut <= kept == {b[0] for b in bounds}
+
+
+@pytest.mark.parametrize("slices", [1, 6, 64])
+def test_next_in_order_with_given_bounds(spark, slices):
+    df = _input(spark)
+    got = next_in_order(df, ["g"], ["t", "u"], "v", "n", bounds=slice_bounds(df, ["g", "t", "u"], slices))
+    want = df.withColumn("n", F.lead("v").over(Window.partitionBy("g").orderBy("t", "u")))
+    assert _sorted(got.select(*want.columns).collect()) == _sorted(want.collect())

@@ -4,7 +4,7 @@ import pytest
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
 from duck_tables import duck
 from eventlens.operators import scores
-from eventlens.operators.ordered import zip_in_order
+from eventlens.operators.ordered import slice_bounds, zip_in_order
 from eventlens.plans import ads, sensors, text, visits
 
 CASES = [
@@ -49,6 +49,24 @@ def test_a_blank_search_ends_the_one_before(spark):
     assert [tuple(r) for r in got] == [("tea", 2, 1, 0.5)]
 
 
+def test_stays_of_copies_nulls_and_odd_times(spark, monkeypatch):
+    # Made-up actions: a row that comes twice, one that differs in its city only, null sessions, pages and times.
+    rows = [("a", 1, "2024-03-04 10:00:00", 7), ("a", 1, "2024-03-04 10:00:00", 7), ("a", 1, "2024-03-04 10:00:00", 8),
+            ("a", 2, "2024-03-04 10:00:05", 7), ("a", None, "2024-03-04 10:00:01", 7), ("a", 1, "2024-02-30 10:00:01", 7),
+            ("a", 1, "2024-03-04T10:00:01", 7), ("a", 1, "2024-03-04 10:00:01 ", 7), ("a", 1, None, 7),
+            (None, 1, "2024-03-04 10:00:00", None), (None, 2, "2024-03-04 10:00:09", None), ("b", 2, "2024-03-04 10:00:00", 7)]
+    plans = []
+
+    def bounds(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return slice_bounds(df, *args)
+
+    monkeypatch.setattr(visits, "slice_bounds", bounds)
+    actions = spark.createDataFrame(rows, "session_id string, page_id bigint, action_time string, city_id bigint")
+    assert [tuple(r) for r in visits.page_stay_time(actions).collect()] == [(1, 3, 14 / 3, 5, 9)]
+    assert len(plans) == 1 and "Aggregate" not in plans[0]  # no shuffle of whole rows to find the slices
+
+
 def test_a_pause_of_exactly_the_limit_stays_in_the_visit(spark):
     # Made-up log lines.
     line = lambda time: (f"10.0.0.1 - - {time} +0000 GET / 200 5",)
