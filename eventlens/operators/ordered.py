search_click_through: put actions in order without summing them up first

Symptom: search_click_through shuffled 322 MB for about 20 MB of visit actions.
Evidence: actions were summed up per session and second before they were put in order, and that shuffle ran three times: to sample the slices, for the running search time and for what earlier slices carry over. The carried values were summed up for every session, although only sessions that a slice bound cuts need them. Searches were also shuffled twice, once to sum them up and once for the join.
Fix: actions go into the order as they are, with searches before clicks at the same time, so the sum per second is not needed. The running operator only looks at sessions that a bound cuts. Searches go straight into the join and are counted per keyword after it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 720 -> 438 s, shuffle 3.93 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.45 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 277 MB; at 6 GB of input CPU 2932 -> 1489 s, shuffle 24.78 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.38 GB, longest task 14 -> 25 s, peak JVM execution memory of a task 570 -> 671 MB; with hot keys, at 1 GB of input CPU 708 -> 484 s, shuffle 3.93 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.45 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 336 -> 277 MB.

@@ -247,20 +247,23 @@ def running_in_order(df: DataFrame, group: list[str], order: list[str],
     Every (slice, group) aggregates locally; a group's rows in earlier slices
     contribute a *carry*.  Groups are contiguous in the slice order, so only
     the first group of each slice can continue from earlier slices: the carry
-    table has at most one row per slice and is broadcast.
+    table has at most one row per slice and is broadcast.  It is made from the
+    groups that a bound cuts.
     """
     for _, kind, _ in specs:
         if kind not in _COMBINE:
             raise ValueError(f"unsupported running aggregate {kind!r}")
     key = group + order
-    sliced = with_slice(df, key, slices, bounds)
+    if bounds is None:
+        bounds = slice_bounds(df, key, slices)
+    sliced = with_slice(df, key, bounds=bounds)
     frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     w = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(*frame)
     agg = {"max": F.max, "sum": F.sum, "count": F.count}
     local = sliced
     for out, kind, col in specs:
         local = local.withColumn(f"_l_{out}", agg[kind](col).over(w))
-    totals = sliced.groupBy("_slice", *group).agg(
+    totals = cut_groups(sliced, group, bounds).groupBy("_slice", *group).agg(
         F.count(F.lit(1)).alias("_n"), *[agg[kind](col).alias(f"_t_{out}") for out, kind, col in specs])
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry_of = {"max": F.max, "sum": F.sum, "count": F.sum}

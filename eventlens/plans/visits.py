@@ -67,19 +67,19 @@ def search_click_through(actions: DataFrame) -> DataFrame:
     """
     time = F.col("action_time")
     searched = F.col("search_keyword").isNotNull() & (F.col("search_keyword") != "null")
-    moments = (actions.where(searched | has_click()).groupBy("session_id", "action_time")
-               .agg(F.bool_or(searched).alias("searched"), F.bool_or(has_click()).alias("clicked")))
-    answered = (running_in_order(moments, ["session_id"], ["action_time"],
-                                 [("search_time", "max", F.when(F.col("searched"), time))])
+    either = actions.where(searched | has_click()).select(
+        "session_id", "action_time", (~searched).alias("only_clicked"), has_click().alias("clicked"))
+    # Of actions at the same time, searches come first.
+    answered = (running_in_order(either, ["session_id"], ["action_time", "only_clicked"],
+                                 [("search_time", "max", F.when(~F.col("only_clicked"), time))])
                 .where(F.col("clicked") & F.col("search_time").isNotNull())
                 .select("session_id", F.col("search_time").alias("action_time"), F.lit(True).alias("answered"))
                 .distinct())
     keyword = F.lower(F.regexp_replace("search_keyword", r"(?U)\A\s+|\s+\z", ""))
-    searches = (actions.where(searched).groupBy("session_id", "action_time", keyword.alias("keyword"))
-                .agg(F.count("*").alias("n")).where("keyword != ''"))
+    searches = (actions.where(searched).select("session_id", "action_time", keyword.alias("keyword"))
+                .where("keyword != ''"))
     return (searches.join(answered, ["session_id", "action_time"], "left").groupBy("keyword")
-            .agg(F.sum("n").alias("searches"),
-                 F.sum(F.when(F.col("answered"), F.col("n")).otherwise(0)).alias("clicked"))
+            .agg(F.count("*").alias("searches"), F.count("answered").alias("clicked"))
             .withColumn("click_rate", F.col("clicked") / F.col("searches")))
 
 

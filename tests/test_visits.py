@@ -49,6 +49,20 @@ def test_a_blank_search_ends_the_one_before(spark):
     assert [tuple(r) for r in got] == [("tea", 2, 1, 0.5)]
 
 
+def test_click_through_of_equal_times_copies_and_nulls(spark):
+    # Made-up searches: a click in the second of its search, copies, a search without a click, one that is also a click,
+    # null sessions, times and keywords.
+    rows = [("a", "1", 5, None, None, None), ("a", "1", -1, "tea", None, None), ("a", "1", -1, "tea", None, None),
+            ("a", "2", None, "cup", None, None), ("a", "3", 5, "pot", None, None), ("a", "3", None, "cup", None, None),
+            ("a", "4", 5, "null", None, None), ("b", "1", 5, "null", None, None), ("b", "2", -1, "pot", None, None),
+            (None, "1", -1, "cup", None, None), (None, "2", 5, None, None, None),
+            ("c", None, -1, "tea", None, None), ("c", None, 5, None, None, None)]
+    got = visits.search_click_through(spark.createDataFrame(rows, ACTION))
+    assert sorted(tuple(r) for r in got.collect()) == [("cup", 3, 1, 1 / 3), ("pot", 2, 1, 0.5), ("tea", 3, 2, 2 / 3)]
+    by_session = got._jdf.queryExecution().sparkPlan().toString().count("keys=[session_id")
+    assert by_session == 2  # only the searches found are summed up by session, not the actions before they are put in order
+
+
 def test_stays_of_copies_nulls_and_odd_times(spark, monkeypatch):
     # Made-up actions: a row that comes twice, one that differs in its city only, null sessions, pages and times.
     rows = [("a", 1, "2024-03-04 10:00:00", 7), ("a", 1, "2024-03-04 10:00:00", 7), ("a", 1, "2024-03-04 10:00:00", 8),
